@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup list broadcast to every task must stay far below executor memory.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the row count is within ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame is returned
+    unhinted and Spark plans a shuffle join (or AQE broadcasts it if the real size is small).
+    Use it for lookup lists such as stop words and occupation names, not for tables that
+    grow with the data.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
