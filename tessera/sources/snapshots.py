@@ -1,0 +1,104 @@
+"""A stored table that is updated by merges and remembers which inputs it has absorbed.
+
+Each merge writes a complete new snapshot ``<path>/v=<n>`` and then appends one row per input
+tag to ``<path>/_log``.  A snapshot only counts once its log rows exist, so a job that dies
+between the two writes simply redoes the merge; a merge whose tag is already logged is
+skipped, which makes replays (a re-run file, a re-delivered micro-batch) change nothing.
+Snapshots are written to new folders and never over the one being read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version int, tag string"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return None
+
+    def version(self) -> int:
+        log = self._log()
+        if log is None:
+            return 0
+        return log.agg(F.max("version")).first()[0] or 0
+
+    def has_applied(self, tag: str) -> bool:
+        log = self._log()
+        return log is not None and log.filter(F.col("tag") == tag).limit(1).count() > 0
+
+    def read(self) -> DataFrame | None:
+        version = self.version()
+        if version == 0:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def commit(self, snapshot: DataFrame, tags: Sequence[str]) -> int:
+        version = self.version() + 1
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version, t) for t in tags], LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.path}/_log")
+        return version
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert(table: SnapshotTable, updates: DataFrame, keys: Sequence[str], tag: str) -> bool:
+    """Insert new keys and replace existing ones (null keys match each other).
+
+    Returns False when ``tag`` was already applied.  ``updates`` must hold one row per key.
+    """
+    if table.has_applied(tag):
+        return False
+    current = table.read()
+    if current is None:
+        merged = updates
+    else:
+        keep = current.join(updates, _null_safe_match(current, updates, keys), "left_anti")
+        merged = keep.unionByName(updates.select(*current.columns))
+    table.commit(merged, [tag])
+    return True
+
+
+def add_counts(
+    table: SnapshotTable, increments: DataFrame, keys: Sequence[str], measures: Sequence[str], tag: str
+) -> bool:
+    """Add ``increments`` to the stored measures by key, inserting new keys.
+
+    Returns False when ``tag`` was already applied.
+    """
+    if table.has_applied(tag):
+        return False
+    current = table.read()
+    if current is None:
+        merged = increments.select(*keys, *measures)
+    else:
+        joined = current.alias("a").join(increments.alias("b"), list(keys), "full")
+        merged = joined.select(
+            *keys,
+            *[
+                (F.coalesce(F.col(f"a.{m}"), F.lit(0)) + F.coalesce(F.col(f"b.{m}"), F.lit(0))).alias(m)
+                for m in measures
+            ],
+        )
+    table.commit(merged, [tag])
+    return True

@@ -70,18 +70,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), name)
 
 
+def stream_glob(path: str) -> str:
+    """A glob matching exactly ``path``, file or folder.
+
+    The file stream source only accepts folders and globs; a one-character class on the last
+    character turns a plain path into a glob without widening what it matches.
+    """
+    path = path.rstrip("/")
+    if any(c in path for c in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a folder (or glob) of Parquet files of table ``name`` as a stream.
+    """Read Parquet files of table ``name`` (one file, a folder, or a glob) as a stream.
 
-    New files dropped into the folder are picked up in later micro-batches; the declared
-    schema is required because a stream cannot infer one.
+    Files added to a folder are picked up in later micro-batches; the declared schema is
+    required because a stream cannot infer one.
     """
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
 
 
 class Tables:
