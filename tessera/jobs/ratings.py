@@ -82,6 +82,11 @@ def occupation_genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataF
     return plans.occupation_genre_rating_stats(t.ratings, t.users, t.occupations, t.movies)
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plans.similar_movies(t.ratings, t.movies, k=5, min_common=5)
+
+
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.user_rating_stats(Tables(spark, tables_dir).ratings)
 

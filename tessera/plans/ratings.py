@@ -16,6 +16,7 @@ from tessera.functions.bands import BAND4_LABELS, band4, band6
 from tessera.functions.text import split_pieces, strip_blanks
 from tessera.functions.time import utc_date_of_epoch_seconds
 from tessera.operators.joins import broadcast_if_small
+from tessera.operators.similarity import cosine_top_k
 from tessera.operators.topk import top_k, top_k_per_group
 
 UNKNOWN_TITLE = "Unknown"
@@ -309,6 +310,21 @@ def split_ratings(ratings: DataFrame, on_error: str = "drop") -> tuple[DataFrame
     return usable, quarantined
 
 
+def similar_movies(
+    ratings: DataFrame, movies: DataFrame, k: int = 5, min_common: int = 5, **blocks
+) -> DataFrame:
+    """For each known movie, the ``k`` most similar known movies by cosine similarity of their
+    user rating vectors (a user's entry is their mean rating of the movie), among movies
+    sharing at least ``min_common`` users; ranked 1..k, ties by ascending other id."""
+    vectors = (
+        valid_ratings(ratings)
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
+        .groupBy("movie_id", "user_id")
+        .agg(F.avg("rating").alias("x"))
+    )
+    return cosine_top_k(vectors, "movie_id", "user_id", "x", k=k, min_common=min_common, **blocks)
+
+
 # Reference SQL (DuckDB dialect) stating what each analysis returns, over tables registered as
 # views under their own names.  Tests compare the DataFrame results with these.
 
@@ -471,3 +487,22 @@ SELECT movie_id, count(*) AS n_ratings, sum(rating) AS sum_rating,
 FROM ratings WHERE rating IS NOT NULL
 GROUP BY movie_id
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH v AS (
+  SELECT r.movie_id, r.user_id, avg(r.rating) AS x
+  FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.rating IS NOT NULL GROUP BY 1, 2
+), n AS (SELECT movie_id, sqrt(sum(x * x)) AS norm FROM v GROUP BY 1),
+p AS (
+  SELECT a.movie_id AS m1, b.movie_id AS m2, sum(a.x * b.x) AS dot, count(*) AS n_common
+  FROM v a JOIN v b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY 1, 2 HAVING count(*) >= 5
+), s AS (
+  SELECT m1, m2, dot / (n1.norm * n2.norm) AS similarity, n_common
+  FROM p JOIN n n1 ON p.m1 = n1.movie_id JOIN n n2 ON p.m2 = n2.movie_id
+)
+SELECT m1 AS movie_id, CAST(rn AS INTEGER) AS rank, m2 AS other_movie_id, similarity, n_common
+FROM (SELECT *, row_number() OVER (PARTITION BY m1 ORDER BY similarity DESC, m2) AS rn FROM s)
+WHERE rn <= 5
+"""

@@ -29,6 +29,7 @@ CASES = [
     (jobs.ingest_movies, plans.CLEAN_MOVIES_SQL),
     (jobs.ingest_ratings, plans.USABLE_RATINGS_SQL),
     (jobs.movie_rating_report, reports.MOVIE_RATING_REPORT_SQL),
+    (jobs.similar_movies, plans.SIMILAR_MOVIES_SQL),
 ]
 
 
@@ -117,3 +118,36 @@ def test_split_ratings_quarantines_and_can_fail(spark):
     failing, _ = plans.split_ratings(ratings, on_error="fail")
     with pytest.raises(Exception):
         failing.collect()
+
+
+def test_similarity_tiles_agree_with_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [(int(u), int(m), float(rng.integers(0, 11)) / 2, 0, 1) for u in range(40) for m in range(12) if rng.random() < 0.6]
+    rows += [(u, 0, 4.0, 0, 2) for u in range(40)]  # movie 0 is rated by everyone, twice by some
+    ratings = _ratings(spark, rows)
+    movies = _movies(spark, [(m, f"M{m}", "x") for m in range(12)])
+    tiled = plans.similar_movies(ratings, movies, item_block_size=3, dim_block_size=7).collect()
+    whole = plans.similar_movies(ratings, movies, item_block_size=1000, dim_block_size=1000).collect()
+
+    sums = {}
+    for u, m, r, _, _ in rows:
+        sums.setdefault((m, u), []).append(r)
+    vec = {}
+    for (m, u), rs in sums.items():
+        vec.setdefault(m, {})[u] = sum(rs) / len(rs)
+    norm = {m: sum(x * x for x in v.values()) ** 0.5 for m, v in vec.items()}
+    want = []
+    for a in vec:
+        cands = []
+        for b in vec:
+            common = set(vec[a]) & set(vec[b])
+            if a != b and len(common) >= 5:
+                cands.append((-(sum(vec[a][u] * vec[b][u] for u in common) / (norm[a] * norm[b])), b, len(common)))
+        for rank, (s, b, n) in enumerate(sorted(cands)[:5], start=1):
+            want.append((a, rank, b, -s, n))
+    for got in (tiled, whole):
+        rows_got = sorted((r.movie_id, r["rank"], r.other_movie_id, r.similarity, r.n_common) for r in got)
+        assert [(a, k, b, n) for a, k, b, _, n in rows_got] == [(a, k, b, n) for a, k, b, _, n in sorted(want)]
+        assert all(abs(x[3] - y[3]) < 1e-12 for x, y in zip(rows_got, sorted(want)))
