@@ -143,11 +143,13 @@ def people_counting_stream(
 ) -> DataStreamWriter:
     """From frame messages (key, value) to stored people results with a storage time.
 
-    Messages are decoded (bad JSON or base64 gives an unreadable frame, not a failure), the
+    Messages are decoded (bad JSON or base64 gives an unreadable frame, not a failure),
+    re-delivered messages of a frame are dropped by streaming de-duplication on the key, the
     caller's detector runs in Arrow batches inside each task, and people are counted with
     the same expressions as the batch analyses.
     """
-    detected = detect_objects(decode_messages(messages).filter(F.col("frame_id").isNotNull()), make_detector)
+    decoded = decode_messages(messages).filter(F.col("frame_id").isNotNull()).dropDuplicates(["frame_id"])
+    detected = detect_objects(decoded, make_detector)
     stored = readable(detected).select(
         "frame_id",
         people_count("detections", class_id).alias("count"),
