@@ -86,3 +86,8 @@ def orders_by_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "orders_by_month_report")
     write_sorted_text(lines, out, [F.asc("year"), F.desc("month")])
     return read_lines(spark, out)
+
+
+def seller_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plans.seller_delivery_lateness(t.shop_orders, t.order_lines)

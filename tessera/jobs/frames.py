@@ -42,3 +42,7 @@ def frame_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "frame_messages")
     plans.frame_messages(Tables(spark, tables_dir).camera_frames).write.mode("overwrite").json(out)
     return spark.read.schema("key string, value string").json(out)
+
+
+def detections_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.detections_per_class(Tables(spark, tables_dir).camera_frames)

@@ -146,3 +146,8 @@ def age_pivot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lines = reports.age_pivot_lines(plans.age_rating_pivot(t.ratings, t.users, t.movies))
     return _report(spark, "age_pivot_report", lines, [F.col("title")])
+
+
+def rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plans.rating_drift_by_year(t.ratings, t.movies)

@@ -242,6 +242,24 @@ def inferred_schemas(spark: SparkSession, paths: dict[str, str], sep: str = ";")
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, dtype string")
 
 
+def seller_delivery_lateness(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller: delivered orders with known delivery and estimate, how many arrived after
+    the estimated date, and that share.  Orders and (seller, order) pairs count once each."""
+    delivered = F.col("order_delivered_customer_date")
+    estimated = F.col("order_estimated_delivery_date")
+    done = (
+        orders.filter((F.col("order_status") == DELIVERED) & delivered.isNotNull() & estimated.isNotNull())
+        .select("order_id", (delivered > estimated).alias("_late"))
+        .distinct()
+    )
+    sellers = lines.select("seller_id", "order_id").distinct()
+    return sellers.join(done, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum(F.col("_late").cast("long")).alias("n_late"),
+        F.avg(F.col("_late").cast("double")).alias("late_share"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views under their own names.
 
 _UTC = "make_timestamp(epoch_us({}))"
@@ -348,3 +366,16 @@ SELECT c.customer_country AS country, count(*) AS n_orders,
 FROM d JOIN c ON d.customer_trx_id = c.customer_trx_id
 GROUP BY 1
 """
+
+SELLER_DELIVERY_LATENESS_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, order_delivered_customer_date > order_estimated_delivery_date AS late
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL
+), s AS (SELECT DISTINCT seller_id, order_id FROM order_lines)
+SELECT s.seller_id, count(*) AS n_orders, CAST(sum(CAST(d.late AS BIGINT)) AS BIGINT) AS n_late,
+       avg(CAST(d.late AS DOUBLE)) AS late_share
+FROM s JOIN d ON s.order_id = d.order_id
+GROUP BY 1
+"""

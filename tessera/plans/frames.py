@@ -2,8 +2,10 @@
 
 Per-frame work (filtering person boxes, truncating corners, counting) is a set of array
 expressions evaluated in place, with no shuffle.  Replayed frames are identical rows with the
-same ``frame_id``; they are removed by a ``frame_id`` de-duplication that runs after the image
-bytes have been projected away, so the shuffle moves a few dozen bytes per frame, not the JPEG.
+same ``frame_id``, so a whole-row ``distinct`` removes them.  It runs after the image bytes
+have been projected away (the shuffle moves a few dozen bytes per frame, not the JPEG), and
+unlike ``dropDuplicates`` on the id it stays a hash aggregation with map-side combining:
+strings and arrays are fine as grouping keys but not as ``first()`` buffers.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import BOX, PERSON_CLASS, people_boxes, people_count
+from tessera.functions.frames import PERSON_CLASS, people_boxes, people_count
 from tessera.functions.time import seconds_between, utc_minute_start
 from tessera.sources.tables import DETECTION
 
@@ -35,7 +37,7 @@ def people_results(frames: DataFrame, class_id: int = PERSON_CLASS) -> DataFrame
             people_count("detections", class_id).alias("count"),
             people_boxes("detections", class_id).alias("boxes"),
         )
-        .dropDuplicates(["frame_id"])
+        .distinct()
     )
 
 
@@ -45,8 +47,11 @@ def people_per_frame(frames: DataFrame, class_id: int = PERSON_CLASS) -> DataFra
 
 
 def dedupe_frames(frames: DataFrame) -> DataFrame:
-    """One row per frame id, all columns unchanged (null images and detections kept)."""
-    return frames.dropDuplicates(["frame_id"])
+    """One row per frame id, all columns unchanged (null images and detections kept).
+
+    Rows sharing a frame id are identical copies, so whole-row ``distinct`` is exact here.
+    """
+    return frames.distinct()
 
 
 def frame_table(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +60,7 @@ def frame_table(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     slim = frames.select(
         "frame_id", "camera_id", "captured_at", "received_at",
         F.size("detections").alias("n_objects"), F.col("detections").isNull().alias("_unreadable"),
-    ).dropDuplicates(["frame_id"])
+    ).distinct()
     good = slim.filter(~F.col("_unreadable")).select(
         "frame_id", "camera_id", "captured_at", "received_at", "n_objects",
         seconds_between("captured_at", "received_at").alias("lag_seconds"),
@@ -142,6 +147,24 @@ def detect_objects(
     return frames.select("frame_id", "image").mapInPandas(run, DETECTIONS_SCHEMA)
 
 
+def detections_per_class(frames: DataFrame) -> DataFrame:
+    """Per camera, UTC capture hour and detector class: objects detected over distinct
+    readable frames, frames with at least one such object, and their mean confidence."""
+    frames_once = readable(frames).select("frame_id", "camera_id", "captured_at", "detections").distinct()
+    objects = frames_once.select(
+        "frame_id", "camera_id",
+        F.timestamp_micros(
+            F.unix_micros("captured_at") - F.pmod(F.unix_micros("captured_at"), F.lit(3_600_000_000))
+        ).alias("hour_start"),
+        F.explode("detections").alias("d"),
+    )
+    return objects.groupBy("camera_id", "hour_start", F.col("d.cls").alias("cls")).agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.count_distinct("frame_id").alias("n_frames"),
+        F.avg("d.conf").alias("avg_conf"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views under their own names.
 
 _PEOPLE = "list_filter(detections, lambda d: d.cls = 0)"
@@ -192,3 +215,12 @@ FRAME_MESSAGES_SQL = """
 SELECT CAST(frame_id AS VARCHAR) AS key, json_object('image', to_base64(image))::VARCHAR AS value
 FROM camera_frames WHERE image IS NOT NULL
 """
+
+DETECTIONS_PER_CLASS_SQL = """
+WITH f AS (SELECT DISTINCT frame_id, camera_id, captured_at, detections FROM camera_frames
+           WHERE detections IS NOT NULL),
+o AS (SELECT frame_id, camera_id, captured_at, unnest(detections) AS d FROM f)
+SELECT camera_id, make_timestamp(epoch_us(captured_at) - epoch_us(captured_at) % 3600000000) AS hour_start,
+       d.cls AS cls, count(*) AS n_objects, count(DISTINCT frame_id) AS n_frames, avg(d.conf) AS avg_conf
+FROM o GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ sum / count, which is exact for half-star ratings in any order of summation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND4_LABELS, band4, band6
@@ -325,6 +325,24 @@ def similar_movies(
     return cosine_top_k(vectors, "movie_id", "user_id", "x", k=k, min_common=min_common, **blocks)
 
 
+def rating_drift_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per known movie and UTC year of rating: mean, count, and the change of the mean from the
+    movie's previous year with ratings (null for its first year).
+
+    The window runs over per-(movie, year) aggregates, so a movie contributes one row per year
+    to it however many ratings it has.
+    """
+    per_year = (
+        valid_ratings(ratings)
+        .filter(F.col("ts").isNotNull())
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
+        .groupBy("movie_id", rating_year().alias("year"))
+        .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
+    )
+    previous = F.lag("avg_rating").over(Window.partitionBy("movie_id").orderBy("year"))
+    return per_year.withColumn("change", F.col("avg_rating") - previous)
+
+
 # Reference SQL (DuckDB dialect) stating what each analysis returns, over tables registered as
 # views under their own names.  Tests compare the DataFrame results with these.
 
@@ -506,3 +524,13 @@ SELECT m1 AS movie_id, CAST(rn AS INTEGER) AS rank, m2 AS other_movie_id, simila
 FROM (SELECT *, row_number() OVER (PARTITION BY m1 ORDER BY similarity DESC, m2) AS rn FROM s)
 WHERE rn <= 5
 """
+
+RATING_DRIFT_BY_YEAR_SQL = f"""
+WITH y AS (
+  SELECT r.movie_id, {_UTC_YEAR_SQL} AS year, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+  FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change FROM y
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.review_score_by_category, plans.REVIEW_SCORE_BY_CATEGORY_SQL),
     (jobs.delivery_days_by_country, plans.DELIVERY_DAYS_BY_COUNTRY_SQL),
     (jobs.orders_by_month_report, reports.ORDERS_BY_MONTH_REPORT_SQL),
+    (jobs.seller_delivery_lateness, plans.SELLER_DELIVERY_LATENESS_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (jobs.dedupe_frames, plans.DEDUPE_FRAMES_SQL),
     (jobs.ingest_camera_frames, plans.FRAME_TABLE_SQL),
     (jobs.frame_messages, plans.FRAME_MESSAGES_SQL),
+    (jobs.detections_per_class, plans.DETECTIONS_PER_CLASS_SQL),
 ]
 
 FRAME_SCHEMA = (

@@ -30,6 +30,7 @@ CASES = [
     (jobs.ingest_ratings, plans.USABLE_RATINGS_SQL),
     (jobs.movie_rating_report, reports.MOVIE_RATING_REPORT_SQL),
     (jobs.similar_movies, plans.SIMILAR_MOVIES_SQL),
+    (jobs.rating_drift_by_year, plans.RATING_DRIFT_BY_YEAR_SQL),
 ]
 
 
