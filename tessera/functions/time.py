@@ -22,6 +22,15 @@ def utc_date_of_epoch_seconds(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(seconds) / 86_400).cast("int"))
 
 
+def local_date_of_epoch_seconds(seconds: Column | str, tz: str = "UTC") -> Column:
+    """Calendar date of an epoch-seconds value in time zone ``tz`` (a region id such as
+    ``Asia/Ho_Chi_Minh``), independent of the session zone."""
+    if tz == "UTC":
+        return utc_date_of_epoch_seconds(seconds)
+    utc_wall = F.timestamp_add("SECOND", _col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND4_LABELS, band4, band6
 from tessera.functions.text import split_pieces, strip_blanks
-from tessera.functions.time import utc_date_of_epoch_seconds
+from tessera.functions.time import local_date_of_epoch_seconds
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.similarity import cosine_top_k
 from tessera.operators.topk import top_k, top_k_per_group
@@ -163,17 +163,17 @@ def occupation_rating_stats(
     )
 
 
-def rating_year(ts: str = "ts") -> Column:
-    """UTC calendar year of an epoch-seconds rating time, whatever the session time zone."""
-    return F.year(utc_date_of_epoch_seconds(ts))
+def rating_year(ts: str = "ts", tz: str = "UTC") -> Column:
+    """Calendar year of an epoch-seconds rating time in ``tz``, whatever the session time zone."""
+    return F.year(local_date_of_epoch_seconds(ts, tz))
 
 
-def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Mean and count per UTC calendar year of the rating time; rows without a time drop."""
+def yearly_rating_stats(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Mean and count per calendar year (in ``tz``) of the rating time; rows without a time drop."""
     return (
         valid_ratings(ratings)
         .filter(F.col("ts").isNotNull())
-        .groupBy(rating_year().alias("year"))
+        .groupBy(rating_year(tz=tz).alias("year"))
         .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
     )
 

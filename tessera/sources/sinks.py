@@ -50,3 +50,8 @@ def write_key_value_text(df: DataFrame, key: str, value: Column, path: str) -> s
     """``key<TAB>value`` lines, sorted by key into one file."""
     lines = df.select(F.concat_ws("\t", F.col(key).cast("string"), value).alias("line"), key)
     return write_sorted_text(lines.select("line", key), path, [key])
+
+
+def console_stream(df: DataFrame, rows: int = 20):
+    """A stream writer printing each micro-batch (for watching a pipeline, not for storage)."""
+    return df.writeStream.format("console").option("numRows", rows).option("truncate", False)
