@@ -50,5 +50,9 @@ def python_2f(x: Column | str) -> Column:
 
 
 def java_2f(x: Column | str) -> Column:
-    """Text of x with two decimals, rounded the Java way (Spark's ``format_string`` is Java's)."""
-    return F.format_string("%.2f", _col(x))
+    """Text of x with two decimals, rounded the Java way (Spark's ``format_string`` is Java's).
+
+    Null stays null: Java's formatter would print it as ``"null"`` cut to the precision.
+    """
+    column = _col(x)
+    return F.when(column.isNotNull(), F.format_string("%.2f", column))

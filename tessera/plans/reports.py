@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND4_LABELS
 from tessera.functions.rounding import java_2f, python_2f
-from tessera.plans.ratings import AGE_PIVOT_COLUMNS
+from tessera.plans.ratings import (
+    AGE_PIVOT_COLUMNS,
+    AGE_RATING_PIVOT_SQL,
+    GENDER_RATING_PIVOT_SQL,
+    GENRE_RATING_STATS_SQL,
+)
 
 NO_WINNER = "No movie has enough ratings."
 
@@ -34,7 +39,7 @@ def genre_rating_lines(stats: DataFrame) -> DataFrame:
 def gender_pivot_lines(pivot: DataFrame) -> DataFrame:
     """``<title>\\tMale: <m>, Female: <f>``, Java rounding; a missing side prints 0.00."""
     value = F.concat(F.lit("Male: "), java_2f("male_avg"), F.lit(", Female: "), java_2f("female_avg"))
-    return pivot.select(F.concat(F.col("title"), F.lit("\t"), value).alias("line"), "title")
+    return pivot.select(F.concat(F.coalesce("title", F.lit("")), F.lit("\t"), value).alias("line"), "title")
 
 
 def age_pivot_lines(pivot: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def age_pivot_lines(pivot: DataFrame) -> DataFrame:
     parts = []
     for label, column in zip(BAND4_LABELS, AGE_PIVOT_COLUMNS):
         parts += [F.lit(f"{label}: "), F.coalesce(java_2f(column), F.lit("NA")), F.lit(" ")]
-    return pivot.select(F.concat(F.col("title"), F.lit("\t"), *parts).alias("line"), "title")
+    return pivot.select(F.concat(F.coalesce("title", F.lit("")), F.lit("\t"), *parts).alias("line"), "title")
 
 
 def orders_by_month_lines(counts: DataFrame) -> DataFrame:
@@ -79,3 +84,24 @@ WHERE order_purchase_timestamp IS NOT NULL
 GROUP BY year(make_timestamp(epoch_us(order_purchase_timestamp))),
          month(make_timestamp(epoch_us(order_purchase_timestamp)))
 """
+
+# The Java rule in DuckDB: the shortest text of the double, read as an exact decimal, rounded
+# half up to two places.
+_JAVA_2F = "CAST(round(CAST(CAST({} AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(38,2))::VARCHAR"
+
+GENRE_RATING_REPORT_SQL = f"""
+SELECT genre || chr(9) || 'Avg: ' || {_JAVA_2F.format('avg_rating')} || ', Count: ' || CAST(n_ratings AS VARCHAR)
+       AS line
+FROM ({GENRE_RATING_STATS_SQL})
+"""
+
+GENDER_PIVOT_REPORT_SQL = f"""
+SELECT coalesce(title, '') || chr(9) || 'Male: ' || {_JAVA_2F.format('male_avg')}
+       || ', Female: ' || {_JAVA_2F.format('female_avg')} AS line
+FROM ({GENDER_RATING_PIVOT_SQL})
+"""
+
+AGE_PIVOT_REPORT_SQL = "SELECT coalesce(title, '') || chr(9) || " + " || ".join(
+    f"'{label}: ' || coalesce({_JAVA_2F.format(column)}, 'NA') || ' '"
+    for label, column in zip(BAND4_LABELS, AGE_PIVOT_COLUMNS)
+) + f" AS line FROM ({AGE_RATING_PIVOT_SQL})"
