@@ -49,6 +49,22 @@ def python_2f(x: Column | str) -> Column:
     return _hundredths_text(python_hundredths(x))
 
 
+def python_short(x: Column | str) -> Column:
+    """Text of Python's ``str(round(x, 2))``: at most two decimals, trailing zeros dropped but
+    one kept (3.5, 4.0, 3.17)."""
+    h = python_hundredths(x)
+    magnitude = F.abs(h)
+    whole = (magnitude / 100).cast("long").cast("string")
+    cents = F.pmod(magnitude, F.lit(100))
+    fraction = (
+        F.when(cents == 0, F.lit("0"))
+        .when(F.pmod(cents, F.lit(10)) == 0, (cents / 10).cast("long").cast("string"))
+        .otherwise(F.lpad(cents.cast("string"), 2, "0"))
+    )
+    sign = F.when(h < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(h.isNotNull(), F.concat(sign, whole, F.lit("."), fraction))
+
+
 def java_2f(x: Column | str) -> Column:
     """Text of x with two decimals, rounded the Java way (Spark's ``format_string`` is Java's).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND4_LABELS
-from tessera.functions.rounding import java_2f, python_2f
+from tessera.functions.rounding import java_2f, python_2f, python_short
 from tessera.plans.ratings import (
     AGE_PIVOT_COLUMNS,
     AGE_RATING_PIVOT_SQL,
@@ -30,6 +30,24 @@ def movie_rating_lines(stats: DataFrame) -> DataFrame:
     return stats.select(line.alias("line"), "movie_id")
 
 
+def movie_average_lines(stats: DataFrame) -> DataFrame:
+    """``<title>\tAverage rating: <avg> (Total ratings: <n>)`` with the mean unrounded."""
+    value = F.concat(
+        F.lit("Average rating: "), F.col("avg_rating").cast("string"),
+        F.lit(" (Total ratings: "), F.col("n_ratings").cast("string"), F.lit(")"),
+    )
+    return stats.select(F.concat(F.coalesce("title", F.lit("")), F.lit("\t"), value).alias("line"), "movie_id")
+
+
+def pipe_lines(df: DataFrame, columns: list[str], mean: str = "avg_rating") -> DataFrame:
+    """``a | b | ...`` lines with the mean column printed in Python's short form (3.5, 3.17).
+
+    Used for the per (movie, gender), (movie, age group), occupation and year reports.
+    """
+    parts = [python_short(c) if c == mean else F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return df.select(F.concat_ws(" | ", *parts).alias("line"))
+
+
 def genre_rating_lines(stats: DataFrame) -> DataFrame:
     """``<genre>\\tAvg: <avg>, Count: <n>``, the mean rounded the Java way."""
     value = F.concat(F.lit("Avg: "), java_2f("avg_rating"), F.lit(", Count: "), F.col("n_ratings").cast("string"))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tessera.functions.rounding import java_2f, python_2f
+from tessera.functions.rounding import java_2f, python_2f, python_short
 from tessera.functions.text import split_pieces, strip_blanks
 from tessera.plans import ratings as plans
 
@@ -79,3 +79,11 @@ def test_movie_stats_do_not_depend_on_partitioning(spark, rows, parts):
     assert {m: (s, n) for m, _, s, n in [(r[0], r[1], r[2], r[3]) for r in one]} == {
         m: (sum(v) / len(v), len(v)) for m, v in want.items()
     }
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(half_star_means, min_size=1, max_size=40))
+def test_short_form_matches_python_str_of_round(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.s for r in df.select(python_short("x").alias("s")).collect()]
+    assert got == [str(round(v, 2)) for v in values]
