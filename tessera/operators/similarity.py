@@ -5,14 +5,17 @@ The product ``V Vᵀ`` is computed as a blocked matrix multiplication.  Items ar
 dim block) tile it takes part in, and each tile is one ``applyInPandas`` group that builds two
 dense numpy blocks and multiplies them.  A tile never holds more than two item blocks by one
 dim block, whatever the skew: an item (or dim) with a third of all entries is just one row
-(or column) of its blocks.  Tiles emit partial dot products and co-occurrence counts per item
-pair; these are summed per pair, filtered, and reduced to the top k per item.
+(or column) of its blocks.
+
+With several dim blocks, tiles emit partial dot products and co-occurrence counts per item
+pair, which are summed per pair, filtered, and reduced to the top k per item.  When all dims
+fit one block, a tile already sees whole dot products and counts, so it finishes the
+similarity and keeps only its k best candidates per item before anything is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,36 +25,80 @@ from pyspark.sql import functions as F
 from tessera.operators.topk import top_k_per_group
 
 TILE_SCHEMA = "a long, b long, dot double, n long"
+TOP_SCHEMA = "a long, b long, similarity double, n long"
+
+
+def _blocks(pdf: pd.DataFrame, item: str, dim: str, value: str):
+    """Dense value and presence blocks of the two item blocks of a tile, and their products."""
+    lo, hi = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0])
+    dims = np.unique(pdf[dim].to_numpy())
+
+    def block(part: pd.DataFrame):
+        ids = np.unique(part[item].to_numpy())
+        rows = np.searchsorted(ids, part[item].to_numpy())
+        cols = np.searchsorted(dims, part[dim].to_numpy())
+        values = np.zeros((len(ids), len(dims)))
+        present = np.zeros((len(ids), len(dims)), dtype=np.float32)
+        values[rows, cols] = part[value].to_numpy()
+        present[rows, cols] = 1.0
+        # Euclidean norm over the block's dims; the whole norm when all dims are in one block.
+        norms = np.sqrt((values * values).sum(axis=1))
+        return ids, values, present, norms
+
+    left = block(pdf[pdf["_ib"] == lo])
+    right = block(pdf[pdf["_ib"] == hi])
+    dots = left[1] @ right[1].T
+    counts = np.rint(left[2] @ right[2].T).astype(np.int64)
+    return lo, hi, left, right, dots, counts
+
+
+def _best_in_tile(item: str, dim: str, value: str, k: int, min_common: int):
+    """Whole similarities inside one tile, keeping the k best partners of every item."""
+
+    def best(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
+        left_ids, right_ids = left[0], right[0]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sims = dots / np.outer(left[3], right[3])
+        sims[~np.isfinite(sims)] = np.nan
+        ok = (counts >= min_common) & (left_ids[:, None] != right_ids[None, :])
+        out = []
+
+        def keep(ids, others, sim, cnt, mask):
+            # For each row: partners sorted by similarity desc (nan last), then id asc; first k.
+            for r in range(len(ids)):
+                cols = np.nonzero(mask[r])[0]
+                if not len(cols):
+                    continue
+                s = sim[r, cols]
+                order = np.lexsort((others[cols], np.where(np.isnan(s), np.inf, -s)))[:k]
+                chosen = cols[order]
+                out.append(pd.DataFrame({"a": ids[r], "b": others[chosen], "similarity": sim[r, chosen],
+                                         "n": cnt[r, chosen]}))
+
+        keep(left_ids, right_ids, sims, counts, ok)
+        if lo != hi:
+            keep(right_ids, left_ids, sims.T, counts.T, ok.T)
+        if not out:
+            return pd.DataFrame({"a": [], "b": [], "similarity": [], "n": []}).astype(
+                {"a": "int64", "b": "int64", "similarity": "float64", "n": "int64"}
+            )
+        return pd.concat(out, ignore_index=True)
+
+    return best
 
 
 def _tile_product(item: str, dim: str, value: str):
+    """Partial dot products and co-occurrence counts of every item pair meeting in one tile."""
+
     def product(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0])
-        left = pdf[pdf["_ib"] == lo]
-        right = pdf[pdf["_ib"] == hi]
-        dims = np.unique(pdf[dim].to_numpy())
-
-        def block(part: pd.DataFrame):
-            ids = np.unique(part[item].to_numpy())
-            rows = np.searchsorted(ids, part[item].to_numpy())
-            cols = np.searchsorted(dims, part[dim].to_numpy())
-            values = np.zeros((len(ids), len(dims)))
-            present = np.zeros((len(ids), len(dims)))
-            values[rows, cols] = part[value].to_numpy()
-            present[rows, cols] = 1.0
-            return ids, values, present
-
-        left_ids, left_values, left_present = block(left)
-        right_ids, right_values, right_present = block(right)
-        dots = left_values @ right_values.T
-        counts = left_present @ right_present.T
+        lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
+        left_ids, right_ids = left[0], right[0]
         mask = counts > 0
         if lo == hi:
             mask &= left_ids[:, None] < right_ids[None, :]
         r, c = np.nonzero(mask)
-        return pd.DataFrame(
-            {"a": left_ids[r], "b": right_ids[c], "dot": dots[r, c], "n": counts[r, c].astype("int64")}
-        )
+        return pd.DataFrame({"a": left_ids[r], "b": right_ids[c], "dot": dots[r, c], "n": counts[r, c]})
 
     return product
 
@@ -64,7 +111,7 @@ def cosine_top_k(
     k: int = 5,
     min_common: int = 5,
     item_block_size: int = 512,
-    dim_block_size: int = 4096,
+    dim_block_size: int = 8192,
 ) -> DataFrame:
     """For each item, the ``k`` other items with the highest cosine similarity among those
     sharing at least ``min_common`` dims; ties by ascending other id.
@@ -72,7 +119,6 @@ def cosine_top_k(
     ``vectors`` holds one row per (item, dim).  Norms use every dim of an item, not only the
     shared ones.  Output: item, rank, other_<item>, similarity, n_common.
     """
-    norms = vectors.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
     sizes = vectors.agg(
         F.approx_count_distinct(item).alias("items"), F.approx_count_distinct(dim).alias("dims")
     ).first()
@@ -90,6 +136,19 @@ def cosine_top_k(
         .withColumn("_hi", F.greatest("_ib", "_other"))
         .drop("_other")
     )
+    other = f"other_{item}"
+    if dim_blocks == 1:
+        best = paired.groupBy("_lo", "_hi").applyInPandas(
+            _best_in_tile(item, dim, value, k, min_common), TOP_SCHEMA
+        )
+        candidates = best.select(
+            F.col("a").alias(item), F.col("b").alias(other), "similarity", F.col("n").alias("n_common")
+        )
+        return top_k_per_group(
+            candidates, [item], [F.desc_nulls_last("similarity"), F.asc(other)], k
+        ).select(item, F.col("rank").cast("int"), other, "similarity", "n_common")
+
+    norms = vectors.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
     partial = paired.groupBy("_lo", "_hi", "_db").applyInPandas(_tile_product(item, dim, value), TILE_SCHEMA)
     pairs = (
         partial.groupBy("a", "b")
@@ -101,7 +160,6 @@ def cosine_top_k(
     scored = pairs.join(left_norm, "a").join(right_norm, "b").select(
         "a", "b", F.try_divide(F.col("dot"), F.col("_na") * F.col("_nb")).alias("similarity"), "n_common"
     )
-    other = f"other_{item}"
     both = scored.select(F.col("a").alias(item), F.col("b").alias(other), "similarity", "n_common").unionByName(
         scored.select(F.col("b").alias(item), F.col("a").alias(other), "similarity", "n_common")
     )
