@@ -137,8 +137,11 @@ def cosine_top_k(
         .drop("_other")
     )
     other = f"other_{item}"
+    # Tiles are small in bytes but heavy in arithmetic: give each its own shuffle partition
+    # (an explicit count is not merged away by adaptive coalescing; the groupBy reuses it).
+    tiles = item_blocks * (item_blocks + 1) // 2 * dim_blocks
     if dim_blocks == 1:
-        best = paired.groupBy("_lo", "_hi").applyInPandas(
+        best = paired.repartition(tiles, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(
             _best_in_tile(item, dim, value, k, min_common), TOP_SCHEMA
         )
         candidates = best.select(
@@ -149,7 +152,7 @@ def cosine_top_k(
         ).select(item, F.col("rank").cast("int"), other, "similarity", "n_common")
 
     norms = vectors.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
-    partial = paired.groupBy("_lo", "_hi", "_db").applyInPandas(_tile_product(item, dim, value), TILE_SCHEMA)
+    partial = paired.repartition(tiles, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(_tile_product(item, dim, value), TILE_SCHEMA)
     pairs = (
         partial.groupBy("a", "b")
         .agg(F.sum("dot").alias("dot"), F.sum("n").alias("n_common"))
