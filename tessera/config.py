@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: ANSI SQL (bad casts fail loudly, lenient parsing is explicit),
 # adaptive execution for run-time join choice, partition coalescing and skew-join splitting,
 # partitions sized by bytes (scan splits of 256 MB, post-shuffle partitions of 128 MB, so the
-# plan adapts from a laptop to a large cluster), and no web UI.
+# plan adapts from a laptop to a large cluster), streaming state in RocksDB (state larger
+# than the heap spills to local disk and is checkpointed incrementally), and no web UI.
 SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",

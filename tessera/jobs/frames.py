@@ -40,7 +40,7 @@ def ingest_camera_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frame_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frame messages published to a folder sink (one JSON line per message)."""
     out = work_dir(spark, "frame_messages")
-    plans.frame_messages(Tables(spark, tables_dir).camera_frames).write.mode("overwrite").json(out)
+    plans.frame_messages(Tables(spark, tables_dir).camera_frames).write.json(out)
     return spark.read.schema("key string, value string").json(out)
 
 

@@ -1,4 +1,8 @@
-"""Writers: result tables, delimited files and ordered text reports."""
+"""Writers: result tables, delimited files and ordered text reports.
+
+Writers refuse to replace an existing target unless asked to (``mode="overwrite"``); the jobs
+always write to fresh folders of their own.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
     """Write a result as Parquet and return its path."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -18,7 +22,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 
 
 def write_sorted_text(
-    lines: DataFrame, path: str, order: Sequence[Column | str], single_file: bool = True
+    lines: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    single_file: bool = True,
+    mode: str = "errorifexists",
 ) -> str:
     """Write the one string column of ``lines`` as text, ordered by ``order``.
 
@@ -29,7 +37,7 @@ def write_sorted_text(
     ordered = lines.orderBy(*order)
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.select(lines.columns[0]).write.mode("overwrite").text(path)
+    ordered.select(lines.columns[0]).write.mode(mode).text(path)
     return path
 
 
@@ -38,9 +46,11 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
     return spark.read.text(path).select(F.col("value").alias(column))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> str:
+def write_delimited(
+    df: DataFrame, path: str, sep: str = "\t", header: bool = False, mode: str = "errorifexists"
+) -> str:
     """Columns joined by ``sep``, no quoting of the values, one part file per partition."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).option(
+    df.write.mode(mode).option("sep", sep).option("header", header).option(
         "quote", ""
     ).option("escape", "").csv(path)
     return path

@@ -1,21 +1,23 @@
 """A stored table that is updated by merges and remembers which inputs it has absorbed.
 
-Each merge writes a complete new snapshot ``<path>/v=<n>`` and then appends one row per input
-tag to ``<path>/_log``.  A snapshot only counts once its log rows exist, so a job that dies
-between the two writes simply redoes the merge; a merge whose tag is already logged is
-skipped, which makes replays (a re-run file, a re-delivered micro-batch) change nothing.
-Snapshots are written to new folders and never over the one being read.
+Each merge writes a complete new snapshot into a new folder ``<path>/snapshot-<n>-<id>``, then
+appends one row per input tag to ``<path>/_log`` naming that folder.  A snapshot only counts
+once its log rows exist, so a job that dies between the two writes simply redoes the merge
+into another new folder; a merge whose tag is already logged is skipped, which makes replays
+(a re-run file, a re-delivered micro-batch) change nothing.  Nothing is ever overwritten or
+deleted: readers follow the log to the newest committed snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version int, tag string"
+LOG_SCHEMA = "version int, tag string, folder string"
 
 
 class SnapshotTable:
@@ -40,15 +42,17 @@ class SnapshotTable:
         return log is not None and log.filter(F.col("tag") == tag).limit(1).count() > 0
 
     def read(self) -> DataFrame | None:
-        version = self.version()
-        if version == 0:
+        log = self._log()
+        if log is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+        latest = log.orderBy(F.desc("version")).select("folder").first()
+        return self.spark.read.parquet(f"{self.path}/{latest['folder']}")
 
     def commit(self, snapshot: DataFrame, tags: Sequence[str]) -> int:
         version = self.version() + 1
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version, t) for t in tags], LOG_SCHEMA).coalesce(1).write.mode(
+        folder = f"snapshot-{version:06d}-{uuid.uuid4().hex[:12]}"
+        snapshot.write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(version, t, folder) for t in tags], LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.path}/_log")
         return version
