@@ -110,12 +110,15 @@ def ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_ratings(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
-    """Validated ratings table; rows without a rating go to a quarantine table beside it."""
+    """Validated ratings table; rows without a rating go to a quarantine table beside it.
+
+    The table is partitioned by rating file, so analyses of one file read only its folder.
+    """
     usable, quarantined = plans.split_ratings(Tables(spark, tables_dir).ratings, on_error)
     out = work_dir(spark, "ratings")
     write_table(quarantined, f"{out}/quarantine")
-    write_table(usable, f"{out}/ratings")
-    return spark.read.parquet(f"{out}/ratings")
+    write_table(usable, f"{out}/ratings", partition_by=["file_no"])
+    return spark.read.parquet(f"{out}/ratings").select("user_id", "movie_id", "rating", "ts", "file_no")
 
 
 def _report(spark: SparkSession, name: str, lines: DataFrame, order) -> DataFrame:
