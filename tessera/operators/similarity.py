@@ -7,10 +7,12 @@ dense numpy blocks and multiplies them.  A tile never holds more than two item b
 dim block, whatever the skew: an item (or dim) with a third of all entries is just one row
 (or column) of its blocks.
 
-With several dim blocks, tiles emit partial dot products and co-occurrence counts per item
-pair, which are summed per pair, filtered, and reduced to the top k per item.  When all dims
-fit one block, a tile already sees whole dot products and counts, so it finishes the
-similarity and keeps only its k best candidates per item before anything is shuffled.
+When all dims fit one block, a tile already sees whole dot products, counts and norms, so it
+finishes the similarity and keeps only its k best candidates per item.  With several dim
+blocks, each tile emits its partial product as one row of packed arrays (ids, dot products,
+counts, squared norms); the partials of one pair of item blocks are summed in one group and
+ranked there.  Either way no per-pair rows are shuffled: only k candidates per item per pair
+of item blocks, which a final top-k per item reduces.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators.topk import top_k_per_group
 
-TILE_SCHEMA = "a long, b long, dot double, n long"
 TOP_SCHEMA = "a long, b long, similarity double, n long"
+PARTIAL_SCHEMA = (
+    "_lo long, _hi long, left_ids binary, right_ids binary, dots binary, counts binary, "
+    "left_sq binary, right_sq binary"
+)
 
 
 def _blocks(pdf: pd.DataFrame, item: str, dim: str, value: str):
@@ -52,57 +57,82 @@ def _blocks(pdf: pd.DataFrame, item: str, dim: str, value: str):
     return lo, hi, left, right, dots, counts
 
 
+def _top_partners(left_ids, right_ids, dots, counts, left_norms, right_norms, same_block, k, min_common):
+    """The ``k`` best partners of every item of a tile, from whole dot products and counts.
+
+    Partners are ordered by similarity (descending, undefined last), then by ascending id.
+    When both blocks differ, items of the right block get their partners from the left one.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sims = dots / np.outer(left_norms, right_norms)
+    sims[~np.isfinite(sims)] = np.nan
+    ok = (counts >= min_common) & (left_ids[:, None] != right_ids[None, :])
+    out = []
+
+    def keep(ids, others, sim, cnt, mask):
+        for r in np.nonzero(mask.any(axis=1))[0]:
+            cols = np.nonzero(mask[r])[0]
+            s = sim[r, cols]
+            chosen = cols[np.lexsort((others[cols], np.where(np.isnan(s), np.inf, -s)))[:k]]
+            out.append(pd.DataFrame({"a": ids[r], "b": others[chosen], "similarity": sim[r, chosen], "n": cnt[r, chosen]}))
+
+    keep(left_ids, right_ids, sims, counts, ok)
+    if not same_block:
+        keep(right_ids, left_ids, sims.T, counts.T, ok.T)
+    if not out:
+        return pd.DataFrame({"a": np.array([], "int64"), "b": np.array([], "int64"),
+                             "similarity": np.array([], "float64"), "n": np.array([], "int64")})
+    return pd.concat(out, ignore_index=True)
+
+
 def _best_in_tile(item: str, dim: str, value: str, k: int, min_common: int):
-    """Whole similarities inside one tile, keeping the k best partners of every item."""
+    """All dims in one block: a tile sees whole products, so it finishes its top k itself."""
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
-        left_ids, right_ids = left[0], right[0]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = dots / np.outer(left[3], right[3])
-        sims[~np.isfinite(sims)] = np.nan
-        ok = (counts >= min_common) & (left_ids[:, None] != right_ids[None, :])
-        out = []
-
-        def keep(ids, others, sim, cnt, mask):
-            # For each row: partners sorted by similarity desc (nan last), then id asc; first k.
-            for r in range(len(ids)):
-                cols = np.nonzero(mask[r])[0]
-                if not len(cols):
-                    continue
-                s = sim[r, cols]
-                order = np.lexsort((others[cols], np.where(np.isnan(s), np.inf, -s)))[:k]
-                chosen = cols[order]
-                out.append(pd.DataFrame({"a": ids[r], "b": others[chosen], "similarity": sim[r, chosen],
-                                         "n": cnt[r, chosen]}))
-
-        keep(left_ids, right_ids, sims, counts, ok)
-        if lo != hi:
-            keep(right_ids, left_ids, sims.T, counts.T, ok.T)
-        if not out:
-            return pd.DataFrame({"a": [], "b": [], "similarity": [], "n": []}).astype(
-                {"a": "int64", "b": "int64", "similarity": "float64", "n": "int64"}
-            )
-        return pd.concat(out, ignore_index=True)
+        return _top_partners(left[0], right[0], dots, counts, left[3], right[3], lo == hi, k, min_common)
 
     return best
 
 
-def _tile_product(item: str, dim: str, value: str):
-    """Partial dot products and co-occurrence counts of every item pair meeting in one tile."""
+def _partial_product(item: str, dim: str, value: str):
+    """One tile of one dim block: its partial product as a single row of packed arrays."""
 
     def product(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
-        left_ids, right_ids = left[0], right[0]
-        mask = counts > 0
-        if lo == hi:
-            mask &= left_ids[:, None] < right_ids[None, :]
-        r, c = np.nonzero(mask)
-        return pd.DataFrame({"a": left_ids[r], "b": right_ids[c], "dot": dots[r, c], "n": counts[r, c]})
+        return pd.DataFrame({
+            "_lo": [lo], "_hi": [hi],
+            "left_ids": [left[0].astype("int64").tobytes()], "right_ids": [right[0].astype("int64").tobytes()],
+            "dots": [dots.tobytes()], "counts": [counts.astype("int64").tobytes()],
+            "left_sq": [(left[3] ** 2).tobytes()], "right_sq": [(right[3] ** 2).tobytes()],
+        })
 
     return product
 
 
+def _sum_partials(k: int, min_common: int):
+    """Sum the partial products of one pair of item blocks over all dim blocks, then rank."""
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        lefts = [np.frombuffer(b, "int64") for b in pdf["left_ids"]]
+        rights = [np.frombuffer(b, "int64") for b in pdf["right_ids"]]
+        left_all, right_all = np.unique(np.concatenate(lefts)), np.unique(np.concatenate(rights))
+        dots = np.zeros((len(left_all), len(right_all)))
+        counts = np.zeros((len(left_all), len(right_all)), dtype="int64")
+        left_sq, right_sq = np.zeros(len(left_all)), np.zeros(len(right_all))
+        for row, li, ri in zip(pdf.itertuples(index=False), lefts, rights):
+            ix, jx = np.searchsorted(left_all, li), np.searchsorted(right_all, ri)
+            block = np.ix_(ix, jx)
+            dots[block] += np.frombuffer(row.dots, "float64").reshape(len(li), len(ri))
+            counts[block] += np.frombuffer(row.counts, "int64").reshape(len(li), len(ri))
+            left_sq[ix] += np.frombuffer(row.left_sq, "float64")
+            right_sq[jx] += np.frombuffer(row.right_sq, "float64")
+        same = int(pdf["_lo"].iat[0]) == int(pdf["_hi"].iat[0])
+        return _top_partners(left_all, right_all, dots, counts, np.sqrt(left_sq), np.sqrt(right_sq), same, k, min_common)
+
+    return finish
+
+
 def cosine_top_k(
     vectors: DataFrame,
     item: str,
@@ -144,28 +174,14 @@ def cosine_top_k(
         best = paired.repartition(tiles, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(
             _best_in_tile(item, dim, value, k, min_common), TOP_SCHEMA
         )
-        candidates = best.select(
-            F.col("a").alias(item), F.col("b").alias(other), "similarity", F.col("n").alias("n_common")
+    else:
+        partial = paired.repartition(tiles, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(
+            _partial_product(item, dim, value), PARTIAL_SCHEMA
         )
-        return top_k_per_group(
-            candidates, [item], [F.desc_nulls_last("similarity"), F.asc(other)], k
-        ).select(item, F.col("rank").cast("int"), other, "similarity", "n_common")
-
-    norms = vectors.groupBy(item).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
-    partial = paired.repartition(tiles, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(_tile_product(item, dim, value), TILE_SCHEMA)
-    pairs = (
-        partial.groupBy("a", "b")
-        .agg(F.sum("dot").alias("dot"), F.sum("n").alias("n_common"))
-        .filter(F.col("n_common") >= min_common)
-    )
-    left_norm = norms.select(F.col(item).alias("a"), F.col("_norm").alias("_na"))
-    right_norm = norms.select(F.col(item).alias("b"), F.col("_norm").alias("_nb"))
-    scored = pairs.join(left_norm, "a").join(right_norm, "b").select(
-        "a", "b", F.try_divide(F.col("dot"), F.col("_na") * F.col("_nb")).alias("similarity"), "n_common"
-    )
-    both = scored.select(F.col("a").alias(item), F.col("b").alias(other), "similarity", "n_common").unionByName(
-        scored.select(F.col("b").alias(item), F.col("a").alias(other), "similarity", "n_common")
+        best = partial.groupBy("_lo", "_hi").applyInPandas(_sum_partials(k, min_common), TOP_SCHEMA)
+    candidates = best.select(
+        F.col("a").alias(item), F.col("b").alias(other), "similarity", F.col("n").alias("n_common")
     )
     return top_k_per_group(
-        both, [item], [F.desc_nulls_last("similarity"), F.asc(other)], k
+        candidates, [item], [F.desc_nulls_last("similarity"), F.asc(other)], k
     ).select(item, F.col("rank").cast("int"), other, "similarity", "n_common")

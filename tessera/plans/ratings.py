@@ -250,13 +250,24 @@ def occupation_genre_rating_stats(
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per user: ratings, mean, distinct movies, first and last rating time."""
-    return valid_ratings(ratings).groupBy("user_id").agg(
-        F.count("rating").alias("n_ratings"),
-        F.avg("rating").alias("avg_rating"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    """Per user: ratings, mean, distinct movies, first and last rating time.
+
+    Aggregated per (user, movie) first and then per user, so the distinct movie count is a
+    plain count of the first level's rows: two hash aggregations with map-side combining
+    instead of a distinct aggregate that expands every row.
+    """
+    per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
+        F.count("rating").alias("_n"),
+        F.sum("rating").alias("_s"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+    )
+    return per_pair.groupBy("user_id").agg(
+        F.sum("_n").alias("n_ratings"),
+        (F.sum("_s") / F.sum("_n")).alias("avg_rating"),
+        F.count(F.lit(1)).alias("n_movies"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
 
 
