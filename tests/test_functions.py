@@ -1,10 +1,8 @@
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from tessera.functions.rounding import java_2f, python_2f, python_short
 from tessera.functions.text import split_pieces, strip_blanks
