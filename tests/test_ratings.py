@@ -155,3 +155,24 @@ def test_similarity_tiles_agree_with_brute_force(spark):
         rows_got = sorted((r.movie_id, r["rank"], r.other_movie_id, r.similarity, r.n_common) for r in got)
         assert [(a, k, b, n) for a, k, b, _, n in rows_got] == [(a, k, b, n) for a, k, b, _, n in sorted(want)]
         assert all(abs(x[3] - y[3]) < 1e-12 for x, y in zip(rows_got, sorted(want)))
+
+
+def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sf_dir):
+    import math
+
+    got = {r.movie_id: r for r in jobs.approx_movie_rating_quantiles(spark, sf_dir).collect()}
+    values = {}
+    for r in jobs.Tables(spark, sf_dir).ratings.filter("rating IS NOT NULL").select("movie_id", "rating").collect():
+        values.setdefault(r.movie_id, []).append(r.rating)
+    assert set(got) == set(values)
+    for movie, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        row = got[movie]
+        assert row.n_ratings == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, v in ((0.5, row.median_rating), (0.9, row.p90_rating)):
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks, "must be an actual rating of the movie"
+            target = q * n
+            assert min(abs(rank - target) for rank in ranks) <= slack
