@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI SQL (bad casts fail loudly, lenient parsing is explicit),
 # adaptive execution for run-time join choice, partition coalescing and skew-join splitting,
-# partitions sized by bytes (scan splits of 256 MB, post-shuffle partitions of 128 MB, so the
+# partitions sized by bytes (scan splits of 256 MB, post-shuffle partitions of 64 MB, so the
 # plan adapts from a laptop to a large cluster), streaming state in RocksDB (state larger
 # than the heap spills to local disk and is checkpointed incrementally), and no web UI.
 SESSION_DEFAULTS = {
@@ -18,7 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -18,14 +18,20 @@ of item blocks, which a final top-k per item reduces.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.topk import top_k_per_group
 
+# The tile functions run in Python workers.  Shipping this module's functions by value means
+# executors need numpy and pandas, but not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOP_SCHEMA = "a long, b long, similarity double, n long"
 PARTIAL_SCHEMA = (
     "_lo long, _hi long, left_ids binary, right_ids binary, dots binary, counts binary, "
@@ -142,18 +148,23 @@ def cosine_top_k(
     min_common: int = 5,
     item_block_size: int = 512,
     dim_block_size: int = 8192,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For each item, the ``k`` other items with the highest cosine similarity among those
     sharing at least ``min_common`` dims; ties by ascending other id.
 
     ``vectors`` holds one row per (item, dim).  Norms use every dim of an item, not only the
-    shared ones.  Output: item, rank, other_<item>, similarity, n_common.
+    shared ones.  Output: item, rank, other_<item>, similarity, n_common.  ``sizes`` (distinct
+    items, distinct dims) only sets the block counts; estimates are fine, and without them
+    the vectors are counted with HyperLogLog first.
     """
-    sizes = vectors.agg(
-        F.approx_count_distinct(item).alias("items"), F.approx_count_distinct(dim).alias("dims")
-    ).first()
-    item_blocks = max(1, math.ceil((sizes["items"] or 1) / item_block_size))
-    dim_blocks = max(1, math.ceil((sizes["dims"] or 1) / dim_block_size))
+    if sizes is None:
+        counted = vectors.agg(
+            F.approx_count_distinct(item).alias("items"), F.approx_count_distinct(dim).alias("dims")
+        ).first()
+        sizes = (counted["items"] or 1, counted["dims"] or 1)
+    item_blocks = max(1, math.ceil(sizes[0] / item_block_size))
+    dim_blocks = max(1, math.ceil(sizes[1] / dim_block_size))
 
     tagged = vectors.select(
         item, dim, value,

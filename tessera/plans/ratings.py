@@ -327,12 +327,12 @@ def similar_movies(
     """For each known movie, the ``k`` most similar known movies by cosine similarity of their
     user rating vectors (a user's entry is their mean rating of the movie), among movies
     sharing at least ``min_common`` users; ranked 1..k, ties by ascending other id."""
-    vectors = (
-        valid_ratings(ratings)
-        .join(movies.select("movie_id"), "movie_id", "left_semi")
-        .groupBy("movie_id", "user_id")
-        .agg(F.avg("rating").alias("x"))
-    )
+    rated = valid_ratings(ratings).join(movies.select("movie_id"), "movie_id", "left_semi")
+    vectors = rated.groupBy("movie_id", "user_id").agg(F.avg("rating").alias("x"))
+    # Block sizing needs only rough distinct counts: one scan with HyperLogLog sketches, so
+    # the per-user vectors are aggregated once, for the product itself.
+    counted = rated.agg(F.approx_count_distinct("movie_id"), F.approx_count_distinct("user_id")).first()
+    blocks.setdefault("sizes", (counted[0] or 1, counted[1] or 1))
     return cosine_top_k(vectors, "movie_id", "user_id", "x", k=k, min_common=min_common, **blocks)
 
 
