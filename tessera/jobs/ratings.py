@@ -154,3 +154,8 @@ def age_pivot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plans.rating_drift_by_year(t.ratings, t.movies)
+
+
+def genre_age_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plans.genre_age_band_stats(t.ratings, t.users, t.movies)

@@ -354,6 +354,19 @@ def rating_drift_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return per_year.withColumn("change", F.col("avg_rating") - previous)
 
 
+def genre_age_band_stats(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean and count per (genre, six-way age band) over both rating files, to compare tastes
+    across ages.  Unknown users and movies drop, and so do users without an age."""
+    per_movie = (
+        _rated_by_known_users(ratings, users.filter(F.col("age").isNotNull()), ["age"])
+        .groupBy("movie_id", band6("age").alias("age_group"))
+        .agg(*_sum_count())
+    )
+    return _genre_stats_by(per_movie, movies, ["age_group"]).select(
+        "genre", "age_group", "avg_rating", "n_ratings"
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each analysis returns, over tables registered as
 # views under their own names.  Tests compare the DataFrame results with these.
 
@@ -545,3 +558,15 @@ WITH y AS (
 )
 SELECT *, avg_rating - lag(avg_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change FROM y
 """
+
+GENRE_AGE_BAND_STATS_SQL = f"""
+SELECT g.genre,
+       CASE WHEN u.age < 18 THEN 'Under 18' WHEN u.age <= 25 THEN '18-25'
+            WHEN u.age <= 35 THEN '26-35' WHEN u.age <= 45 THEN '36-45'
+            WHEN u.age <= 55 THEN '46-55' ELSE '56+' END AS age_group,
+       avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN {_GENRES_SQL} g ON r.movie_id = g.movie_id
+     JOIN users u ON r.user_id = u.user_id
+WHERE r.rating IS NOT NULL AND g.genre <> '' AND u.age IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.movie_rating_report, reports.MOVIE_RATING_REPORT_SQL),
     (jobs.similar_movies, plans.SIMILAR_MOVIES_SQL),
     (jobs.rating_drift_by_year, plans.RATING_DRIFT_BY_YEAR_SQL),
+    (jobs.genre_age_band_stats, plans.GENRE_AGE_BAND_STATS_SQL),
     (jobs.genre_rating_report, reports.GENRE_RATING_REPORT_SQL),
     (jobs.gender_pivot_report, reports.GENDER_PIVOT_REPORT_SQL),
     (jobs.age_pivot_report, reports.AGE_PIVOT_REPORT_SQL),
