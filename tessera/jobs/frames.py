@@ -46,3 +46,7 @@ def frame_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detections_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.detections_per_class(Tables(spark, tables_dir).camera_frames)
+
+
+def camera_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.camera_uptime(Tables(spark, tables_dir).camera_frames)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.frames import PERSON_CLASS, people_boxes, people_count
@@ -165,6 +165,41 @@ def detections_per_class(frames: DataFrame) -> DataFrame:
     )
 
 
+def camera_uptime(frames: DataFrame) -> DataFrame:
+    """Per camera and UTC capture day: minutes with at least one readable frame, readable
+    frames, and the longest gap in seconds between consecutive readable frames (null with a
+    single frame).
+
+    Gaps are found in two levels so that no window holds more than one camera-minute of frames
+    or one camera-day of minutes: first within each minute, then between the last frame of an
+    active minute and the first frame of the next active minute.
+    """
+    frames_once = readable(frames).select("frame_id", "camera_id", "captured_at").distinct()
+    micros = F.unix_micros("captured_at")
+    timed = frames_once.select(
+        "camera_id", micros.alias("t"), utc_minute_start("captured_at").alias("minute_start"),
+        F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int")).alias("day"),
+    )
+    in_minute = Window.partitionBy("camera_id", "minute_start").orderBy("t")
+    minutes = (
+        timed.withColumn("_gap", F.col("t") - F.lag("t").over(in_minute))
+        .groupBy("camera_id", "day", "minute_start")
+        .agg(F.min("t").alias("_first"), F.max("t").alias("_last"), F.count(F.lit(1)).alias("_n"),
+             F.max("_gap").alias("_inner"))
+    )
+    in_day = Window.partitionBy("camera_id", "day").orderBy("minute_start")
+    between = F.col("_first") - F.lag("_last").over(in_day)
+    return (
+        minutes.withColumn("_between", between)
+        .groupBy("camera_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("active_minutes"),
+            F.sum("_n").alias("n_frames"),
+            (F.greatest(F.max("_inner"), F.max("_between")) / 1_000_000.0).alias("longest_gap_seconds"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views under their own names.
 
 _PEOPLE = "list_filter(detections, lambda d: d.cls = 0)"
@@ -224,3 +259,19 @@ SELECT camera_id, make_timestamp(epoch_us(captured_at) - epoch_us(captured_at) %
        d.cls AS cls, count(*) AS n_objects, count(DISTINCT frame_id) AS n_frames, avg(d.conf) AS avg_conf
 FROM o GROUP BY 1, 2, 3
 """
+
+CAMERA_UPTIME_SQL = """
+WITH f AS (
+  SELECT DISTINCT frame_id, camera_id, epoch_us(captured_at) AS t FROM camera_frames
+  WHERE detections IS NOT NULL
+), g AS (
+  SELECT camera_id, CAST(make_timestamp(t - t % 86400000000) AS DATE) AS day, t,
+         t - t % 60000000 AS minute,
+         t - lag(t) OVER (PARTITION BY camera_id, CAST(make_timestamp(t - t % 86400000000) AS DATE) ORDER BY t)
+           AS gap
+  FROM f
+)
+SELECT camera_id, day, count(DISTINCT minute) AS active_minutes, count(*) AS n_frames,
+       max(gap) / 1000000.0 AS longest_gap_seconds
+FROM g GROUP BY 1, 2
+"""

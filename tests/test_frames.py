@@ -18,6 +18,7 @@ CASES = [
     (jobs.ingest_camera_frames, plans.FRAME_TABLE_SQL),
     (jobs.frame_messages, plans.FRAME_MESSAGES_SQL),
     (jobs.detections_per_class, plans.DETECTIONS_PER_CLASS_SQL),
+    (jobs.camera_uptime, plans.CAMERA_UPTIME_SQL),
 ]
 
 FRAME_SCHEMA = (
@@ -83,3 +84,21 @@ def test_distributed_detector_runs_once_per_task(spark):
     rows = plans.detect_objects(_frames(spark), make_detector, batch_rows=2).collect()
     got = {r.frame_id: r.detections for r in rows}
     assert len(rows) == 5 and got[3] is None and got[4] is None and got[2][0]["x2"] == 3.0
+
+
+def test_uptime_gaps_cross_minutes_and_skip_unreadable_frames(spark):
+    from datetime import timedelta
+
+    t0 = datetime(2025, 6, 2, 10, 0, 10, tzinfo=timezone.utc)
+    seen = [(0, 0.9, 1.0, 1.0, 2.0, 2.0)]
+    rows = [
+        (1, "a", t0, t0, b"x", seen),
+        (2, "a", t0 + timedelta(seconds=20), t0, b"x", seen),
+        (2, "a", t0 + timedelta(seconds=20), t0, b"x", seen),  # replay
+        (3, "a", t0 + timedelta(minutes=3), t0, b"x", []),
+        (4, "a", t0 + timedelta(minutes=4), t0, None, None),  # unreadable, not counted
+        (5, "b", t0 + timedelta(days=1), t0, b"x", seen),
+    ]
+    got = {(r.camera_id, str(r.day)): (r.active_minutes, r.n_frames, r.longest_gap_seconds)
+           for r in plans.camera_uptime(spark.createDataFrame(rows, FRAME_SCHEMA)).collect()}
+    assert got == {("a", "2025-06-02"): (2, 3, 160.0), ("b", "2025-06-03"): (1, 1, None)}
