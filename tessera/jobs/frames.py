@@ -50,3 +50,7 @@ def detections_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def camera_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.camera_uptime(Tables(spark, tables_dir).camera_frames)
+
+
+def late_frame_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.late_frame_share(Tables(spark, tables_dir).camera_frames)

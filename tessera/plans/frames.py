@@ -200,6 +200,27 @@ def camera_uptime(frames: DataFrame) -> DataFrame:
     )
 
 
+def late_frame_share(frames: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
+    """Per camera and UTC capture hour: distinct frames (readable or not), how many arrived more
+    than ``late_after_seconds`` after capture, and that share, to watch delivery delays."""
+    once = frames.select("frame_id", "camera_id", "captured_at", "received_at").distinct()
+    micros = F.unix_micros("captured_at")
+    late = seconds_between("captured_at", "received_at") > late_after_seconds
+    return (
+        once.select(
+            "camera_id",
+            F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour_start"),
+            late.cast("int").alias("_late"),
+        )
+        .groupBy("camera_id", "hour_start")
+        .agg(
+            F.count(F.lit(1)).alias("n_frames"),
+            F.sum("_late").cast("long").alias("n_late"),
+            F.avg("_late").alias("late_share"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views under their own names.
 
 _PEOPLE = "list_filter(detections, lambda d: d.cls = 0)"
@@ -275,3 +296,14 @@ SELECT camera_id, day, count(DISTINCT minute) AS active_minutes, count(*) AS n_f
        max(gap) / 1000000.0 AS longest_gap_seconds
 FROM g GROUP BY 1, 2
 """
+
+LATE_FRAME_SHARE_SQL = """
+WITH f AS (SELECT DISTINCT frame_id, camera_id, captured_at, received_at FROM camera_frames)
+SELECT camera_id,
+       make_timestamp(epoch_us(captured_at) - epoch_us(captured_at) % 3600000000) AS hour_start,
+       count(*) AS n_frames,
+       CAST(sum(CASE WHEN (epoch_us(received_at) - epoch_us(captured_at)) / 1000000.0 > 60 THEN 1 ELSE 0 END) AS BIGINT)
+         AS n_late,
+       avg(CASE WHEN (epoch_us(received_at) - epoch_us(captured_at)) / 1000000.0 > 60 THEN 1 ELSE 0 END) AS late_share
+FROM f GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (jobs.frame_messages, plans.FRAME_MESSAGES_SQL),
     (jobs.detections_per_class, plans.DETECTIONS_PER_CLASS_SQL),
     (jobs.camera_uptime, plans.CAMERA_UPTIME_SQL),
+    (jobs.late_frame_share, plans.LATE_FRAME_SHARE_SQL),
 ]
 
 FRAME_SCHEMA = (
