@@ -36,6 +36,7 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 def test_score_cleaning_rules(spark):
+    # Made-up score texts covering each cleaning rule.
     raw = ["5 stars", "4.7", "-3", " 4 ", "03/01/2024", "10", "0", "abc", "five", "99999999999", "", None, "4,5"]
     reviews = spark.createDataFrame([(str(i), "o", s) for i, s in enumerate(raw)], "review_id string, order_id string, review_score string")
     got = [r.review_score for r in plans.clean_review_scores(reviews).orderBy(reviews.review_id.cast("int")).collect()]

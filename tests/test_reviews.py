@@ -32,10 +32,12 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 def _reviews(spark, rows):
+    """Review rows built by the tests below; the texts are made up for the tests."""
     return spark.createDataFrame(rows, "id string, review string, aspect string, category string, sentiment string")
 
 
 def test_tokenizer_keeps_punctuation_inside_tokens(spark):
+    # Made-up review text, including a header line kept as a row and a null review.
     reviews = _reviews(spark, [("1", 'Phòng ĐẸP, (sạch) ok!\tnữa "x"*y', "GENERAL", "HOTEL", "positive"),
                                ("id", "review", "aspect", "category", "sentiment"), ("2", None, None, None, None)])
     words = [r.word for r in plans.review_words(reviews).collect()]

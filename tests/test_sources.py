@@ -15,6 +15,8 @@ def scratch():
 
 
 def _write(path, text):
+    """Write a small input file; every file content in this module is made up for the tests,
+    damaged lines included."""
     with open(path, "w", encoding="utf-8") as f:
         f.write(text)
     return path
