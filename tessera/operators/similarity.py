@@ -10,8 +10,8 @@ dim block, whatever the skew: an item (or dim) with a third of all entries is ju
 When all dims fit one block, a tile already sees whole dot products, counts and norms, so it
 finishes the similarity and keeps only its k best candidates per item.  With several dim
 blocks, each tile emits its partial product as one row of packed arrays (ids, dot products,
-counts, squared norms); the partials of one pair of item blocks are summed in one group and
-ranked there.  Either way no per-pair rows are shuffled: only k candidates per item per pair
+counts, squared norms); the partials of one pair of item blocks are summed as a tree with a
+bounded fan-in, and the last group ranks.  Either way no per-pair rows are shuffled: only k candidates per item per pair
 of item blocks, which a final top-k per item reduces.
 """
 
@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOP_SCHEMA = "a long, b long, similarity double, n long"
 PARTIAL_SCHEMA = (
-    "_lo long, _hi long, left_ids binary, right_ids binary, dots binary, counts binary, "
+    "_lo long, _hi long, _part long, left_ids binary, right_ids binary, dots binary, counts binary, "
     "left_sq binary, right_sq binary"
 )
 
@@ -101,38 +101,55 @@ def _best_in_tile(item: str, dim: str, value: str, k: int, min_common: int):
     return best
 
 
+def _pack(lo, hi, part, left_ids, right_ids, dots, counts, left_sq, right_sq) -> pd.DataFrame:
+    return pd.DataFrame({
+        "_lo": [lo], "_hi": [hi], "_part": [part],
+        "left_ids": [np.asarray(left_ids, "int64").tobytes()], "right_ids": [np.asarray(right_ids, "int64").tobytes()],
+        "dots": [np.asarray(dots, "float64").tobytes()], "counts": [np.asarray(counts, "int64").tobytes()],
+        "left_sq": [np.asarray(left_sq, "float64").tobytes()], "right_sq": [np.asarray(right_sq, "float64").tobytes()],
+    })
+
+
 def _partial_product(item: str, dim: str, value: str):
     """One tile of one dim block: its partial product as a single row of packed arrays."""
 
     def product(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
-        return pd.DataFrame({
-            "_lo": [lo], "_hi": [hi],
-            "left_ids": [left[0].astype("int64").tobytes()], "right_ids": [right[0].astype("int64").tobytes()],
-            "dots": [dots.tobytes()], "counts": [counts.astype("int64").tobytes()],
-            "left_sq": [(left[3] ** 2).tobytes()], "right_sq": [(right[3] ** 2).tobytes()],
-        })
+        part = int(pdf["_db"].iat[0])
+        return _pack(lo, hi, part, left[0], right[0], dots, counts, left[3] ** 2, right[3] ** 2)
 
     return product
 
 
+def _add_up(pdf: pd.DataFrame):
+    """Sum packed partial products of one pair of item blocks, aligning their item ids."""
+    lefts = [np.frombuffer(b, "int64") for b in pdf["left_ids"]]
+    rights = [np.frombuffer(b, "int64") for b in pdf["right_ids"]]
+    left_all, right_all = np.unique(np.concatenate(lefts)), np.unique(np.concatenate(rights))
+    dots = np.zeros((len(left_all), len(right_all)))
+    counts = np.zeros((len(left_all), len(right_all)), dtype="int64")
+    left_sq, right_sq = np.zeros(len(left_all)), np.zeros(len(right_all))
+    for row, li, ri in zip(pdf.itertuples(index=False), lefts, rights):
+        ix, jx = np.searchsorted(left_all, li), np.searchsorted(right_all, ri)
+        block = np.ix_(ix, jx)
+        dots[block] += np.frombuffer(row.dots, "float64").reshape(len(li), len(ri))
+        counts[block] += np.frombuffer(row.counts, "int64").reshape(len(li), len(ri))
+        left_sq[ix] += np.frombuffer(row.left_sq, "float64")
+        right_sq[jx] += np.frombuffer(row.right_sq, "float64")
+    return left_all, right_all, dots, counts, left_sq, right_sq
+
+
+def _merge_partials(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold a bounded number of partial products into one (one level of the summation tree)."""
+    lo, hi, part = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0]), int(pdf["_part"].iat[0])
+    return _pack(lo, hi, part, *_add_up(pdf))
+
+
 def _sum_partials(k: int, min_common: int):
-    """Sum the partial products of one pair of item blocks over all dim blocks, then rank."""
+    """Sum the remaining partial products of one pair of item blocks, then rank."""
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        lefts = [np.frombuffer(b, "int64") for b in pdf["left_ids"]]
-        rights = [np.frombuffer(b, "int64") for b in pdf["right_ids"]]
-        left_all, right_all = np.unique(np.concatenate(lefts)), np.unique(np.concatenate(rights))
-        dots = np.zeros((len(left_all), len(right_all)))
-        counts = np.zeros((len(left_all), len(right_all)), dtype="int64")
-        left_sq, right_sq = np.zeros(len(left_all)), np.zeros(len(right_all))
-        for row, li, ri in zip(pdf.itertuples(index=False), lefts, rights):
-            ix, jx = np.searchsorted(left_all, li), np.searchsorted(right_all, ri)
-            block = np.ix_(ix, jx)
-            dots[block] += np.frombuffer(row.dots, "float64").reshape(len(li), len(ri))
-            counts[block] += np.frombuffer(row.counts, "int64").reshape(len(li), len(ri))
-            left_sq[ix] += np.frombuffer(row.left_sq, "float64")
-            right_sq[jx] += np.frombuffer(row.right_sq, "float64")
+        left_all, right_all, dots, counts, left_sq, right_sq = _add_up(pdf)
         same = int(pdf["_lo"].iat[0]) == int(pdf["_hi"].iat[0])
         return _top_partners(left_all, right_all, dots, counts, np.sqrt(left_sq), np.sqrt(right_sq), same, k, min_common)
 
@@ -149,6 +166,7 @@ def cosine_top_k(
     item_block_size: int = 512,
     dim_block_size: int = 8192,
     sizes: tuple[int, int] | None = None,
+    fan_in: int = 16,
 ) -> DataFrame:
     """For each item, the ``k`` other items with the highest cosine similarity among those
     sharing at least ``min_common`` dims; ties by ascending other id.
@@ -189,6 +207,13 @@ def cosine_top_k(
         partial = paired.repartition(tiles, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(
             _partial_product(item, dim, value), PARTIAL_SCHEMA
         )
+        # Sum the partials of each pair of item blocks as a tree with at most ``fan_in``
+        # partials per group, so no group grows with the number of dim blocks.
+        remaining = dim_blocks
+        while remaining > fan_in:
+            partial = partial.withColumn("_part", F.floor(F.col("_part") / fan_in).cast("long"))
+            partial = partial.groupBy("_lo", "_hi", "_part").applyInPandas(_merge_partials, PARTIAL_SCHEMA)
+            remaining = math.ceil(remaining / fan_in)
         best = partial.groupBy("_lo", "_hi").applyInPandas(_sum_partials(k, min_common), TOP_SCHEMA)
     candidates = best.select(
         F.col("a").alias(item), F.col("b").alias(other), "similarity", F.col("n").alias("n_common")

@@ -133,7 +133,7 @@ def test_similarity_tiles_agree_with_brute_force(spark):
     rows += [(u, 0, 4.0, 0, 2) for u in range(40)]  # movie 0 is rated by everyone, twice by some
     ratings = _ratings(spark, rows)
     movies = _movies(spark, [(m, f"M{m}", "x") for m in range(12)])
-    tiled = plans.similar_movies(ratings, movies, item_block_size=3, dim_block_size=7).collect()
+    tiled = plans.similar_movies(ratings, movies, item_block_size=3, dim_block_size=7, fan_in=2).collect()
     whole = plans.similar_movies(ratings, movies, item_block_size=1000, dim_block_size=1000).collect()
 
     sums = {}
