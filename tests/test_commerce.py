@@ -82,3 +82,19 @@ def test_report_lines_are_fixed_width_and_ordered(spark, data_root):
     assert all(len(line) == 35 for line in lines)
     keys = [(int(line[:10]), -int(line[10:20])) for line in lines]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_customers_within_five_percent(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    exact = dict(
+        ((y, m), n)
+        for y, m, n in duck(tables).execute(
+            "SELECT year(make_timestamp(epoch_us(order_purchase_timestamp))) AS y, "
+            "month(make_timestamp(epoch_us(order_purchase_timestamp))) AS m, count(DISTINCT customer_trx_id) "
+            "FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"
+        ).fetchall()
+    )
+    got = {(r.year, r.month): r.est_customers for r in jobs.approx_distinct_customers(spark, tables).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
