@@ -110,10 +110,16 @@ def frame_messages(frames: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """(frame_id, image) from frame messages; a value that is not JSON or not base64 gives a
-    null image, which the detector reports as unreadable instead of failing the job."""
+    null image, which the detector reports as unreadable instead of failing the job.
+
+    A decimal key is the frame id.  Any other key (such as ``<topic>-<partition>-<offset>``
+    for a message sent without one) becomes a stable 64-bit hash of itself, so every message
+    keeps an identity and replays of it de-duplicate.
+    """
+    key = F.col("key").cast("string")
     payload = F.from_json(F.col("value").cast("string"), "image string")
     return messages.select(
-        F.col("key").cast("string").try_cast("long").alias("frame_id"),
+        F.coalesce(key.try_cast("long"), F.xxhash64(key)).alias("frame_id"),
         F.try_to_binary(payload["image"], F.lit("base64")).alias("image"),
     )
 

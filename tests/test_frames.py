@@ -71,9 +71,12 @@ def test_messages_round_trip_and_bad_payloads_are_unreadable(spark):
     assert values["4"] == "" and base64.b64decode(values["2"]) == b"\xff\xd8y" and "3" not in values
     # Made-up damaged messages for the test: not JSON, and not base64.
     bad = spark.createDataFrame([("7", "not json"), ("8", '{"image": "***"}')], "key string, value string")
-    decoded = plans.decode_messages(messages.unionByName(bad))
+    # A message read from a topic without a key, named by topic, partition and offset.
+    keyless = spark.createDataFrame([("frames-0-17", '{"image": "/9h5"}')], "key string, value string")
+    decoded = plans.decode_messages(messages.unionByName(bad).unionByName(keyless))
     back = {r.frame_id: r.image for r in decoded.collect()}
     assert back[2] == bytearray(b"\xff\xd8y") and back[7] is None and back[8] is None
+    assert len(back) == 6 and None not in back
 
 
 def test_distributed_detector_runs_once_per_task(spark):
