@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import PERSON_CLASS, people_boxes, people_count
+from tessera.functions.frames import BOX, PERSON_CLASS, people_boxes, people_count
 from tessera.functions.time import seconds_between, utc_minute_start
 from tessera.sources.tables import DETECTION
 
@@ -124,6 +124,30 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+RESULT_PAYLOAD = f"count int, boxes array<{BOX}>"
+
+
+def result_messages(results: DataFrame) -> DataFrame:
+    """Per-frame people results as (key, value) messages for the detections topic: the key is
+    the frame id in decimal, the value ``{"count": n, "boxes": [{"x1": .., ...}, ...]}``."""
+    return results.select(
+        F.col("frame_id").cast("string").alias("key"),
+        F.to_json(F.struct("count", "boxes")).alias("value"),
+    )
+
+
+def parse_result_messages(messages: DataFrame) -> DataFrame:
+    """(frame_id, count, boxes) back from detections-topic messages, for the storage stage.
+    A value that is not a valid result gives null count and boxes rather than a failure."""
+    payload = F.from_json(F.col("value").cast("string"), RESULT_PAYLOAD)
+    key = F.col("key").cast("string")
+    return messages.select(
+        F.coalesce(key.try_cast("long"), F.xxhash64(key)).alias("frame_id"),
+        payload["count"].alias("count"),
+        payload["boxes"].alias("boxes"),
+    )
+
+
 DETECTIONS_SCHEMA = f"frame_id bigint, detections array<{DETECTION}>"
 
 # A detector maps a list of encoded images to one result per image: a list of detections

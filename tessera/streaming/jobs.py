@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tessera.functions.frames import PERSON_CLASS, people_boxes, people_count
 from tessera.functions.text import tokens
 from tessera.functions.time import utc_month, utc_year
-from tessera.plans.frames import Detector, decode_messages, detect_objects, readable
+from tessera.plans.frames import Detector, decode_messages, detect_objects, parse_result_messages, readable
 from tessera.plans.ratings import UNKNOWN_TITLE
 from tessera.plans.reviews import review_rows
 from tessera.sources.snapshots import SnapshotTable, add_counts, upsert
@@ -159,6 +159,19 @@ def people_counting_stream(
     return stored.writeStream.format("parquet").option("path", sink).outputMode("append")
 
 
+def store_result_messages_stream(messages: DataFrame, sink: str) -> DataStreamWriter:
+    """The storage stage of the chained pipeline: per-frame results read from the detections
+    topic are parsed, re-delivered messages dropped by frame id, stamped with the storage time
+    and appended to a Parquet table (which commits each micro-batch once)."""
+    stored = (
+        parse_result_messages(messages)
+        .filter(F.col("count").isNotNull())
+        .dropDuplicates(["frame_id"])
+        .withColumn("stored_at", F.current_timestamp())
+    )
+    return stored.writeStream.format("parquet").option("path", sink).outputMode("append")
+
+
 def upsert_people_batches(frames: DataFrame, table: SnapshotTable, class_id: int = PERSON_CLASS) -> DataStreamWriter:
     """Merge each micro-batch's per-frame people results into ``table`` by frame_id."""
 

@@ -106,3 +106,14 @@ def test_uptime_gaps_cross_minutes_and_skip_unreadable_frames(spark):
     got = {(r.camera_id, str(r.day)): (r.active_minutes, r.n_frames, r.longest_gap_seconds)
            for r in plans.camera_uptime(spark.createDataFrame(rows, FRAME_SCHEMA)).collect()}
     assert got == {("a", "2025-06-02"): (2, 3, 160.0), ("b", "2025-06-03"): (1, 1, None)}
+
+
+
+def test_result_messages_round_trip_through_the_detections_topic(spark):
+    results = plans.people_per_frame(_frames(spark))
+    messages = plans.result_messages(results)
+    back = plans.parse_result_messages(messages)
+    assert sorted(rows_of_spark(back)) == sorted(rows_of_spark(results.select("frame_id", "count", "boxes")))
+    # A made-up damaged message: it keeps its identity and yields nulls instead of failing.
+    bad = plans.parse_result_messages(spark.createDataFrame([("9", "{oops")], "key string, value string")).collect()
+    assert [(r.frame_id, r["count"], r.boxes) for r in bad] == [(9, None, None)]

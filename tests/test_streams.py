@@ -126,3 +126,21 @@ def test_store_detections_survives_restart_without_duplicates(spark):
         streams.run_to_end(streams.store_people_stream(stream, sink), checkpoint)
     got = sorted((r.frame_id, r["count"]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 1), (3, 0)]
+
+
+
+def test_storage_stage_reads_result_messages_once(spark):
+    from tessera.plans.frames import result_messages
+
+    t = datetime(2025, 6, 2, 10, 0, tzinfo=timezone.utc)
+    person = [(0, 0.9, 1.0, 1.0, 2.0, 2.0)]
+    frames_rows = spark.createDataFrame([(1, "a", t, t, b"x", person), (2, "a", t, t, b"y", [])], FRAME_SCHEMA)
+    messages = result_messages(frames.people_per_frame(frames_rows))
+    scratch = tempfile.mkdtemp(prefix="results-", dir="/tmp")
+    topic, sink, checkpoint = (os.path.join(scratch, d) for d in ("topic", "sink", "checkpoint"))
+    for i in range(2):  # the second file re-delivers the same messages
+        messages.coalesce(1).write.json(os.path.join(topic, f"part-{i}"))
+        stream = spark.readStream.schema("key string, value string").json(topic + "/*")
+        streams.run_to_end(streams.store_result_messages_stream(stream, sink), checkpoint)
+    got = sorted((r.frame_id, r["count"], [tuple(b) for b in r.boxes]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 1, [(1, 1, 2, 2)]), (2, 0, [])]
