@@ -18,9 +18,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tessera.functions.frames import PERSON_CLASS, people_boxes, people_count
 from tessera.functions.text import tokens
 from tessera.functions.time import utc_month, utc_year
-from tessera.plans.frames import Detector, decode_messages, detect_objects, parse_result_messages, readable
+from tessera.plans.frames import (
+    Detector,
+    decode_messages,
+    detect_objects,
+    parse_result_messages,
+    readable,
+    result_messages,
+)
 from tessera.plans.ratings import UNKNOWN_TITLE
 from tessera.plans.reviews import review_rows
+from tessera.sources.frames import write_topic
 from tessera.sources.snapshots import SnapshotTable, add_counts, upsert
 
 
@@ -138,27 +146,42 @@ def minute_windows_stream(
     return closed.writeStream.format("parquet").option("path", sink).outputMode("append")
 
 
-def people_counting_stream(
-    messages: DataFrame, make_detector: Callable[[], Detector], sink: str, class_id: int = PERSON_CLASS
-) -> DataStreamWriter:
-    """From frame messages (key, value) to stored people results with a storage time.
+def detected_people(
+    messages: DataFrame, make_detector: Callable[[], Detector], class_id: int = PERSON_CLASS
+) -> DataFrame:
+    """Per-frame people results (frame_id, count, boxes) from a stream of frame messages.
 
     Messages are decoded (bad JSON or base64 gives an unreadable frame, not a failure),
     re-delivered messages of a frame are dropped by streaming de-duplication on the key, the
     caller's detector runs in Arrow batches inside each task, and people are counted with
-    the same expressions as the batch analyses.
+    the same expressions as the batch analyses.  Unreadable frames give no result.
     """
     decoded = decode_messages(messages).filter(F.col("frame_id").isNotNull()).dropDuplicates(["frame_id"])
     detected = detect_objects(decoded, make_detector)
-    stored = readable(detected).select(
+    return readable(detected).select(
         "frame_id",
         people_count("detections", class_id).alias("count"),
         people_boxes("detections", class_id).alias("boxes"),
-        F.current_timestamp().alias("stored_at"),
     )
+
+
+def people_counting_stream(
+    messages: DataFrame, make_detector: Callable[[], Detector], sink: str, class_id: int = PERSON_CLASS
+) -> DataStreamWriter:
+    """From frame messages to stored people results with a storage time, in one query."""
+    stored = detected_people(messages, make_detector, class_id).withColumn("stored_at", F.current_timestamp())
     return stored.writeStream.format("parquet").option("path", sink).outputMode("append")
 
 
+def publish_people_stream(
+    messages: DataFrame, make_detector: Callable[[], Detector], servers: str, topic: str, checkpoint: str
+):
+    """The processing stage of the chained pipeline: detect people in frame messages and
+    publish one result message per frame to the detections topic (at least once; the storage
+    stage drops re-deliveries by frame id)."""
+    return write_topic(result_messages(detected_people(messages, make_detector)), servers, topic, checkpoint)
+
+
 def store_result_messages_stream(messages: DataFrame, sink: str) -> DataStreamWriter:
     """The storage stage of the chained pipeline: per-frame results read from the detections
     topic are parsed, re-delivered messages dropped by frame id, stamped with the storage time

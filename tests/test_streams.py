@@ -144,3 +144,37 @@ def test_storage_stage_reads_result_messages_once(spark):
         streams.run_to_end(streams.store_result_messages_stream(stream, sink), checkpoint)
     got = sorted((r.frame_id, r["count"], [tuple(b) for b in r.boxes]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 1, [(1, 1, 2, 2)]), (2, 0, [])]
+
+
+def _count_detector():
+    """Test detector: a readable image's third byte is its number of people (made up for the test)."""
+
+    def detect(images):
+        out = []
+        for img in images:
+            if not img or img[:2] != b"\xff\xd8":
+                out.append(None)
+            else:
+                out.append([{"cls": 0, "conf": 1.0, "x1": 1.5, "y1": 2.5, "x2": 3.5, "y2": 4.5}] * img[2])
+        return out
+
+    return detect
+
+
+def test_chain_from_frames_topic_to_storage(spark):
+    from tessera.plans.frames import result_messages
+
+    scratch = tempfile.mkdtemp(prefix="chain-", dir="/tmp")
+    frames_topic, results_topic, sink = (os.path.join(scratch, d) for d in ("frames", "results", "sink"))
+    messages = spark.createDataFrame(
+        [("1", '{"image": "/9gC"}'), ("2", '{"image": "/9gA"}'), ("3", '{"image": "AAAA"}'), ("1", '{"image": "/9gC"}')],
+        "key string, value string",
+    )  # frame 1 has two people, frame 2 none, frame 3 is not a JPEG; the last row re-delivers frame 1
+    messages.coalesce(1).write.json(os.path.join(frames_topic, "part-0"))
+    incoming = spark.readStream.schema("key string, value string").json(frames_topic + "/*")
+    processed = result_messages(streams.detected_people(incoming, _count_detector))
+    streams.run_to_end(processed.writeStream.format("json").option("path", results_topic), os.path.join(scratch, "c1"))
+    results = spark.readStream.schema("key string, value string").json(results_topic)
+    streams.run_to_end(streams.store_result_messages_stream(results, sink), os.path.join(scratch, "c2"))
+    got = sorted((r.frame_id, r["count"], [tuple(b) for b in r.boxes]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 2, [(1, 2, 3, 4), (1, 2, 3, 4)]), (2, 0, [])]
