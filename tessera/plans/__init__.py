@@ -1,0 +1 @@
+"""The analyses, as functions from DataFrames to a DataFrame, each with reference SQL beside it."""
