@@ -30,7 +30,7 @@ from tessera.llm.tables import fold_of, read_text_table, stored
 from tessera.llm.textarrays import pieces, words
 
 CLASSES = 100_000
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 END = 0x1F83D9ABFB41BD6B  # stands for the end token among the word hashes
 LARGEST_DISCOUNTED = 5
 
@@ -221,6 +221,7 @@ class KatzModel:
                 chance = np.where(n > 0, seen, np.abs(backoff[before]) * share[own])
                 keys = unpack(keys)
                 at = np.ascontiguousarray(np.frombuffer(at, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+                del values, place, n, before, own, off, seen
                 out.append(pd.DataFrame({"row": keys, "log_pairs": np.bincount(at, np.log10(chance), len(keys))}))
             return pd.concat(out) if out else pd.DataFrame({"row": np.zeros(0, np.int64), "log_pairs": np.zeros(0)})
 

@@ -14,14 +14,20 @@ CHUNK_BYTES = 12 << 20
 
 
 def pack(sorted_values: np.ndarray) -> bytes:
-    """Rising integers as differences, byte plane by byte plane, which shuffles and files compress well."""
+    """Rising integers as differences, byte plane by byte plane, which shuffles and files compress well.
+
+    The first byte says how many planes the largest difference needs.
+    """
     steps = np.diff(sorted_values, prepend=0).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
+    return bytes([planes]) + steps.view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(planes).view("<u8")[:, 0].astype(np.int64))
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, : data[0]] = planes.T
+    return np.cumsum(steps.view("<i8")[:, 0])
 
 
 def by_bucket(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice, np.ndarray]]:
