@@ -150,6 +150,11 @@ def _tables(shipped: Shipped) -> tuple[Lookup, list[bytes]]:
     return _unpacked[shipped.key]
 
 
+def decode_ids(ids: bytes, by_id: list[bytes]) -> bytes:
+    """Concatenated pieces of packed token ids."""
+    return b"".join(map(by_id.__getitem__, memoryview(ids).cast("I")))
+
+
 class Tokenizer:
     """Encodes and decodes columns; see ``prepare``."""
 
@@ -158,23 +163,32 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """Token ids as binary, four bytes each, lowest byte first; empty for a null text."""
+        return self.round_trip(text)["ids"]
+
+    def round_trip(self, text: Column) -> Column:
+        """``struct<ids, decoded>``: the packed token ids of a text, and the bytes these ids decode to.
+
+        One function for both, because Spark would otherwise encode once more for the decoder.
+        """
         shipped, split = self.shipped, regex.compile(PATTERN).findall
 
-        @arrow_udf("binary")
-        def encode(text: pa.Array) -> pa.Array:
-            ids = _tables(shipped.value)[0].__getitem__
-            return pa.array([b"".join(map(ids, split(t.as_py() or ""))) for t in text], pa.binary())
+        @arrow_udf("struct<ids:binary,decoded:binary>")
+        def run(text: pa.Array) -> pa.Array:
+            lookup, by_id = _tables(shipped.value)
+            ids = [b"".join(map(lookup.__getitem__, split(t.as_py() or ""))) for t in text]
+            decoded = [decode_ids(i, by_id) for i in ids]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-        return encode(text)
+        return run(text)
 
     def decode(self, ids: Column) -> Column:
-        """The UTF-8 bytes that packed token ids stand for."""
+        """The UTF-8 bytes that packed token ids stand for; empty for null."""
         shipped = self.shipped
 
         @arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            piece = _tables(shipped.value)[1].__getitem__
-            return pa.array([b"".join(map(piece, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids], pa.binary())
+            by_id = _tables(shipped.value)[1]
+            return pa.array([decode_ids(i.as_py() or b"", by_id) for i in ids], pa.binary())
 
         return decode(ids)
 
@@ -219,10 +233,8 @@ def prepare(docs: DataFrame, rank_file: str, dictionary: int = DICTIONARY) -> To
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` of every row; a null text is an empty one."""
     tokenizer = prepare(docs, rank_file)
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", tokenizer.decode(F.col("ids")).alias("decoded")
-    )
+    done = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("_done")).select("doc_id", "_done.*")
+    return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
