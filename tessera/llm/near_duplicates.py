@@ -18,8 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected
@@ -31,6 +32,7 @@ BANDS = MINIMA // BAND_ROWS
 SLACK = 0.16  # about 4.5 standard errors of the estimate at a similarity of 0.8
 PLANES = [f"bits{i}" for i in range(2 * MINIMA // 64)]
 STAR_ROUNDS = 2
+COMPARED = 500  # sets in a block of a component, when single sets are compared with all of it
 
 _draw = np.random.default_rng(2)
 _FACTORS = _draw.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -160,15 +162,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         if turn < STAR_ROUNDS:
             pairs = placed.alias("m").join(mixed.alias("l"), "key").filter("m.component <> l.component")
             pairs = pairs.select(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b")).distinct()
-            rated = (
+            likely = (
                 pairs.join(bits.alias("x"), F.col("a") == F.col("x.node"))
                 .join(bits.alias("y"), F.col("b") == F.col("y.node"))
                 .filter(_likely("x", "y", threshold))
                 .select("a", "b")
             )
+            found = _confirmed(likely, sets, percent)
         else:
-            rated = _outsiders(placed, mixed, bits, threshold)
-        found = stored(_confirmed(rated, sets, percent), "near-links")
+            found = _outsiders(placed, mixed, bits, sets, percent)
+        found = stored(found, "near-links")
         links = found if links is None else links.union(found)
         joined = connected(links, "near-components")
         components = stored(
@@ -183,20 +186,65 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return named.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def _outsiders(placed: DataFrame, mixed: DataFrame, bits: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs between nodes outside their band's largest component and all others of the band."""
+def _outsiders(placed: DataFrame, mixed: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that share a band, found by comparing everything that is left there.
+
+    Nodes outside a band's largest component are compared with each other as pairs, and with the
+    largest component in blocks, which list no pairs.
+    """
     inside = placed.join(mixed.select("key"), "key")
     sizes = inside.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    rows = stored(inside.join(largest, "key").join(bits, "node"), "near-outsiders")
-    outside = rows.filter("component <> largest").alias("x")
-    pair = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    return (
-        outside.join(rows.alias("y"), pair & once & _likely("x", "y", threshold))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    outside = stored(inside.join(largest, "key").filter("component <> largest"), "near-outsiders")
+    rated = outside.join(bits, "node")
+    pair = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    pairs = (
+        rated.alias("x")
+        .join(rated.alias("y"), pair & _likely("x", "y", percent / 100))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
+    asked = outside.select("node", F.col("largest").alias("component")).distinct()
+    return _confirmed(pairs, sets, percent).union(
+        _links_to_components(asked, placed.select("node", "component").distinct(), sets, percent)
+    )
+
+
+def _links_to_components(asked: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each ``node, component`` of ``asked``, links from the node to members of that component.
+
+    Nodes and members are dealt into blocks, and each pair of blocks is compared in a task of its
+    own.  The members of a component are linked already, so one link per block is enough.
+    """
+
+    def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(asked) and len(members):
+            sizes = members.shingles.map(len).to_numpy()
+            values, owner = np.concatenate(members.shingles.to_list()), np.repeat(np.arange(len(members)), sizes)
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], owner[order]
+            for node, own in zip(asked.node, asked.shingles):
+                first = np.searchsorted(values, own)
+                hits = np.searchsorted(values, own, "right") - first
+                at = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+                common = np.bincount(owner[at], minlength=len(members))
+                linked = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
+                if len(linked):
+                    links.append((node, members.node[linked[0]]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    count = lambda df, name: df.groupBy("component").agg(F.ceil(F.count("*") / COMPARED).cast("int").alias(name))
+    plan = count(asked, "parts").join(count(members, "blocks"), "component")
+    deal = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = asked.join(plan, "component").join(sets, "node").withColumn("part", deal("parts")).withColumn("block", every("blocks"))
+    right = members.join(plan, "component").join(sets, "node").withColumn("block", deal("blocks")).withColumn("part", every("parts"))
+    by = ["component", "part", "block"]
+    columns = [*by, "node", "shingles"]
+    fresh = lambda df: df.select(*[F.col(c).alias(c) for c in columns])  # both sides hold the same columns of `sets`
+    both = fresh(left).groupBy(*by).cogroup(fresh(right).groupBy(*by))
+    return both.applyInPandas(compare, "a long, b long")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
