@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.config import work_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id() = partition id << 33 | row index in partition
 
 
@@ -20,6 +22,9 @@ def global_row_number(
     each range; a row's position inside its range comes from ``monotonically_increasing_id``
     and is shifted by the sizes of the ranges before it.  Only one count per range (at most
     ``partitions`` rows) is ever combined in one place, and there is a single shuffle.
+
+    The numbered rows are stored first and everything else is taken from the stored copy: ranges
+    are sampled, so a second evaluation of the plan could cut them elsewhere.
     """
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << _ROW_BITS) - 1
@@ -30,6 +35,9 @@ def global_row_number(
         .withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS))
         .withColumn("_row", F.col("_id").bitwiseAND(F.lit(mask)) + 1)
     )
+    path = work_dir(df.sparkSession, "ranked")
+    numbered.write.parquet(path)
+    numbered = df.sparkSession.read.schema(numbered.schema).parquet(path)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

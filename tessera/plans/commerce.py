@@ -203,8 +203,8 @@ def review_score_by_category(
 def delivery_days_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean purchase-to-delivery days per customer country over distinct delivered orders.
 
-    Repeated order rows are identical copies, so a whole-row ``distinct`` keeps one of each;
-    unlike keeping an arbitrary row per id, it stays deterministic if copies ever differ.
+    An order counts once in a country.  If its rows there disagree, the earliest purchase, then
+    the earliest delivery, is taken.
     """
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     done = (
@@ -213,8 +213,13 @@ def delivery_days_by_country(orders: DataFrame, customers: DataFrame) -> DataFra
         .distinct()
     )
     countries = customers.select("customer_trx_id", F.col("customer_country").alias("country")).distinct()
-    days = (F.unix_micros(delivered) - F.unix_micros(purchase)) / _MICROS_PER_DAY
-    return done.join(countries, "customer_trx_id").groupBy("country").agg(
+    once = done.join(countries, "customer_trx_id").groupBy("order_id", "country").agg(
+        F.min(F.struct(purchase, delivered)).alias("times")
+    )
+    days = (
+        F.unix_micros("times.order_delivered_customer_date") - F.unix_micros("times.order_purchase_timestamp")
+    ) / _MICROS_PER_DAY
+    return once.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg(days).alias("avg_days")
     )
 
@@ -244,13 +249,14 @@ def inferred_schemas(spark: SparkSession, paths: dict[str, str], sep: str = ";")
 
 def seller_delivery_lateness(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per seller: delivered orders with known delivery and estimate, how many arrived after
-    the estimated date, and that share.  Orders and (seller, order) pairs count once each."""
+    the estimated date, and that share.  An order counts once per seller, and as late if any of
+    its rows says so."""
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
     done = (
         orders.filter((F.col("order_status") == DELIVERED) & delivered.isNotNull() & estimated.isNotNull())
-        .select("order_id", (delivered > estimated).alias("_late"))
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.max(delivered > estimated).alias("_late"))
     )
     sellers = lines.select("seller_id", "order_id").distinct()
     return sellers.join(done, "order_id").groupBy("seller_id").agg(
@@ -360,19 +366,23 @@ WITH d AS (
   FROM shop_orders
   WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
         AND order_delivered_customer_date IS NOT NULL
-), c AS (SELECT DISTINCT customer_trx_id, customer_country FROM shop_customers)
-SELECT c.customer_country AS country, count(*) AS n_orders,
-       avg((epoch_us(dd) - epoch_us(p)) / 86400000000.0) AS avg_days
-FROM d JOIN c ON d.customer_trx_id = c.customer_trx_id
-GROUP BY 1
+), c AS (SELECT DISTINCT customer_trx_id, customer_country FROM shop_customers),
+ranked AS (
+  SELECT c.customer_country AS country, p, dd,
+         row_number() OVER (PARTITION BY order_id, c.customer_country ORDER BY p, dd) AS n
+  FROM d JOIN c ON d.customer_trx_id = c.customer_trx_id
+)
+SELECT country, count(*) AS n_orders, avg((epoch_us(dd) - epoch_us(p)) / 86400000000.0) AS avg_days
+FROM ranked WHERE n = 1 GROUP BY 1
 """
 
 SELLER_DELIVERY_LATENESS_SQL = """
 WITH d AS (
-  SELECT DISTINCT order_id, order_delivered_customer_date > order_estimated_delivery_date AS late
+  SELECT order_id, bool_or(order_delivered_customer_date > order_estimated_delivery_date) AS late
   FROM shop_orders
   WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
         AND order_estimated_delivery_date IS NOT NULL
+  GROUP BY 1
 ), s AS (SELECT DISTINCT seller_id, order_id FROM order_lines)
 SELECT s.seller_id, count(*) AS n_orders, CAST(sum(CAST(d.late AS BIGINT)) AS BIGINT) AS n_late,
        avg(CAST(d.late AS DOUBLE)) AS late_share

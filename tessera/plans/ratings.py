@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tessera.functions.bands import BAND4_LABELS, band4, band6
 from tessera.functions.text import split_pieces, strip_blanks
 from tessera.functions.time import local_date_of_epoch_seconds
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.similarity import cosine_top_k
 from tessera.operators.topk import top_k, top_k_per_group
 
@@ -157,7 +156,7 @@ def occupation_rating_stats(
     per_id = rows.groupBy("occupation_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
     )
-    names = broadcast_if_small(occupations.select("occupation_id", "occupation"))
+    names = occupations.select("occupation_id", "occupation")
     return per_id.join(names, "occupation_id").select(
         "occupation_id", "occupation", "avg_rating", "n_ratings"
     )
@@ -242,7 +241,7 @@ def occupation_genre_rating_stats(
         .groupBy("movie_id", "occupation_id")
         .agg(*_sum_count())
     )
-    names = broadcast_if_small(occupations.select("occupation_id", "occupation"))
+    names = occupations.select("occupation_id", "occupation")
     return (
         _genre_stats_by(per_movie.join(names, "occupation_id"), movies, ["occupation_id", "occupation"])
         .select("occupation_id", "occupation", "genre", "avg_rating", "n_ratings")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import token_count, tokens
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.topk import top_k, top_k_per_group
 
 # The ten allowed aspect labels (case-sensitive).
@@ -49,7 +48,7 @@ def review_words(reviews: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame
 
 def remove_stopwords(words: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop tokens equal to a stop word (exact match: no trimming or case folding)."""
-    stop = broadcast_if_small(stopwords.select("word").distinct())
+    stop = stopwords.select("word").distinct()
     return words.join(stop, "word", "left_anti")
 
 

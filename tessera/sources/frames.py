@@ -40,12 +40,14 @@ def read_frame_files_stream(spark: SparkSession, folder: str, pattern: str = "*.
 
 
 def topic_options(servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
-    """Options of a Kafka source reading ``topic`` from the start of what the broker keeps."""
+    """Options of a Kafka source reading ``topic`` from the start of what the broker keeps.
+
+    A query that asks for offsets the broker has dropped fails, as Spark does by default.
+    """
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
 
 

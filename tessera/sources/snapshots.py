@@ -28,8 +28,10 @@ class SnapshotTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing has been committed yet
+                return None
+            raise
 
     def version(self) -> int:
         log = self._log()

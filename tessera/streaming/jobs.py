@@ -3,7 +3,7 @@
 Every query keeps a checkpoint, so a stop and restart resumes from the last committed offsets
 and state.  Running totals (per movie, per word, per month) are stateful streaming
 aggregations in update mode; each micro-batch's changed rows are upserted into a
-``SnapshotTable`` tagged with the batch id, so a batch re-run after a failure is skipped.
+``SnapshotTable`` tagged with the query's and the batch's id, so a batch re-run after a failure is skipped.
 Frame results go to Parquet file sinks, which commit each batch exactly once.
 """
 
@@ -40,8 +40,21 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def _upsert_each_batch(table: SnapshotTable, keys: list[str], shape: Callable[[DataFrame], DataFrame]):
+    """A batch writer that applies each micro-batch once.
+
+    Batches are known by the streaming query's id, which lives in its checkpoint, and their number,
+    so a query with a new checkpoint adds its own batches.  Every batch is evaluated in full, once,
+    even when it was applied before a stop: its state has to be committed for the query to go on.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, shape(batch), keys, f"batch-{batch_id}")
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = shape(batch).persist()
+        try:
+            rows.count()
+            upsert(table, rows, keys, f"{query}-{batch_id}")
+        finally:
+            rows.unpersist()
 
     return write
 
@@ -152,17 +165,19 @@ def detected_people(
     """Per-frame people results (frame_id, count, boxes) from a stream of frame messages.
 
     Messages are decoded (bad JSON or base64 gives an unreadable frame, not a failure),
-    re-delivered messages of a frame are dropped by streaming de-duplication on the key, the
     caller's detector runs in Arrow batches inside each task, and people are counted with
-    the same expressions as the batch analyses.  Unreadable frames give no result.
+    the same expressions as the batch analyses.  Unreadable frames give no result.  Re-deliveries
+    of a frame are dropped by its id after that, so a damaged delivery doesn't hide a good one
+    and no image is moved to find them.
     """
-    decoded = decode_messages(messages).filter(F.col("frame_id").isNotNull()).dropDuplicates(["frame_id"])
+    decoded = decode_messages(messages).filter(F.col("frame_id").isNotNull())
     detected = detect_objects(decoded, make_detector)
-    return readable(detected).select(
+    people = readable(detected).select(
         "frame_id",
         people_count("detections", class_id).alias("count"),
         people_boxes("detections", class_id).alias("boxes"),
     )
+    return people.dropDuplicates(["frame_id"])
 
 
 def people_counting_stream(

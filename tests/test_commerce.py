@@ -77,6 +77,33 @@ def test_global_rank_is_dense_across_partitions(spark):
     assert [r.v for r in ranked] == list(range(999, -1, -1))
 
 
+def test_global_rank_is_dense_when_ranges_are_sampled(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators.rank import global_row_number
+
+    n = 100_000  # enough rows for Spark to cut the ranges from a sample; ties and nulls included
+    df = spark.range(0, n, 1, 16).select("id", F.when(F.col("id") % 50 > 0, F.xxhash64("id") % 3000).alias("v"))
+    ranked = global_row_number(df, [F.desc_nulls_last("v"), F.asc("id")], partitions=11).orderBy("rank").collect()
+    assert [r.rank for r in ranked] == list(range(1, n + 1))
+    keys = [(r.v is None, -(r.v or 0), r.id) for r in ranked]
+    assert keys == sorted(keys)
+
+
+def test_an_order_with_disagreeing_rows_counts_once(spark):
+    from datetime import datetime
+
+    day = lambda d: datetime(2024, 1, d)
+    orders = spark.createDataFrame(
+        [("o1", "c", "delivered", day(1), day(3), day(4)), ("o1", "c", "delivered", day(1), day(6), day(4))],
+        "order_id string, customer_trx_id string, order_status string, order_purchase_timestamp timestamp, "
+        "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp",
+    )
+    customers = spark.createDataFrame([("c", "Germany")], "customer_trx_id string, customer_country string")
+    lines = spark.createDataFrame([("s", "o1"), ("s", "o1")], "seller_id string, order_id string")
+    assert [tuple(r) for r in plans.delivery_days_by_country(orders, customers).collect()] == [("Germany", 1, 2.0)]
+    assert [tuple(r) for r in plans.seller_delivery_lateness(orders, lines).collect()] == [("s", 1, 1, 1.0)]
+
+
 def test_report_lines_are_fixed_width_and_ordered(spark, data_root):
     lines = [r.line for r in jobs.orders_by_month_report(spark, os.path.join(data_root, "sf0.01")).collect()]
     assert all(len(line) == 35 for line in lines)

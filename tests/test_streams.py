@@ -178,3 +178,28 @@ def test_chain_from_frames_topic_to_storage(spark):
     streams.run_to_end(streams.store_result_messages_stream(results, sink), os.path.join(scratch, "c2"))
     got = sorted((r.frame_id, r["count"], [tuple(b) for b in r.boxes]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 2, [(1, 2, 3, 4), (1, 2, 3, 4)]), (2, 0, [])]
+
+
+def test_a_new_checkpoint_adds_its_batches_and_a_stop_before_the_checkpoint_commit_is_harmless(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows = "review string, id string, aspect string, category string, sentiment string"
+    source = os.path.join(scratch, "source")
+    spark.createDataFrame([("good room good", "1", "a", "b", "c")], rows).write.parquet(source)
+    table = SnapshotTable(spark, os.path.join(scratch, "table"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def run(checkpoint):
+        reviews_stream = spark.readStream.schema(rows).parquet(source)
+        streams.run_to_end(streams.word_count_stream(reviews_stream, table), checkpoint)
+        return {r.word: r.freq for r in table.read().collect()}
+
+    assert run(checkpoint) == {"good": 2, "room": 1}
+    # As after a stop between the table's commit and the checkpoint's: the batch runs again.
+    for name in os.listdir(os.path.join(checkpoint, "commits")):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    assert run(checkpoint) == {"good": 2, "room": 1}
+    spark.createDataFrame([("good view", "2", "a", "b", "c")], rows).write.mode("append").parquet(source)
+    assert run(checkpoint) == {"good": 3, "room": 1, "view": 1}
+    before = table.version()
+    assert run(os.path.join(scratch, "other")) == {"good": 3, "room": 1, "view": 1}
+    assert table.version() > before
