@@ -52,9 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and whether they decode to exactly its text."""
     tokenizer = bpe.prepare(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    encoded = docs.withColumn("_done", tokenizer.round_trip(F.col("text"))).select(*docs.columns, "_done.*")
-    exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    original = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    encoded = tokenizer.encode(original, ("doc_id", "lang", "source", "_sha"))
+    exact = F.sha2("decoded", 256) == F.col("_sha")
+    return encoded.select(
+        "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact")
+    )
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import json
 import os
 import zlib
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +24,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tessera.llm.packing import map_text
 from tessera.llm.tables import read_text_table, stored
+from tessera.llm.textarrays import pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-DICTIONARY = 400_000
+DICTIONARY = 300_000
 LONGEST_ENTRY = 64  # bytes; longer words are rare and merged where they occur
 SLOTS = 1 << 16
 
@@ -161,25 +164,25 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, shipped: Shipped):
         self.shipped = spark.sparkContext.broadcast(shipped)
 
-    def encode(self, text: Column) -> Column:
-        """Token ids as binary, four bytes each, lowest byte first; empty for a null text."""
-        return self.round_trip(text)["ids"]
+    def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns ``keep`` of every row, its token ids, and the bytes these ids decode to.
 
-    def round_trip(self, text: Column) -> Column:
-        """``struct<ids, decoded>``: the packed token ids of a text, and the bytes these ids decode to.
-
-        One function for both, because Spark would otherwise encode once more for the decoder.
+        ``ids`` holds four bytes a token, lowest byte first.  A null text is an empty one.
         """
         shipped, split = self.shipped, regex.compile(PATTERN).findall
 
-        @arrow_udf("struct<ids:binary,decoded:binary>")
-        def run(text: pa.Array) -> pa.Array:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lookup, by_id = _tables(shipped.value)
-            ids = [b"".join(map(lookup.__getitem__, split(t.as_py() or ""))) for t in text]
-            decoded = [decode_ids(i, by_id) for i in ids]
-            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+            for batch in batches:
+                text = batch.column(0)
+                for start, stop in pieces(text):  # small results, whatever the size of a batch
+                    ids = [b"".join(map(lookup.__getitem__, split(t.as_py() or ""))) for t in text[start:stop]]
+                    decoded = pa.array([decode_ids(i, by_id) for i in ids], pa.binary())
+                    columns = [c.slice(start, stop - start) for c in batch.columns[1:]]
+                    yield pa.record_batch([*columns, pa.array(ids, pa.binary()), decoded], names=[*keep, "ids", "decoded"])
 
-        return run(text)
+        schema = StructType([*docs.select(*keep).schema, StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+        return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(run, schema)
 
     def decode(self, ids: Column) -> Column:
         """The UTF-8 bytes that packed token ids stand for; empty for null."""
@@ -232,8 +235,7 @@ def prepare(docs: DataFrame, rank_file: str, dictionary: int = DICTIONARY) -> To
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` of every row; a null text is an empty one."""
-    tokenizer = prepare(docs, rank_file)
-    done = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("_done")).select("doc_id", "_done.*")
+    done = prepare(docs, rank_file).encode(docs)
     return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 

@@ -55,11 +55,11 @@ def test_encoding_equals_the_public_library_and_decodes_exactly(spark):
     texts = [*ODD, "I'll say  it's   fine\n\n now", "<|endoftext|> here"]
     for dictionary in (1000, 0):  # with words looked up, and with every word merged where it occurs
         tokenizer = bpe.prepare(table(spark, texts), path, dictionary)
-        rows = table(spark, texts).select("doc_id", tokenizer.round_trip(bpe.F.col("text")).alias("r")).collect()
+        rows = tokenizer.encode(table(spark, texts)).withColumn("again", tokenizer.decode(bpe.F.col("ids"))).collect()
         for r in rows:
             text = texts[r["doc_id"]] or ""
-            assert np.frombuffer(r["r"]["ids"], "<u4").tolist() == library.encode_ordinary(text)
-            assert bytes(r["r"]["decoded"]).decode() == text
+            assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(text)
+            assert bytes(r["decoded"]).decode() == bytes(r["again"]).decode() == text
 
 
 def test_language_and_quality_on_held_out_texts(spark):
