@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, language, mixing, near_duplicates, repeats
-from tessera.llm.tables import read_text_table, stored
+from tessera.llm.tables import read_text_table, short_batches, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,6 +20,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rejected are texts that are null or have no letter.  Languages are learned from the given labels.
     """
+    short_batches(spark)
     found = docs.withColumn("_language", language.train(docs).predict(F.col("text"))["lang_pred"])
     known = found.filter(F.col("_language") != language.UNKNOWN)
     return known.select(*[F.col("_language").alias(c) if c == "lang" else F.col(c) for c in docs.columns])

@@ -10,7 +10,15 @@ from tessera.config import work_dir
 SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
+def short_batches(spark: SparkSession, rows: int = 3000) -> None:
+    """Limit the rows Spark hands to Python at a time: texts are long, and so is a batch of many."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
