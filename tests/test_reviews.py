@@ -47,7 +47,8 @@ def test_tokenizer_keeps_punctuation_inside_tokens(spark):
 def test_stop_words_match_exactly(spark):
     reviews = _reviews(spark, [("1", "và tôi khách sạn Và", "GENERAL", "HOTEL", "positive")])
     stop = spark.createDataFrame([("và",), ("và",), ("Tôi",), ("khách sạn",)], "word string")
-    assert [r.word for r in plans.review_tokens(reviews, stop).collect()] == ["tôi", "khách", "sạn"]
+    # Rows come in no particular order: the join may shuffle them.
+    assert sorted(r.word for r in plans.review_tokens(reviews, stop).collect()) == sorted(["tôi", "khách", "sạn"])
 
 
 def test_shifted_rows_count_in_categories_not_aspects(spark):
