@@ -121,8 +121,10 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", per_language
     sample = sample_per_label(rows, F.col("_name"), F.col("_text"), per_language)
     got = sample.select("_label", features("_text").alias("x")).collect()
     got.sort(key=lambda r: (r["_label"], r["x"]))
-    x = np.array([np.frombuffer(r["x"], np.float16) for r in got], dtype=np.float64).reshape(-1, BINS)
-    return LanguageModel(x, np.array([r["_label"] for r in got], dtype=object))
+    labels = np.array([r["_label"] for r in got], dtype=object)
+    x = np.frombuffer(b"".join(r["x"] for r in got), np.float16).reshape(-1, BINS)
+    del got
+    return LanguageModel(x.astype(np.float32), labels)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

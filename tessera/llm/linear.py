@@ -12,13 +12,14 @@ def fit_linear(x: np.ndarray, sign: np.ndarray, loss: str, ridge: float = 1e-4,
 
     Accelerated gradient descent with a fixed step; rows of ``x`` should have length about 1.
     """
-    signed = x * sign[:, None]
-    curve = {"hinge": 2.0, "logistic": 0.25}[loss] * float(np.max(np.sum(x * x, axis=1), initial=1e-9)) + ridge
-    w = ahead = np.zeros(x.shape[1])
+    longest = float(np.einsum("ij,ij->i", x, x).max(initial=1e-9))  # no copy of x: it can be large
+    curve = {"hinge": 2.0, "logistic": 0.25}[loss] * longest + ridge
+    sign = sign.astype(x.dtype)
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
-        margin = signed @ ahead
+        margin = sign * (x @ ahead)
         pull = 2 * np.maximum(0, 1 - margin) if loss == "hinge" else 1 / (1 + np.exp(np.clip(margin, -60, 60)))
-        new = ahead + (pull @ signed / max(len(x), 1) - ridge * ahead) / curve
+        new = ahead + ((pull * sign) @ x / max(len(x), 1) - ridge * ahead) / curve
         ahead = new + step / (step + 3) * (new - w)
         w = new
     return w
