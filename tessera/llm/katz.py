@@ -254,7 +254,7 @@ class KatzModel:
                 batch.column(1), batch.column(2), pa.array(np.bincount(at, minlength=len(batch))),
                 pa.array(np.bincount(at[frequent], n > 0, len(batch)).astype(np.int64)), pa.array(base),
                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(rare)),
-            ]
+            ]
             return pa.record_batch(columns, names=["row", "doc_id", "n_tokens", "n_often", "base_often", "rare"])
 
         schema = "row long, doc_id long, n_tokens long, n_often long, base_often double, rare array<long>"

@@ -59,7 +59,7 @@ NOISE_PATHS = [
     "div related", "div recommended", "div tags", "div alert", "section comments", "div comments", "div comment", "section comments div comment p",
     "ul comments li comment", "ol comment list li", "div comments article comment p", "div replies", "div reviews", "div disqus",
     "footer", "footer p", "footer ul li", "div footer", "div copyright", "div legal", "div pagination",
-]
+]
 
 
 class Leaf(NamedTuple):
