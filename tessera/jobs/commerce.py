@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.config import work_dir
 from tessera.plans import commerce as plans
+from tessera.plans import orders as order_plans
 from tessera.plans import reports
 from tessera.sources.sinks import read_lines, write_sorted_text, write_table
 from tessera.sources.tables import Tables
@@ -91,3 +92,35 @@ def orders_by_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plans.seller_delivery_lateness(t.shop_orders, t.order_lines)
+
+
+def shop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop summary as one text file: totals, countries, months, review scores, 2024 revenue."""
+    jobs = (entity_counts, orders_by_country, orders_by_month, review_score_mean, review_score_histogram, revenue_by_category)
+    lines = reports.shop_report_lines(*[job(spark, tables_dir) for job in jobs])
+    out = work_dir(spark, "shop_report")
+    write_table(lines, f"{out}/lines")
+    stored = spark.read.parquet(f"{out}/lines")
+    write_sorted_text(stored.select("line", "place", "line_no"), f"{out}/text", ["place", "line_no"])
+    return stored.select("section", "line_no", "line")
+
+
+def shop_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored row per order; lines and reviews of unknown orders go to tables beside it."""
+    t = Tables(spark, tables_dir)
+    out = work_dir(spark, "shop_order_facts")
+    facts = order_plans.order_facts(t.shop_orders, t.shop_customers, t.order_lines, t.shop_products, t.order_reviews)
+    write_table(facts, f"{out}/orders")
+    for name in ("order_lines", "order_reviews"):
+        write_table(order_plans.of_unknown_orders(getattr(t, name), t.shop_orders), f"{out}/unknown_{name}")
+    return spark.read.parquet(f"{out}/orders")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return order_plans.customer_retention(t.shop_orders, t.shop_customers)
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return order_plans.categories_bought_together(t.order_lines, t.shop_products)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import work_dir
+from tessera.operators.rank import global_row_number
 from tessera.plans import ratings as plans
 from tessera.plans import reports
 from tessera.sources.sinks import read_lines, write_sorted_text, write_table
@@ -151,6 +152,37 @@ def age_pivot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, "age_pivot_report", lines, [F.col("title")])
 
 
+def best_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-rated movie with at least 50 ratings, as a text file of two lines."""
+    t = Tables(spark, tables_dir)
+    lines = reports.best_movie_lines(plans.best_movie(t.ratings, t.movies, min_ratings=50), 50)
+    out = work_dir(spark, "best_movie_report")
+    write_table(lines, f"{out}/lines")
+    stored = spark.read.parquet(f"{out}/lines")
+    write_sorted_text(stored.select("line", "line_no"), f"{out}/text", ["line_no"])
+    return stored
+
+
+def rating_breakdown_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ratings by movie and gender, movie and age group, occupation, and year: one text file each."""
+    t = Tables(spark, tables_dir)
+    lines = reports.rating_breakdown_lines(
+        plans.gender_rating_stats(t.ratings, t.users, t.movies),
+        plans.age_rating_stats(t.ratings, t.users, t.movies),
+        plans.occupation_rating_stats(t.ratings, t.users, t.occupations),
+        plans.yearly_rating_stats(t.ratings),
+    )
+    placed = global_row_number(lines, [F.col(c) for c in ("report", "title", "gender", "line")], "place")
+    before = placed.groupBy("report").agg((F.min("place") - 1).alias("before"))
+    numbered = placed.join(before, "report").select("report", (F.col("place") - F.col("before")).cast("long").alias("line_no"), "line")
+    out = work_dir(spark, "rating_breakdown_reports")
+    write_table(numbered, f"{out}/lines")
+    stored = spark.read.parquet(f"{out}/lines")
+    for report in ("gender", "age_group", "occupation", "year"):
+        write_sorted_text(stored.filter(F.col("report") == report).select("line", "line_no"), f"{out}/{report}", ["line_no"])
+    return stored
+
+
 def rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plans.rating_drift_by_year(t.ratings, t.movies)

@@ -49,9 +49,13 @@ def people_per_frame(frames: DataFrame, class_id: int = PERSON_CLASS) -> DataFra
 def dedupe_frames(frames: DataFrame) -> DataFrame:
     """One row per frame id, all columns unchanged (null images and detections kept).
 
-    Rows sharing a frame id are identical copies, so whole-row ``distinct`` is exact here.
+    Rows sharing a frame id are identical copies.  Repeated ids are found from the id column
+    alone; frames that came once pass straight through, so only replayed images are grouped.
     """
-    return frames.distinct()
+    repeated = frames.groupBy("frame_id").count().filter("count > 1").select(F.col("frame_id").alias("_id"))
+    same = F.col("frame_id").eqNullSafe(F.col("_id"))
+    once = frames.join(repeated, same, "left_anti")
+    return once.union(frames.join(repeated, same, "left_semi").dropDuplicates(["frame_id"]))
 
 
 def frame_table(frames: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import BAND4_LABELS
@@ -14,8 +14,6 @@ from tessera.plans.ratings import (
     GENRE_RATING_STATS_SQL,
 )
 
-NO_WINNER = "No movie has enough ratings."
-
 
 def movie_rating_lines(stats: DataFrame) -> DataFrame:
     """``<movie_id> | <title> | <avg> | <n>``, the mean rounded the Python way; keeps movie_id
@@ -30,22 +28,68 @@ def movie_rating_lines(stats: DataFrame) -> DataFrame:
     return stats.select(line.alias("line"), "movie_id")
 
 
-def movie_average_lines(stats: DataFrame) -> DataFrame:
-    """``<title>\tAverage rating: <avg> (Total ratings: <n>)`` with the mean unrounded."""
-    value = F.concat(
-        F.lit("Average rating: "), F.col("avg_rating").cast("string"),
-        F.lit(" (Total ratings: "), F.col("n_ratings").cast("string"), F.lit(")"),
-    )
-    return stats.select(F.concat(F.coalesce("title", F.lit("")), F.lit("\t"), value).alias("line"), "movie_id")
+def best_movie_lines(best: DataFrame, min_ratings: int) -> DataFrame:
+    """Two lines, ``line_no, line``: a heading, and the one movie of ``best`` or that there is none."""
+    nobody = F.lit(f"No movie has >= {min_ratings} ratings")
+    winner = movie_rating_lines(best).agg(F.coalesce(F.max("line"), nobody).alias("winner"))
+    both = F.array(F.lit(f"Best movie (>={min_ratings} ratings):"), F.col("winner"))
+    return winner.select(F.posexplode(both).alias("at", "line")).select((F.col("at") + 1).alias("line_no"), "line")
+
 
+def pipe_line(columns: list[str], mean: str = "avg_rating") -> Column:
+    """``a | b | ...`` with the mean column printed in Python's short form (3.5, 3.17)."""
+    return F.concat_ws(" | ", *[python_short(c) if c == mean else F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
-def pipe_lines(df: DataFrame, columns: list[str], mean: str = "avg_rating") -> DataFrame:
-    """``a | b | ...`` lines with the mean column printed in Python's short form (3.5, 3.17).
 
-    Used for the per (movie, gender), (movie, age group), occupation and year reports.
+def rating_breakdown_lines(by_gender: DataFrame, by_age: DataFrame, by_occupation: DataFrame, by_year: DataFrame) -> DataFrame:
+    """``report, title, gender, line`` of four reports; ordered by all four columns, each is in its order.
+
+    The gender report is sorted by title and gender; the others, whose ``title`` and ``gender``
+    are empty here, by the whole line.
+    """
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    lines = by_gender.select(
+        F.lit("gender").alias("report"), text("title").alias("title"), text("gender").alias("gender"),
+        pipe_line(["title", "gender", "avg_rating"]).alias("line"),
+    )
+    parts = [
+        ("age_group", by_age, ["movie_id", "title", "age_group", "avg_rating"]),
+        ("occupation", by_occupation, ["occupation", "avg_rating", "n_ratings"]),
+        ("year", by_year, ["year", "avg_rating", "n_ratings"]),
+    ]
+    for name, stats, columns in parts:
+        lines = lines.union(stats.select(F.lit(name), F.lit(""), F.lit(""), pipe_line(columns)))
+    return lines
+
+
+def shop_report_lines(
+    entities: DataFrame, countries: DataFrame, months: DataFrame, mean: DataFrame, scores: DataFrame, revenue: DataFrame
+) -> DataFrame:
+    """``place, section, line_no, line`` of the shop summary; ``place`` is the section's place in the file.
+
+    Every section is small: a row per country, month, score or product category.
     """
-    parts = [python_short(c) if c == mean else F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
-    return df.select(F.concat_ws(" | ", *parts).alias("line"))
+    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("None"))
+    entry = lambda label, value: F.concat(label, F.lit(": "), value)
+    labels = [("Tong so don hang", "total_orders"), ("Tong so khach hang", "total_customers"), ("Tong so nguoi ban", "total_sellers")]
+    totals = F.array(*[F.struct(F.lit(-i).cast("double").alias("size"), entry(F.lit(label), name(c)).alias("line")) for i, (label, c) in enumerate(labels)])
+    first = F.lit(float("inf"))
+    # size: sections run from the largest to the smallest; name: decides between equal sizes
+    sections = [
+        ("totals", entities.select(F.explode(totals).alias("t")).select("t.size", F.lit(""), "t.line")),
+        ("countries", countries.select(F.col("total_orders").cast("double"), name("country"), entry(name("country"), name("total_orders")))),
+        ("months", orders_by_month_lines(months).select((F.col("month") - F.col("year") * 100).cast("double"), F.lit(""), "line")),
+        ("scores", mean.select(first, F.lit(""), entry(F.lit("Diem trung binh"), python_2f("avg_score")))),
+        ("scores", scores.select(-F.col("review_score").cast("double"), F.lit(""), entry(name("review_score"), name("n_reviews")))),
+        ("revenue", revenue.select("total_revenue", name("category"), entry(name("category"), F.coalesce(F.col("total_revenue").cast("decimal(38,2)").cast("string"), F.lit("None"))))),
+    ]
+    order = list(dict.fromkeys(section for section, _ in sections))
+    lines = None
+    for section, rows in sections:
+        rows = rows.toDF("size", "name", "line").select(F.lit(order.index(section)).alias("place"), F.lit(section).alias("section"), "*")
+        lines = rows if lines is None else lines.union(rows)
+    within = Window.partitionBy("place", "section").orderBy(F.desc_nulls_last("size"), "name")
+    return lines.select("place", "section", F.row_number().over(within).alias("line_no"), "line")
 
 
 def genre_rating_lines(stats: DataFrame) -> DataFrame:

@@ -30,9 +30,8 @@ def write_sorted_text(
 ) -> str:
     """Write the one string column of ``lines`` as text, ordered by ``order``.
 
-    The sort itself is distributed (range partitioning).  With ``single_file`` the ordered
-    ranges are then concatenated by one writer task, which streams rows and never sorts or
-    buffers them; without it each range becomes its own part file, in order.
+    Rows are dealt into ranges of the order.  With ``single_file`` one task sorts and writes range
+    after range; without it every range is sorted and written by a task of its own, as a part file.
     """
     ordered = lines.orderBy(*order)
     if single_file:

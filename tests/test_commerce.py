@@ -5,6 +5,7 @@ import pytest
 
 from tessera.jobs import commerce as jobs
 from tessera.plans import commerce as plans
+from tessera.plans import orders as order_plans
 from tessera.plans import reports
 
 from .oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -25,6 +26,9 @@ CASES = [
     (jobs.delivery_days_by_country, plans.DELIVERY_DAYS_BY_COUNTRY_SQL),
     (jobs.orders_by_month_report, reports.ORDERS_BY_MONTH_REPORT_SQL),
     (jobs.seller_delivery_lateness, plans.SELLER_DELIVERY_LATENESS_SQL),
+    (jobs.shop_order_facts, order_plans.ORDER_FACTS_SQL),
+    (jobs.customer_retention, order_plans.CUSTOMER_RETENTION_SQL),
+    (jobs.categories_bought_together, order_plans.CATEGORIES_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -125,3 +129,23 @@ def test_approximate_distinct_customers_within_five_percent(spark, data_root, fo
     got = {(r.year, r.month): r.est_customers for r in jobs.approx_distinct_customers(spark, tables).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_shop_report_sections(spark):
+    frame = spark.createDataFrame
+    lines = reports.shop_report_lines(
+        frame([(3, 2, 1)], "total_orders long, total_customers long, total_sellers long"),
+        frame([("Peru", 1), (None, 1), ("Chad", 5)], "country string, total_orders long"),
+        frame([(2024, 1, 4), (2024, 11, 2), (2023, 5, 1), (None, None, 9)], "year int, month int, total_orders long"),
+        frame([(3.125,)], "avg_score double"),
+        frame([(5, 1), (2, 7)], "review_score int, n_reviews long"),
+        frame([("a", None), ("b", 2.5), (None, 10000000.0)], "category string, total_revenue double"),
+    )
+    got = [(r.section, r.line_no, r.line.rstrip()) for r in lines.orderBy("place", "line_no").collect()]
+    assert got == [
+        ("totals", 1, "Tong so don hang: 3"), ("totals", 2, "Tong so khach hang: 2"), ("totals", 3, "Tong so nguoi ban: 1"),
+        ("countries", 1, "Chad: 5"), ("countries", 2, "None: 1"), ("countries", 3, "Peru: 1"),
+        ("months", 1, "2023      5         1"), ("months", 2, "2024      11        2"), ("months", 3, "2024      1         4"),
+        ("scores", 1, "Diem trung binh: 3.12"), ("scores", 2, "2: 7"), ("scores", 3, "5: 1"),
+        ("revenue", 1, "None: 10000000.00"), ("revenue", 2, "b: 2.50"), ("revenue", 3, "a: None"),
+    ]

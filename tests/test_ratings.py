@@ -177,3 +177,26 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sf_dir):
             assert ranks, "must be an actual rating of the movie"
             target = q * n
             assert min(abs(rank - target) for rank in ranks) <= slack
+
+
+def test_best_movie_lines_name_the_winner_or_say_that_there_is_none(spark):
+    best = spark.createDataFrame([(7, None, 2.675, 60)], "movie_id long, title string, avg_rating double, n_ratings long")
+    lines = lambda df: [(r.line_no, r.line) for r in reports.best_movie_lines(df, 50).orderBy("line_no").collect()]
+    assert lines(best) == [(1, "Best movie (>=50 ratings):"), (2, "7 |  | 2.67 | 60")]
+    assert lines(best.limit(0))[1] == (2, "No movie has >= 50 ratings")
+
+
+def test_rating_breakdown_reports_are_numbered_in_their_order(spark, sf_dir):
+    rows = jobs.rating_breakdown_reports(spark, sf_dir).orderBy("report", "line_no").collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.report, []).append((r.line_no, r.line))
+    assert sorted(found) == ["age_group", "gender", "occupation", "year"]
+    for report, lines in found.items():
+        assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
+        if report != "gender":
+            assert [line for _, line in lines] == sorted(line for _, line in lines)
+    titles = [tuple(line.split(" | ")[:2]) for _, line in found["gender"]]
+    assert titles == sorted(titles)
+    year = jobs.yearly_rating_stats(spark, sf_dir).orderBy("year").first()
+    assert found["year"][0][1] == f"{year.year} | {round(year.avg_rating, 2)} | {year.n_ratings}"
