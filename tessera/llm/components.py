@@ -11,21 +11,23 @@ from tessera.llm.tables import stored
 def connected(links: DataFrame, name: str = "links") -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a`` and ``b``).
 
-    In each round every node takes over the neighbour, or itself, that comes first in a random
-    order; links are rewritten to the new names and those inside one name disappear.  A constant
-    share of the names goes in each round, so even long chains need few rounds.  Each round is
-    stored, so a lost executor costs one round at most.  ``component`` is one of its nodes.
+    In each round every node takes over the name that comes first in a random order among those at
+    most two links away; links are rewritten to the new names and those inside one name disappear.
+    A star of any size goes in one round and a constant share of any other shape, so even long
+    chains need few rounds.  Each round is stored, so a lost executor costs one round at most.
+    ``component`` is one of its nodes.
     """
     left = stored(links.select("a", "b").filter("a <> b"), name)
-    names = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
-    names = stored(names.withColumn("component", F.col("node")), name)
+    names = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().withColumn("component", F.col("node"))
     turn = 0
-    while left.limit(1).count():
+    while not left.isEmpty():
         turn += 1
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("name"))
         both = left.union(left.select("b", "a"))
-        first = both.groupBy("a").agg(F.least(F.min(rank("b")), F.first(rank("a")))["name"].alias("to"))
-        first = stored(first.withColumnRenamed("a", "from"), name)
+        near = both.groupBy("a").agg(F.least(F.min(rank("b")), F.first(rank("a"))).alias("first"))
+        # A node's own first name is its neighbours' second-hand one; each node also hears its own.
+        heard = both.join(near, "a").select(F.col("b").alias("from"), "first").union(near)
+        first = stored(heard.groupBy("from").agg(F.min("first")["name"].alias("to")), name)
         left = (
             left.join(first, F.col("a") == F.col("from"))
             .select(F.col("to").alias("a"), "b")
@@ -38,5 +40,4 @@ def connected(links: DataFrame, name: str = "links") -> DataFrame:
         names = names.join(first, F.col("component") == F.col("from"), "left").select(
             "node", F.coalesce("to", "component").alias("component")
         )
-        names = stored(names, name)
-    return names
+    return stored(names, name)

@@ -149,7 +149,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select("doc_id", "text").join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(_full_sets(texts, size), "near-sets")
 
-    links = None
     components = bits.select("node", F.col("node").alias("component"))
     for turn in range(STAR_ROUNDS + 1):
         placed = members.join(components, "node")
@@ -171,13 +170,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             found = _confirmed(likely, sets, percent)
         else:
             found = _outsiders(placed, mixed, bits, sets, percent)
-        found = stored(found, "near-links")
-        links = found if links is None else links.union(found)
-        joined = connected(links, "near-components")
-        components = stored(
-            bits.select("node").join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")),
-            "near-placed",
-        )
+        # Only links between components are new; they join whole components.
+        names = [components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")) for side in ("a", "b")]
+        between = found.join(names[0], "a").join(names[1], "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b"))
+        joined = connected(between.distinct(), "near-components").withColumnRenamed("component", "to")
+        components = components.join(joined.withColumnRenamed("node", "component"), "component", "left")
+        components = stored(components.select("node", F.coalesce("to", "component").alias("component")), "near-placed")
 
     placed = sketches.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 
 from tessera.llm import bpe, fingerprints, katz, language, mixing, near_duplicates, pages, quality, repeats, topk
+from tessera.llm.components import connected
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, score double, size long"
@@ -141,6 +142,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_components_of_chains_stars_and_single_links(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000, 1000 + i) for i in range(1, 400)]
+    pairs = [(i, i + 5000) for i in range(2000, 2100)]
+    links = spark.createDataFrame([*chain, *star, *pairs, (7, 7), (3, 2)], "a long, b long")
+    groups = {}
+    for row in connected(links).collect():
+        groups.setdefault(row.component, set()).add(row.node)
+    expected = [set(range(301)), set(range(1000, 1400)), *({a, b} for a, b in pairs)]
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
+    assert all(name in nodes for name, nodes in groups.items())
+    assert connected(links.limit(0)).count() == 0
+
+
 def test_katz_counts_and_normalisation(spark):
     draw = random.Random(6)
     texts = [*(sentence(draw, 30, "ab") for _ in range(60)), *ODD]
