@@ -41,9 +41,10 @@ def orders_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "detections")
+    table = SnapshotTable(spark, f"{root}/table")
     frames = read_table_stream(spark, table_path(tables_dir, "camera_frames"), "camera_frames")
-    streams.run_to_end(streams.store_people_stream(frames, f"{root}/table"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    streams.run_to_end(streams.store_people_stream(frames, table), f"{root}/checkpoint")
+    return table.read()
 
 
 def upsert_detections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,27 @@
 """A stored table that is updated by merges and remembers which inputs it has absorbed.
 
-Each merge writes a complete new snapshot into a new folder ``<path>/snapshot-<n>-<id>``, then
-appends one row per input tag to ``<path>/_log`` naming that folder.  A snapshot only counts
-once its log rows exist, so a job that dies between the two writes simply redoes the merge
-into another new folder; a merge whose tag is already logged is skipped, which makes replays
-(a re-run file, a re-delivered micro-batch) change nothing.  Nothing is ever overwritten or
-deleted: readers follow the log to the newest committed snapshot.
+Rows are dealt into parts: by a hash of their keys, or by the column ``_part`` of the updates (such
+as the hour of an event).  A merge writes the parts that its updates touch into a new folder
+``<path>/snapshot-<n>-<id>``, then appends rows to ``<path>/_log`` naming the input's tag and those
+parts; all other parts stay as they are.  A folder only counts once its log rows exist, so a job that
+dies between the two writes simply redoes the merge into another new folder; a merge whose tag is
+already logged is skipped, which makes replays (a re-run file, a re-delivered micro-batch) change
+nothing.  Nothing is ever overwritten or deleted: readers follow the log to the newest folder of
+every part.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version int, tag string, folder string"
+LOG_SCHEMA = "version int, tag string, folder string, part string"
+PART = "_part"
+HASH_PARTS = 64
 
 
 class SnapshotTable:
@@ -43,46 +47,81 @@ class SnapshotTable:
         log = self._log()
         return log is not None and log.filter(F.col("tag") == tag).limit(1).count() > 0
 
-    def read(self) -> DataFrame | None:
+    def part_paths(self) -> dict[str, str]:
+        """The folder that holds each part's current rows."""
         log = self._log()
         if log is None:
-            return None
-        latest = log.orderBy(F.desc("version")).select("folder").first()
-        return self.spark.read.parquet(f"{self.path}/{latest['folder']}")
+            return {}
+        newest = log.filter("part is not null").groupBy("part").agg(F.max_by("folder", "version").alias("folder"))
+        return {r["part"]: f"{self.path}/{r['folder']}/_in={r['part']}" for r in newest.collect()}
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first merge that brought any."""
+        paths = list(self.part_paths().values())
+        return self.spark.read.parquet(*paths).drop(PART) if paths else None
 
-    def commit(self, snapshot: DataFrame, tags: Sequence[str]) -> int:
+    def commit(self, rows: DataFrame, parts: Sequence[str], tag: str) -> None:
+        """Replace ``parts`` by ``rows``, which lie in them, and log ``tag``."""
         version = self.version() + 1
         folder = f"snapshot-{version:06d}-{uuid.uuid4().hex[:12]}"
-        snapshot.write.parquet(f"{self.path}/{folder}")
-        self.spark.createDataFrame([(version, t, folder) for t in tags], LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/_log")
-        return version
-
+        if parts:
+            rows.withColumn("_in", F.col(PART)).hint("rebalance", F.col("_in")).write.partitionBy("_in").parquet(
+                f"{self.path}/{folder}"
+            )
+        log = [(version, tag, folder, part) for part in parts or [None]]
+        self.spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+
+
+def _merge(
+    table: SnapshotTable,
+    updates: DataFrame,
+    keys: Sequence[str],
+    tag: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> bool:
+    """Replace the touched parts by ``combine(current, updates)``.
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    The updates are evaluated in full, once, even if ``tag`` was applied before: a streaming query
+    that repeats a batch has to commit the batch's state to go on.
+    """
+    if PART not in updates.columns:
+        updates = updates.withColumn(PART, F.pmod(F.xxhash64(*keys), F.lit(HASH_PARTS)).cast("string"))
+    updates = updates.persist()
+    try:
+        parts = [r[0] for r in updates.select(PART).distinct().collect()]
+        if table.has_applied(tag):
+            return False
+        stored = table.part_paths()
+        paths = [stored[part] for part in parts if part in stored]
+        current = table.spark.read.schema(updates.schema).parquet(*paths) if paths else updates.limit(0)
+        table.commit(combine(current, updates), parts, tag)
+        return True
+    finally:
+        updates.unpersist()
+
+
+def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` whose keys don't occur in ``others`` (null keys match each other)."""
+    names = {k: f"_other_{k}" for k in keys}
+    others = others.select(*[F.col(k).alias(name) for k, name in names.items()])
+    same: Column = F.lit(True)
+    for k, name in names.items():
+        same = same & F.col(k).eqNullSafe(F.col(name))
+    return rows.join(others, same, "left_anti")
 
 
 def upsert(table: SnapshotTable, updates: DataFrame, keys: Sequence[str], tag: str) -> bool:
     """Insert new keys and replace existing ones (null keys match each other).
 
-    Returns False when ``tag`` was already applied.  ``updates`` must hold one row per key.
+    Returns False when ``tag`` was already applied.  ``updates`` must hold one row per key, and a
+    key must always come with the same ``_part``, if that column is given.
     """
-    if table.has_applied(tag):
-        return False
-    current = table.read()
-    if current is None:
-        merged = updates
-    else:
-        keep = current.join(updates, _null_safe_match(current, updates, keys), "left_anti")
-        merged = keep.unionByName(updates.select(*current.columns))
-    table.commit(merged, [tag])
-    return True
+    return _merge(table, updates, keys, tag, lambda old, new: _without(old, new, keys).unionByName(new))
+
+
+def insert_new(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], tag: str) -> bool:
+    """Like ``upsert``, but rows whose keys are stored already are left out."""
+    return _merge(table, rows, keys, tag, lambda old, new: old.unionByName(_without(new, old, keys)))
 
 
 def add_counts(
@@ -92,19 +131,6 @@ def add_counts(
 
     Returns False when ``tag`` was already applied.
     """
-    if table.has_applied(tag):
-        return False
-    current = table.read()
-    if current is None:
-        merged = increments.select(*keys, *measures)
-    else:
-        joined = current.alias("a").join(increments.alias("b"), list(keys), "full")
-        merged = joined.select(
-            *keys,
-            *[
-                (F.coalesce(F.col(f"a.{m}"), F.lit(0)) + F.coalesce(F.col(f"b.{m}"), F.lit(0))).alias(m)
-                for m in measures
-            ],
-        )
-    table.commit(merged, [tag])
-    return True
+    sums = [F.sum(m).alias(m) for m in measures]
+    add = lambda old, new: old.unionByName(new).groupBy(*keys, PART).agg(*sums)
+    return _merge(table, increments.select(*keys, *measures), keys, tag, add)

@@ -4,7 +4,7 @@ Every query keeps a checkpoint, so a stop and restart resumes from the last comm
 and state.  Running totals (per movie, per word, per month) are stateful streaming
 aggregations in update mode; each micro-batch's changed rows are upserted into a
 ``SnapshotTable`` tagged with the query's and the batch's id, so a batch re-run after a failure is skipped.
-Frame results go to Parquet file sinks, which commit each batch exactly once.
+Other results go to Parquet file sinks, which commit each batch exactly once.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tessera.plans.frames import (
 from tessera.plans.ratings import UNKNOWN_TITLE
 from tessera.plans.reviews import review_rows
 from tessera.sources.frames import write_topic
-from tessera.sources.snapshots import SnapshotTable, add_counts, upsert
+from tessera.sources.snapshots import PART, SnapshotTable, add_counts, insert_new, upsert
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -39,22 +39,18 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def _upsert_each_batch(table: SnapshotTable, keys: list[str], shape: Callable[[DataFrame], DataFrame]):
+def _merge_each_batch(
+    table: SnapshotTable, keys: list[str], shape: Callable[[DataFrame], DataFrame], merge: Callable[..., bool] = upsert
+):
     """A batch writer that applies each micro-batch once.
 
     Batches are known by the streaming query's id, which lives in its checkpoint, and their number,
-    so a query with a new checkpoint adds its own batches.  Every batch is evaluated in full, once,
-    even when it was applied before a stop: its state has to be committed for the query to go on.
+    so a query with a new checkpoint adds its own batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = shape(batch).persist()
-        try:
-            rows.count()
-            upsert(table, rows, keys, f"{query}-{batch_id}")
-        finally:
-            rows.unpersist()
+        merge(table, shape(batch), keys, f"{query}-{batch_id}")
 
     return write
 
@@ -74,7 +70,7 @@ def movie_stats_stream(ratings: DataFrame, movies: DataFrame, table: SnapshotTab
             "n_ratings",
         )
 
-    return totals.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table, ["movie_id"], shape))
+    return totals.writeStream.outputMode("update").foreachBatch(_merge_each_batch(table, ["movie_id"], shape))
 
 
 def movie_stats_view(table: SnapshotTable) -> DataFrame:
@@ -92,7 +88,7 @@ def word_count_stream(reviews: DataFrame, table: SnapshotTable) -> DataStreamWri
         .agg(F.count(F.lit(1)).alias("freq"))
     )
     return counts.writeStream.outputMode("update").foreachBatch(
-        _upsert_each_batch(table, ["word"], lambda b: b.select("word", "freq"))
+        _merge_each_batch(table, ["word"], lambda b: b.select("word", "freq"))
     )
 
 
@@ -103,7 +99,7 @@ def orders_month_stream(orders: DataFrame, table: SnapshotTable) -> DataStreamWr
         F.count("order_id").alias("total_orders")
     )
     return counts.writeStream.outputMode("update").foreachBatch(
-        _upsert_each_batch(table, ["year", "month"], lambda b: b.select("year", "month", "total_orders"))
+        _merge_each_batch(table, ["year", "month"], lambda b: b.select("year", "month", "total_orders"))
     )
 
 
@@ -115,26 +111,25 @@ def _people(frames: DataFrame, class_id: int) -> DataFrame:
     )
 
 
-def store_people_stream(
-    frames: DataFrame, sink: str, class_id: int = PERSON_CLASS, dedupe_delay: str | None = None
-) -> DataStreamWriter:
-    """Append one stored row per distinct readable frame: frame_id, camera_id, count, boxes,
-    stored_at (the micro-batch time).
+def _people_by_hour(frames: DataFrame, class_id: int) -> DataFrame:
+    """One row per distinct readable frame, to be stored with the frames captured in the same hour.
 
-    Replays are removed by streaming de-duplication on ``frame_id``.  By default the seen ids
-    are kept for the life of the query (exact; state is sharded by frame_id across tasks).
-    With ``dedupe_delay`` (e.g. ``"2 hours"``) ids are forgotten once capture time passes that
-    watermark, which bounds the state when replays are known to arrive within the delay.
+    A re-delivered frame has its first capture time, so it meets its stored row there.
     """
-    rows = readable(frames)
-    if dedupe_delay:
-        rows = rows.withWatermark("captured_at", dedupe_delay).dropDuplicatesWithinWatermark(["frame_id"])
-    else:
-        rows = rows.dropDuplicates(["frame_id"])
-    stored = _people(rows, class_id).select(
-        "frame_id", "camera_id", "count", "boxes", F.current_timestamp().alias("stored_at")
-    )
-    return stored.writeStream.format("parquet").option("path", sink).outputMode("append")
+    hour = F.coalesce(F.floor(F.unix_timestamp("captured_at") / 3600).cast("string"), F.lit("unknown"))
+    rows = readable(frames).dropDuplicates(["frame_id"])
+    people = _people(rows, class_id).withColumn(PART, hour)
+    return people.select("frame_id", "camera_id", "count", "boxes", PART)
+
+
+def store_people_stream(frames: DataFrame, table: SnapshotTable, class_id: int = PERSON_CLASS) -> DataStreamWriter:
+    """Store one row per distinct readable frame: frame_id, camera_id, count, boxes, stored_at.
+
+    Re-delivered frames, however late, are recognised in the stored rows of their capture hour, so
+    the stream itself remembers no frames.
+    """
+    shape = lambda batch: _people_by_hour(batch, class_id).withColumn("stored_at", F.current_timestamp())
+    return frames.writeStream.foreachBatch(_merge_each_batch(table, ["frame_id"], shape, insert_new))
 
 
 def minute_windows_stream(
@@ -212,13 +207,9 @@ def store_result_messages_stream(messages: DataFrame, sink: str) -> DataStreamWr
 
 def upsert_people_batches(frames: DataFrame, table: SnapshotTable, class_id: int = PERSON_CLASS) -> DataStreamWriter:
     """Merge each micro-batch's per-frame people results into ``table`` by frame_id."""
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return _people(readable(batch), class_id).select("frame_id", "camera_id", "count", "boxes").dropDuplicates(
-            ["frame_id"]
-        )
-
-    return frames.writeStream.foreachBatch(_upsert_each_batch(table, ["frame_id"], shape))
+    return frames.writeStream.foreachBatch(
+        _merge_each_batch(table, ["frame_id"], lambda batch: _people_by_hour(batch, class_id))
+    )
 
 
 def merge_rating_file(

@@ -119,13 +119,37 @@ def test_store_detections_survives_restart_without_duplicates(spark):
     person = [(0, 0.9, 1.0, 1.0, 2.0, 2.0)]
     files = [[(1, "a", t, t, b"x", person), (2, "a", t, t, None, None)], [(1, "a", t, t, b"x", person), (3, "b", t, t, b"y", [])]]
     scratch = tempfile.mkdtemp(prefix="store-", dir="/tmp")
-    source, sink, checkpoint = (os.path.join(scratch, d) for d in ("source", "sink", "checkpoint"))
+    source, checkpoint = (os.path.join(scratch, d) for d in ("source", "checkpoint"))
+    table = SnapshotTable(spark, os.path.join(scratch, "table"))
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, FRAME_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"part-{i}"))
         stream = read_table_stream(spark, source + "/*", "camera_frames")
-        streams.run_to_end(streams.store_people_stream(stream, sink), checkpoint)
-    got = sorted((r.frame_id, r["count"]) for r in spark.read.parquet(sink).collect())
-    assert got == [(1, 1), (3, 0)]
+        streams.run_to_end(streams.store_people_stream(stream, table), checkpoint)
+    assert sorted((r.frame_id, r["count"]) for r in table.read().collect()) == [(1, 1), (3, 0)]
+
+
+def test_storing_frames_of_one_day_leaves_other_days_alone_and_drops_late_replays(spark):
+    first = datetime(2025, 6, 2, 10, 0, tzinfo=timezone.utc)
+    later = first + timedelta(days=40)
+    person = [(0, 0.9, 1.0, 1.0, 2.0, 2.0)]
+    scratch = tempfile.mkdtemp(prefix="days-", dir="/tmp")
+    source, checkpoint = (os.path.join(scratch, d) for d in ("source", "checkpoint"))
+    table = SnapshotTable(spark, os.path.join(scratch, "table"))
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, FRAME_SCHEMA).coalesce(1).write.parquet(os.path.join(source, name))
+        stream = read_table_stream(spark, source + "/*", "camera_frames")
+        streams.run_to_end(streams.store_people_stream(stream, table), checkpoint)
+        return set(table.read().inputFiles())
+
+    before = arrive("a", [(1, "a", first, first, b"x", person), (4, "a", None, first, b"x", [])])
+    after = arrive("b", [(2, "a", later, later, b"x", person)])
+    assert before < after
+    stored_at = {r.frame_id: r.stored_at for r in table.read().collect()}
+    arrive("c", [(1, "a", first, later, b"x", person), (4, "a", None, later, b"x", []), (3, "a", first, later, b"x", [])])
+    got = {r.frame_id: r.stored_at for r in table.read().collect()}
+    assert table.read().count() == 4 and set(got) == {1, 2, 3, 4}
+    assert all(got[i] == stored_at[i] for i in (1, 2, 4))
 
 
 
