@@ -32,13 +32,13 @@ def test_recommendations_equal_brute_force_over_model_factors(spark):
     rng = np.random.default_rng(3)
     rows = []
     for user in range(1, 31):
-        # User 1 rates almost everything, so the first scoring depth is not enough for them.
+        # User 1 rates almost everything, so they need a deeper list than others.
         n = 38 if user == 1 else int(rng.integers(1, 12))
         for movie in rng.choice(np.arange(1, 41), size=n, replace=False):
             rows.append((user, int(movie), float(rng.integers(1, 11)) / 2))
     pairs = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     model = plans.fit_als(pairs, rank=4, iterations=5)
-    got = plans.recommend_unrated(model, pairs, k=3, first_depth=4).collect()
+    got = plans.recommend_unrated(model, pairs, k=3).collect()
 
     users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
@@ -57,3 +57,21 @@ def test_recommendations_equal_brute_force_over_model_factors(spark):
     for u, scores in have.items():
         # The model scores in float32: the k best scores must agree to that precision.
         assert np.allclose(scores, want[u], rtol=1e-5, atol=1e-5)
+
+
+def test_ids_beyond_32_bits_and_unknown_movies(spark):
+    from tessera.config import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    big = 3_000_000_000
+    rows = [(big + u, big + m, 1.0 + (u * m) % 5, 0, 1) for u in range(12) for m in range(9) if (u + m) % 3]
+    rows.append((7, 5, 4.0, 0, 1))  # this user rated nothing but a movie that isn't in the table of movies
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint, file_no int")
+    movies = spark.createDataFrame([(big + m, f"movie {m}", "Drama") for m in range(9)], "movie_id bigint, title string, genres string")
+    got = {}
+    for r in plans.movie_recommendations(ratings, movies, k=3).collect():
+        got.setdefault(r.user_id, []).append(r.movie_id)
+    seen = {(u, m) for u, m, *_ in rows}
+    assert set(got) == {u for u, *_ in rows}
+    assert all(len(found) == 3 and all((u, m) not in seen and m >= big for m in found) for u, found in got.items())
+    assert plans.rating_factorization(ratings).filter("prediction is null or isnan(prediction)").count() == 0
