@@ -5,13 +5,14 @@ word before it comes from discounted pair counts where the pair was seen, and ot
 word's own discounted count times the backoff weight of the word before.  Discounts follow Good
 and Turing; the backoff weights make the chances after every word add up to exactly 1.
 
-The number of distinct words grows with the corpus, so words below one in 100,000 tokens (and
-words never seen) form one class: the model predicts the class from the word before, and the word
-within the class from its own count.  That leaves at most 100,000 classes, whose counts every
-task can hold.  Small corpora have no rare words and get the plain two-word model.
-
-Pair counts stay distributed: they are packed into sorted arrays and dealt over buckets, and
-texts send their pairs, packed the same way, to the buckets to be scored.
+Every word has counts of its own, both as a word and as the word before.  Words of at least one in
+100,000 tokens are at most 100,000, so every task can hold their counts, and their pairs are dealt
+over buckets by both words.  The number of rarer words grows with the corpus: their counts stay
+distributed, and their pairs are dealt by the second word alone.  A bucket then holds all pairs
+that end in a rare word, whose counts add up to the word's own.
+
+Pairs are packed into sorted arrays.  Texts send their pairs, packed the same way, to the buckets
+to be scored; only pairs not seen in training have to look up the backoff weight of a rare word.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.packing import by_bucket, map_text, pack, unpack
+from tessera.llm.packing import map_text, pack, unpack
 from tessera.llm.tables import fold_of, read_text_table, stored
-from tessera.llm.textarrays import pieces, words
+from tessera.llm.textarrays import mix64, pieces, words
 
-CLASSES = 100_000
-BUCKET_TOKENS = 2_000_000
+FREQUENT = 100_000
+BUCKET_TOKENS = 1_000_000
 END = 0x1F83D9ABFB41BD6B  # stands for the end token among the word hashes
 LARGEST_DISCOUNTED = 5
 
@@ -55,18 +56,29 @@ def take_off(discounts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return discounts[np.minimum(counts, LARGEST_DISCOUNTED).astype(np.int64)]
 
 
-class Classes(NamedTuple):
-    """Frequent tokens (sorted hashes) with their counts; class ``len(hashes)`` holds all others."""
+class Frequent(NamedTuple):
+    """Frequent tokens (sorted hashes) with their counts."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    share: np.ndarray  # chance of every class regardless of the word before
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of every token in the list, ``len(hashes)`` for rarer ones."""
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
         return np.where(self.hashes[at] == tokens, at, len(self.hashes))
 
 
+class Chances(NamedTuple):
+    """Chance of a word by its count alone; ``unseen`` is what all words not seen share."""
+
+    discounts: np.ndarray
+    total: int
+    unseen: float
+
+    def of(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, (counts - take_off(self.discounts, counts)) / self.total, self.unseen)
+
+
 def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of all rows, each row closed by ``END``, and the row of every token."""
     hashes, rows = [], []
@@ -77,13 +89,61 @@ def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows)
 
 
-def pair_codes(classes: Classes, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """One number per token for its class and the class before it (the last one is "start of text")."""
-    own = classes.of(tokens)
+def pairs_of(frequent: Frequent, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's number and that of the token before it.
+
+    Frequent tokens are numbered by their place in the list, the start of a text comes after them,
+    and rarer tokens have 63 bits of their hash.
+    """
+    listed = len(frequent.hashes)
+    own = frequent.of(tokens)
+    own = np.where(own < listed, own, np.maximum((tokens >> np.uint64(1)).astype(np.int64), listed + 1))
     before = np.empty_like(own)
     before[1:] = own[:-1]
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = len(classes.hashes) + 1
-    return before * (len(classes.hashes) + 1) + own
+    before[np.flatnonzero(np.diff(rows, prepend=-1))] = listed
+    return before, own
+
+
+def pair_hashes(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return own.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + before.view(np.uint64)
+
+
+def deal(before: np.ndarray, own: np.ndarray, listed: int, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of the pairs by bucket, second and first word, and the slice of every bucket in it."""
+    key = np.where(own < listed, pair_hashes(before, own), own.view(np.uint64))
+    bucket = (mix64(key) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((before, own, bucket))
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    return order, [(int(bucket[a]), slice(a, b)) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Values byte plane by byte plane, which compresses well where most are small."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
+class Bucket:
+    """Training pairs of one bucket, sorted by second word, with the chance of each second word."""
+
+    def __init__(self, own: bytes, before: bytes, counts: bytes, frequent: Frequent, chances: Chances):
+        self.own, self.before, self.counts = unpack(own), from_planes(before, "<i8"), from_planes(counts, "<i8")
+        self.frequent, self.chances = frequent, chances
+        first = np.flatnonzero(np.diff(self.own, prepend=-1))
+        self.words = self.own[first]
+        self.word_counts = np.add.reduceat(self.counts, first)
+
+    def chance(self, own: np.ndarray) -> np.ndarray:
+        """Chance of words that belong to this bucket, regardless of the word before."""
+        listed = len(self.frequent.hashes)
+        place = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
+        rare = np.where(self.words[place] == own, self.word_counts[place], 0)
+        return self.chances.of(np.where(own < listed, self.frequent.counts[np.minimum(own, listed - 1)], rare))
 
 
 class KatzModel:
@@ -102,133 +162,147 @@ class KatzModel:
         total = self.vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.train_tokens, self.distinct = total
         self.word_discounts = good_turing(self._counts_of_counts(self.vocabulary))
-        self.classes, self.rest = self._classes()
+        # Chance left for words never seen: all that the discounts took off the words' counts.
+        taken = self.vocabulary.agg(F.coalesce(F.sum(self._off()), F.lit(1.0))).first()[0]
+        self.chances = Chances(self.word_discounts, max(self.train_tokens, 1), taken / max(self.train_tokens, 1))
+        self.frequent = self._frequent()
         self.buckets = max(1, round(self.train_tokens / BUCKET_TOKENS))
         self.pairs = self._count_pairs(texts)
         sums = self.pairs.select(F.explode("sizes").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n")).collect()
         self.pair_discounts = good_turing({r["r"]: r["n"] for r in sums})
-        self.context_total, self.backoff = self._backoff_weights()
+        self.contexts = self._contexts()
+        self.context_total, self.left_over = self._frequent_contexts()
+
+    def _off(self) -> Column:
+        """What the discount takes off the count ``n`` of a word."""
+        return F.element_at(F.array(*[F.lit(float(d)) for d in self.word_discounts[1:]]), F.least("n", F.lit(LARGEST_DISCOUNTED)).cast("int"))
 
     @staticmethod
     def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
         rows = counts.filter(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()
         return {r["n"]: r["count"] for r in rows}
 
-    def _classes(self) -> tuple[Classes, float]:
-        """Frequent tokens, at most ``CLASSES`` and the end token, and the words' chance left for the rest."""
-        floor = self.train_tokens / CLASSES
+    def _frequent(self) -> Frequent:
+        """Words of at least one in ``FREQUENT`` tokens, and the end token."""
         end = int(np.uint64(END).view(np.int64))
-        often = self.vocabulary.filter((F.col("n") >= floor) | (F.col("token") == end)).toPandas()
+        often = self.vocabulary.filter((F.col("n") >= self.train_tokens / FREQUENT) | (F.col("token") == end)).toPandas()
         if not len(often):
-            often = pd.DataFrame({"token": [end], "n": [1]})
+            often = pd.DataFrame({"token": [end], "n": [0]})
         hashes, counts = often.token.to_numpy(np.int64).view(np.uint64), often.n.to_numpy(np.int64)
         order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
-        share = (counts - take_off(self.word_discounts, counts)) / max(self.train_tokens, 1)
-        rest = max(1 - share.sum(), 1e-12)
-        return Classes(hashes, counts, np.append(share, rest)), rest
+        return Frequent(hashes[order], counts[order])
 
     def _count_pairs(self, texts: DataFrame) -> DataFrame:
-        """Packed pair counts per bucket: ``bucket, codes, counts, sizes`` (how often each small count occurs)."""
-        classes, buckets = self.spark.sparkContext.broadcast(self.classes), self.buckets
+        """Packed pair counts: ``bucket, own, before, counts, sizes`` (how often each small count occurs)."""
+        frequent, buckets = self.spark.sparkContext.broadcast(self.frequent), self.buckets
 
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            codes, n = np.unique(pair_codes(classes.value, *tokens_of(batch.column(0))), return_counts=True)
-            order = np.argsort(codes % buckets, kind="stable")
-            codes, n = codes[order], n[order].astype("<u4")
-            found = [(b, pack(values), n[part].tobytes()) for b, part, values in by_bucket(codes, buckets)]
-            return pa.RecordBatch.from_pylist(
-                [{"bucket": b, "codes": c, "counts": k} for b, c, k in found],
-                pa.schema([("bucket", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())]),
-            )
+            before, own = pairs_of(frequent.value, *tokens_of(batch.column(0)))
+            _, first, n = np.unique(pair_hashes(before, own), return_index=True, return_counts=True)
+            before, own = before[first], own[first]
+            order, parts = deal(before, own, len(frequent.value.hashes), buckets)
+            before, own, n = before[order], own[order], n[order].astype("<u4")
+            out = [{"bucket": b, "own": pack(own[p]), "before": to_planes(before[p]), "counts": to_planes(n[p])} for b, p in parts]
+            return pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "counts")]]))
 
         def merge(rows: pd.DataFrame) -> pd.DataFrame:
-            codes = np.concatenate([unpack(c) for c in rows.codes])
-            counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows.counts])
-            order = np.argsort(codes, kind="stable")
-            codes = codes[order]
-            first = np.flatnonzero(np.diff(codes, prepend=-1))
+            own = np.concatenate([unpack(v) for v in rows.own])
+            before = np.concatenate([from_planes(v, "<i8") for v in rows.before])
+            counts = np.concatenate([from_planes(v, "<u4") for v in rows.counts])
+            order = np.lexsort((before, own))
+            own, before = own[order], before[order]
+            first = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(before, prepend=-1) != 0))
             counts = np.add.reduceat(counts[order].astype(np.int64), first)
             small, n = np.unique(counts[counts <= LARGEST_DISCOUNTED + 1], return_counts=True)
             sizes = dict(zip(small.tolist(), n.tolist()))
-            return pd.DataFrame({"bucket": rows.bucket[:1], "codes": pack(codes[first]), "counts": counts.astype("<i8").tobytes(), "sizes": [sizes]})
+            held = {"own": pack(own[first]), "before": to_planes(before[first]), "counts": to_planes(counts), "sizes": sizes}
+            return pd.DataFrame([{"bucket": rows.bucket.iloc[0], **held}])
 
-        sent = map_text(texts, "bucket long, codes binary, counts binary", count)
-        merged = sent.groupBy("bucket").applyInPandas(merge, "bucket long, codes binary, counts binary, sizes map<long,long>")
-        return stored(merged, "katz-pairs")
+        sent = map_text(texts, "bucket long, own binary, before binary, counts binary", count)
+        schema = "bucket long, own binary, before binary, counts binary, sizes map<long,long>"
+        return stored(sent.groupBy("bucket").applyInPandas(merge, schema), "katz-pairs")
 
-    def _backoff_weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """Count and backoff weight of every class as the word before (1 where it was never seen there).
+    def _contexts(self) -> DataFrame:
+        """``before, left_over`` of every word before: log10 of its backoff weight times its count.
 
-        A weight of -1 marks classes followed by every other class: nothing is left to back off to,
-        so their counts aren't discounted.
+        That is what the discounts took off its pairs, over the chance of the words never seen after it.
         """
-        share, discounts, buckets = self.classes.share, self.pair_discounts, self.buckets
-        wide = len(share)
+        spark, discounts = self.spark, self.pair_discounts
+        tables = spark.sparkContext.broadcast((self.frequent, self.chances))
 
-        def per_context(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def per_bucket(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for bucket, codes, counts in zip(frame.bucket, frame.codes, frame.counts):
-                    before, own = np.divmod(unpack(codes) * buckets + bucket, wide)
-                    counts = np.frombuffer(counts, "<i8")
-                    names, at = np.unique(before, return_inverse=True)
-                    add = lambda v: np.bincount(at, v, len(names))
-                    yield pd.DataFrame(
-                        {"before": names, "n": add(counts), "off": add(take_off(discounts, counts)), "seen": add(share[own]), "kinds": add(np.ones(len(own)))}
-                    )
-
-        rows = self.pairs.select("bucket", "codes", "counts").mapInPandas(per_context, "before long, n double, off double, seen double, kinds double")
-        sums = rows.groupBy("before").agg(*[F.sum(c).alias(c) for c in ("n", "off", "seen", "kinds")]).toPandas()
-        total, weight = np.zeros(wide + 1), np.ones(wide + 1)
-        total[sums.before] = sums.n
-        left = np.maximum(1 - sums.seen, 1e-12)
-        weight[sums.before] = np.where(sums.kinds == wide, -1, sums.off / sums.n / left)
-        return total, weight
+                for own, before, counts in zip(frame.own, frame.before, frame.counts):
+                    held = Bucket(own, before, counts, *tables.value)
+                    names, at = np.unique(held.before, return_inverse=True)
+                    off = np.bincount(at, take_off(discounts, held.counts), len(names))
+                    yield pd.DataFrame({"before": names, "off": off, "seen": np.bincount(at, held.chance(held.own), len(names))})
+
+        rows = self.pairs.select("own", "before", "counts").mapInPandas(per_bucket, "before long, off double, seen double")
+        sums = rows.groupBy("before").agg(F.sum("off").alias("off"), F.sum("seen").alias("seen"))
+        left = F.greatest(1 - F.col("seen"), F.lit(self.chances.unseen))
+        return stored(sums.select("before", F.log10(F.col("off") / left).alias("left_over")), "katz-contexts")
+
+    def _frequent_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Count and ``left_over`` of the frequent words and, last, of the start of a text."""
+        listed = len(self.frequent.hashes)
+        end = self.frequent.counts[self.frequent.hashes == np.uint64(END)]  # one for every text
+        left_over = np.zeros(listed + 1)
+        found = self.contexts.filter(F.col("before") <= listed).toPandas()
+        left_over[found.before] = found.left_over
+        return np.maximum(np.append(self.frequent.counts, end), 1), left_over
 
     def _pair_scores(self, docs: DataFrame) -> DataFrame:
-        """``row, log_pairs``: sum of the log10 chances of a row's classes, each given the class before."""
-        spark, buckets = self.spark, self.buckets
-        classes = spark.sparkContext.broadcast(self.classes)
-        tables = spark.sparkContext.broadcast((self.context_total, self.backoff, self.pair_discounts))
+        """``row, log_pairs, unseen``: sum of the log10 chances of a row's words, each given the word before.
+
+        Missing in it are the counts of rare words before, and the ``left_over`` of those in ``unseen``.
+        """
+        spark, buckets, discounts = self.spark, self.buckets, self.pair_discounts
+        tables = spark.sparkContext.broadcast((self.frequent, self.chances))
+        contexts = spark.sparkContext.broadcast((np.log10(self.context_total), self.left_over))
+        nothing = (pack(np.zeros(1, np.int64)), to_planes(np.full(1, -1)), to_planes(np.zeros(1, np.int64)))
 
         def send(batch: pa.RecordBatch) -> pa.RecordBatch:
             tokens, rows = tokens_of(batch.column(0))
-            codes = pair_codes(classes.value, tokens, rows)
-            order = np.lexsort((codes, codes % buckets))
-            codes, rows = codes[order], rows[order].astype("<u4")
+            before, own = pairs_of(tables.value[0], tokens, rows)
+            order, parts = deal(before, own, len(tables.value[0].hashes), buckets)
+            before, own, rows = before[order], own[order], rows[order]
             keys = batch.column(1).to_numpy()
             out = []
-            for bucket, part, values in by_bucket(codes, buckets):
+            for bucket, part in parts:
                 used, local = np.unique(rows[part], return_inverse=True)
-                local = local.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-                out.append({"bucket": bucket, "codes": pack(values), "at": local, "keys": pack(keys[used])})
-            kinds = [("bucket", pa.int64()), ("codes", pa.binary()), ("at", pa.binary()), ("keys", pa.binary())]
+                at = to_planes(local.astype("<u4"))
+                out.append({"bucket": bucket, "own": pack(own[part]), "before": to_planes(before[part]), "at": at, "keys": pack(keys[used])})
+            kinds = [("bucket", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "at", "keys")]]
             return pa.RecordBatch.from_pylist(out, pa.schema(kinds))
 
-        def score(sent: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-            share = classes.value.share
-            total, backoff, discounts = tables.value
-            known = unpack(held.codes[0]) if len(held) else np.zeros(1, np.int64) - 1
-            counts = np.frombuffer(held.counts[0], "<i8") if len(held) else np.zeros(1, np.int64)
-            out = []
-            for bucket, codes, at, keys in zip(sent.bucket, sent.codes, sent["at"], sent["keys"]):
-                values = unpack(codes)
+        def score(sent: pd.DataFrame, trained: pd.DataFrame) -> pd.DataFrame:
+            log_total, left_over = contexts.value
+            held = Bucket(*(trained[["own", "before", "counts"]].iloc[0] if len(trained) else nothing), *tables.value)
+            known = pair_hashes(held.before, held.own)
+            order = np.argsort(known)
+            known, counts = known[order], held.counts[order]
+            out = [pd.DataFrame({"row": np.zeros(0, np.int64), "log_pairs": np.zeros(0), "before": pd.array([], "Int64")})]
+            for own, before, at, keys in zip(sent.own, sent.before, sent["at"], sent["keys"]):
+                own, before, at, keys = unpack(own), from_planes(before, "<i8"), from_planes(at, "<u4"), unpack(keys)
+                values = pair_hashes(before, own)
                 place = np.minimum(np.searchsorted(known, values), len(known) - 1)
                 n = np.where(known[place] == values, counts[place], 0)
-                before, own = np.divmod(values * buckets + bucket, len(share))
-                off = np.where(backoff[before] < 0, 0, take_off(discounts, n))
-                seen = (n - off) / np.maximum(total[before], 1)
-                chance = np.where(n > 0, seen, np.abs(backoff[before]) * share[own])
-                keys = unpack(keys)
-                at = np.ascontiguousarray(np.frombuffer(at, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-                del values, place, n, before, own, off, seen
-                out.append(pd.DataFrame({"row": keys, "log_pairs": np.bincount(at, np.log10(chance), len(keys))}))
-            return pd.concat(out) if out else pd.DataFrame({"row": np.zeros(0, np.int64), "log_pairs": np.zeros(0)})
-
-        sent = map_text(docs.select("text", "row"), "bucket long, codes binary, at binary, keys binary", send)
-        scored = sent.groupBy("bucket").cogroup(self.pairs.select("bucket", "codes", "counts").groupBy("bucket"))
-        found = scored.applyInPandas(score, "row long, log_pairs double")
-        return found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"))
+                listed = before < len(log_total)
+                chance = np.log10(np.maximum(n - take_off(discounts, n), 1e-12))
+                new = n == 0
+                chance[new] = np.log10(held.chance(own[new]))
+                chance[new & listed] += left_over[before[new & listed]]
+                chance[listed] -= log_total[before[listed]]
+                out.append(pd.DataFrame({"row": keys, "log_pairs": np.bincount(at, chance, len(keys)), "before": pd.array([None] * len(keys), "Int64")}))
+                rare = new & ~listed
+                out.append(pd.DataFrame({"row": keys[at[rare]], "log_pairs": 0.0, "before": pd.array(before[rare], "Int64")}))
+            return pd.concat(out)
+
+        sent = map_text(docs.select("text", "row"), "bucket long, own binary, before binary, at binary, keys binary", send)
+        scored = sent.groupBy("bucket").cogroup(self.pairs.select("bucket", "own", "before", "counts").groupBy("bucket"))
+        found = scored.applyInPandas(score, "row long, log_pairs double, before long")
+        return stored(found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"), F.collect_list("before").alias("unseen")), "katz-scores")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
@@ -239,14 +313,14 @@ class KatzModel:
         separately; they are told apart by their place in the table, so ``docs`` should be read
         from stored files, which give the same places every time.
         """
-        classes, total, distinct = self.spark.sparkContext.broadcast(self.classes), self.train_tokens, self.distinct
+        words_held, total, distinct = self.spark.sparkContext.broadcast(self.frequent), self.train_tokens, self.distinct
         rows = docs.select("text", F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"))
 
         def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
             tokens, at = tokens_of(batch.column(0))
-            own = classes.value.of(tokens)
-            frequent = own < len(classes.value.hashes)
-            n = classes.value.counts[own[frequent]] if total else np.zeros(frequent.sum())
+            own = words_held.value.of(tokens)
+            frequent = own < len(words_held.value.hashes)
+            n = words_held.value.counts[own[frequent]]
             base = np.bincount(at[frequent], np.log10((n + 1) / (total + distinct + 1)), len(batch))
             rare = tokens[~frequent].view(np.int64)
             cuts = np.append(0, np.cumsum(np.bincount(at[~frequent], minlength=len(batch)))).astype(np.int32)
@@ -259,10 +333,6 @@ class KatzModel:
 
         schema = "row long, doc_id long, n_tokens long, n_often long, base_often double, rare array<long>"
         looked = stored(map_text(rows, schema, look_up), "katz-rows")
-        off = F.element_at(F.array(*[F.lit(float(d)) for d in self.word_discounts[1:]]), F.least("n", F.lit(LARGEST_DISCOUNTED)).cast("int"))
-        # Chance left for words never seen: all that the discounts took off the words' counts.
-        taken = self.vocabulary.agg(F.coalesce(F.sum(off), F.lit(1.0))).first()[0]
-        inside = F.coalesce(F.col("n") - off, F.lit(float(taken))) / float(max(total, 1)) / float(self.rest)
         singles = (
             looked.select("row", F.explode("rare").alias("token"))
             .join(self.vocabulary, "token", "left")
@@ -270,10 +340,13 @@ class KatzModel:
             .agg(
                 F.count("n").alias("n_rare"),
                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(total + distinct + 1))).alias("base_rare"),
-                F.sum(F.log10(F.least(inside, F.lit(1.0)))).alias("log_rare"),
+                F.sum(F.log10("n")).alias("log_counts"),
             )
         )
-        joined = looked.drop("rare").join(singles, "row", "left").join(self._pair_scores(rows), "row", "left")
+        pairs = self._pair_scores(rows)
+        unseen = pairs.select("row", F.explode("unseen").alias("before")).join(self.contexts, "before")
+        backed_off = unseen.groupBy("row").agg(F.sum("left_over").alias("left_over"))
+        joined = looked.drop("rare").join(singles, "row", "left").join(pairs.drop("unseen"), "row", "left").join(backed_off, "row", "left")
         zero = lambda c: F.coalesce(c, F.lit(0))
         return joined.select(
             "doc_id",
@@ -281,7 +354,7 @@ class KatzModel:
             (F.col("n_often") + zero("n_rare")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.col("base_often") + zero("base_rare")).alias("base_score"),
-            (F.col("log_pairs") + zero("log_rare")).alias("score"),
+            (F.col("log_pairs") + zero("left_over") - zero("log_counts")).alias("score"),
         )
 
 

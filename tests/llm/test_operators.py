@@ -156,36 +156,43 @@ def test_components_of_chains_stars_and_single_links(spark):
     assert connected(links.limit(0)).count() == 0
 
 
-def test_katz_counts_and_normalisation(spark):
+def test_katz_equals_brute_force_and_chances_add_up(spark):
     draw = random.Random(6)
-    texts = [*(sentence(draw, 30, "ab") for _ in range(60)), *ODD]
-    model = katz.train(table(spark, texts))
-    counts = Counter(w for t in texts for w in [*words_of(t), None])
-    total = sum(counts.values())
-    for r in model.score(table(spark, [*texts, "never seen before"])).collect():
-        tokens = [*words_of([*texts, "never seen before"][r["doc_id"]]), None]
+    # Over 100,000 tokens, so that words seen once are rare ones.
+    texts = [*(sentence(draw, 30, "ab") for _ in range(60)), *(sentence(draw, 20, "abcd") for _ in range(60)), "zz " * 130_000, *ODD]
+    new = [*texts, "never seen before", "zz never zz", *(sentence(draw, 20, "abc") for _ in range(20))]
+    lists = [[*words_of(t), None] for t in texts]
+    counts = Counter(w for t in lists for w in t)
+    pairs = Counter(p for t in lists for p in zip(["", *t], t))
+    total, contexts, after = sum(counts.values()), Counter(), {}
+    for (before, own), n in pairs.items():
+        contexts[before] += n
+        after.setdefault(before, []).append(own)
+    word_off, pair_off = (katz.good_turing(Counter(c.values())) for c in (counts, pairs))
+    off = lambda discounts, n: discounts[min(n, 5)]
+    unseen = sum(off(word_off, n) for n in counts.values()) / total
+    share = lambda w: (counts[w] - off(word_off, counts[w])) / total if w in counts else unseen
+    assert sum(map(share, counts)) + unseen == pytest.approx(1)
+    weight = {
+        b: sum(off(pair_off, pairs[b, w]) for w in ws) / contexts[b] / (1 - sum(map(share, ws))) for b, ws in after.items()
+    }
+
+    def chance(before, own):
+        n = pairs.get((before, own), 0)
+        return (n - off(pair_off, n)) / contexts[before] if n else weight.get(before, 1) * share(own)
+
+    for before in [*list(after)[:20], *list(after)[-20:]]:
+        assert sum(chance(before, w) for w in [*counts, "neverseen"]) == pytest.approx(1)
+    rows = katz.train(table(spark, texts)).score(table(spark, new)).collect()
+    assert len(rows) == len(new)
+    for r in rows:
+        tokens = [*words_of(new[r["doc_id"]]), None]
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in counts for w in tokens), total)
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0
-    # The chances of all words and the end, and of a word never seen, after one word add up to 1.
-    vocabulary = [w for w in counts if w] + ["neverseen"]
-    before = "abab" if "abab" in counts else vocabulary[0]
-    one = lambda rows: {r["doc_id"]: r["score"] for r in model.score(table(spark, rows)).collect()}
-    ending = one([before])[0]  # the word, then the end
-    pairs = one([f"{before} {w}" for w in vocabulary])
-    ends = one(vocabulary)
-    starts = {i: ends[i] for i in ends}
-    assert len(pairs) == len(starts) == len(vocabulary) and ending < 0
-    assert model.backoff.min() >= -1 and abs(model.classes.share.sum() - 1) < 1e-9
-    mass = np.zeros(len(model.context_total))
-    for r in model.pairs.collect():
-        codes = katz.unpack(r["codes"]) * model.buckets + r["bucket"]
-        n = np.frombuffer(r["counts"], "<i8")
-        context, own = np.divmod(codes, len(model.classes.share))
-        seen = (n - katz.take_off(model.pair_discounts, n)) / model.context_total[context]
-        np.add.at(mass, context, seen - model.backoff[context] * model.classes.share[own])
-    used = (model.context_total > 0) & (model.backoff >= 0)
-    assert np.allclose((mass + model.backoff)[used], 1)
+        assert r["base_score"] == pytest.approx(base)
+        assert r["score"] == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip(["", *tokens], tokens)))
+    nothing = katz.train(table(spark, [])).score(table(spark, ["one two"])).collect()
+    assert [(r["n_known"], r["score"]) for r in nothing] == [(0, 0)]
 
 
 def test_mix_meets_its_targets(spark):
