@@ -1,8 +1,11 @@
-"""Removing passages that repeat across documents, found by winnowing.
+"""Removing lines and passages that repeat across documents.
 
-Every run of 38 consecutive words is hashed as one running line, wherever it starts.  Of every 13
-neighbouring hashes the smallest is a fingerprint, so two texts that share 50 words or more are
-sure to share a fingerprint.  A fingerprint's first place (smallest ``doc_id``, then position)
+Every text line of five words or more is hashed; shorter lines are hashed together with their
+neighbours, so every repeated run of whole lines with five words or more is found.
+
+Passages inside lines are found by winnowing.  Every run of 38 consecutive words is hashed,
+wherever it starts.  Of every 13 neighbouring hashes the smallest is a fingerprint, so two texts
+that share 50 words or more are sure to share a fingerprint.  A hash's first place (smallest ``doc_id``, then position)
 stays; at all later places its words are deleted.  Matches that touch or overlap form one run,
 which is extended both ways to the end of the text line if fewer than 13 words lie between.
 """
@@ -20,9 +23,10 @@ from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.packing import by_bucket, map_text, pack, unpack
 from tessera.llm.tables import read_text_table
-from tessera.llm.textarrays import mix64, pieces, running_hashes, text_bytes, words
+from tessera.llm.textarrays import mix64, pieces, running_hashes, span_hashes, text_bytes, words
 
 RUN, WINDOW = 38, 13
+LINE_WORDS = 5
 BUCKET_CHARS = 4_000_000
 
 
@@ -50,8 +54,38 @@ def fingerprints(text: pa.Array, run: int = RUN, window: int = WINDOW) -> tuple[
     return np.concatenate(hashes), np.concatenate(rows), np.concatenate(places)
 
 
+def line_hashes(text: pa.Array, least: int = LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row, word position and number of words of the shortest runs of whole lines with ``least`` words.
+
+    There is one run from the start of every line on, and one back from the end of every line.
+    """
+    out = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    for start, stop in pieces(text):
+        part = text[start:stop]
+        found, (raw, at) = words(part), text_bytes(part)
+        n = len(found.hashes)
+        if not n:
+            continue
+        row = np.repeat(np.arange(stop - start), np.diff(found.offsets))
+        line = np.searchsorted(np.flatnonzero(raw == 10), found.starts + at[row])
+        first = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+        edges, row = np.append(first, n), row[first]
+        onward = edges[np.minimum(np.searchsorted(edges, first + least), len(edges) - 1)]
+        back = edges[np.maximum(np.searchsorted(edges, edges[1:] - least, "right") - 1, 0)]
+        begin, end = np.concatenate([first, back]), np.concatenate([onward, edges[1:]])
+        row = np.concatenate([row, row])
+        whole = (end - begin >= least) & (begin >= found.offsets[row]) & (end <= found.offsets[row + 1])
+        _, once = np.unique(begin[whole] * (n + 1) + end[whole], return_index=True)
+        begin, end, row = begin[whole][once], end[whole][once], row[whole][once]
+        hashes = mix64(mix64(span_hashes(found.hashes, begin, end)))  # mixed twice: apart from those of running words
+        out.append((hashes, row + start, begin - found.offsets[row], end - begin))
+    return tuple(np.concatenate(column) for column in zip(*out))
+
+
 def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
-    """``row, place`` of every fingerprint that occurs earlier in the table.
+    """``row, place`` of every line hash and fingerprint that occurs earlier in the table.
+
+    A place is the word position times 2^32, plus twice the number of words, plus 1 for lines.
 
     Repeats within a chunk of text are settled there, so each chunk sends every fingerprint once
     and a passage that stands in every document is no burden for the task that compares it.
@@ -59,6 +93,9 @@ def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, rows, places = fingerprints(batch.column(0))
+        line, line_rows, line_places, sizes = line_hashes(batch.column(0))
+        hashes, rows = np.concatenate([hashes, line]), np.concatenate([rows, line_rows])
+        places = np.concatenate([(places << 32) + 2 * RUN, (line_places << 32) + 2 * sizes + 1])
         row_ids = batch.column(1).to_numpy()
         doc_ids = batch.column(2).fill_null(-(1 << 63)).to_numpy()
         hashes = (hashes >> np.uint64(1)).astype(np.int64)
@@ -77,7 +114,7 @@ def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
                         "hashes": None if repeated else pack(values),
                         "rows": row_ids[rows[chosen]].tobytes(),
                         "docs": None if repeated else doc_ids[rows[chosen]].tobytes(),
-                        "places": places[chosen].astype("<i4").tobytes(),
+                        "places": places[chosen].tobytes(),
                     }
                 )
         kinds = [("bucket", pa.int64()), ("repeated", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "rows", "docs", "places")]]
@@ -87,31 +124,37 @@ def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
         join = lambda frame, column, kind: np.concatenate([np.zeros(0, kind), *[np.frombuffer(v, kind) for v in frame[column]]])
         new = sent[~sent.repeated]
         hashes = np.concatenate([np.zeros(0, np.int64), *[unpack(v) for v in new.hashes]])
-        rows, docs, places = join(new, "rows", "<i8"), join(new, "docs", "<i8"), join(new, "places", "<i4")
+        rows, docs, places = join(new, "rows", "<i8"), join(new, "docs", "<i8"), join(new, "places", "<i8")
         order = np.lexsort((places, rows, docs, hashes))
         later = order[np.diff(hashes[order], prepend=-1) == 0]
         old = sent[sent.repeated]
         return pd.DataFrame(
             {
                 "row": np.concatenate([rows[later], join(old, "rows", "<i8")]),
-                "place": np.concatenate([places[later], join(old, "places", "<i4")]),
+                "place": np.concatenate([places[later], join(old, "places", "<i8")]),
             }
         )
 
     schema = "bucket long, repeated boolean, hashes binary, rows binary, docs binary, places binary"
     sent = map_text(docs.select("text", "row", "doc_id"), schema, send)
-    return sent.groupBy("bucket").applyInPandas(compare, "row long, place int")
+    return sent.groupBy("bucket").applyInPandas(compare, "row long, place long")
+
+
+def covered(n: int, places: np.ndarray) -> np.ndarray:
+    """Which of ``n`` words are in one of the ``places``."""
+    steps = np.zeros(n + 1, np.int64)
+    start = places >> 32
+    np.add.at(steps, start, 1)
+    np.add.at(steps, start + ((places & 0xFFFFFFFF) >> 1), -1)
+    return np.cumsum(steps[:n]) > 0
 
 
-def cut_runs(text: str, places: np.ndarray, run: int = RUN, window: int = WINDOW) -> tuple[str, int]:
-    """``text`` without the runs that start at the word positions ``places``, and how many words went."""
+def cut_runs(text: str, places: np.ndarray, window: int = WINDOW) -> tuple[str, int]:
+    """``text`` without the words at ``places``, and how many words went."""
     column = pa.array([text], pa.large_string())
     raw, found = text_bytes(column)[0], words(column)
     n = len(found.starts)
-    steps = np.zeros(n + 1, np.int64)
-    np.add.at(steps, places, 1)
-    np.add.at(steps, np.minimum(places + run, n), -1)
-    gone = np.cumsum(steps[:n]) > 0
+    gone = covered(n, places[places & 1 == 0])
     # Word positions at which a text line starts.
     breaks = np.searchsorted(found.starts, np.flatnonzero(raw == 10))
     lines = np.unique(np.concatenate([[0, n], breaks]))
@@ -120,6 +163,7 @@ def cut_runs(text: str, places: np.ndarray, run: int = RUN, window: int = WINDOW
         before = lines[np.searchsorted(lines, a, "right") - 1]
         after = lines[np.searchsorted(lines, b)]
         gone[before if a - before < window else a : after if after - b < window else b] = True
+    gone |= covered(n, places[places & 1 == 1])
     edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
     kept, at = [], 0
     for a, b in zip(edges[::2], edges[1::2]):
@@ -130,10 +174,10 @@ def cut_runs(text: str, places: np.ndarray, run: int = RUN, window: int = WINDOW
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with later copies of shared passages deleted from ``text``, plus ``removed_words``.
+    """``docs`` with later copies of shared lines and passages deleted from ``text``, plus ``removed_words``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns stay as they are, except that an existing
-    ``removed_words`` is replaced.  Null texts stay null; texts under 50 words are never changed.
+    ``removed_words`` is replaced.  Null texts stay null; texts under five words are never changed.
     Of repeated rows the first stays whole.  Rows are told apart by their place in the table, so
     ``docs`` should be read from stored files, which give the same places every time.
     """

@@ -97,6 +97,14 @@ def gram_counts(text: pa.Array, bins: int, fold_case: bool = True) -> np.ndarray
     return out
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One hash for every run of neighbouring values from a start to a stop; mix it before comparing by size."""
+    n = len(hashes)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power(_BASE, n), out=total[1:])
+    return (total[stops] - total[starts]) * _power(_INVERSE, n)[starts]
+
+
 def running_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every run of ``size`` neighbouring values; mix it before comparing by size."""
     n = len(hashes)

@@ -113,6 +113,22 @@ def test_later_copies_of_passages_go(spark):
     assert repeats.without_repeats(table(spark, [])).count() == 0
 
 
+def test_later_copies_of_lines_go(spark):
+    draw = random.Random(14)
+    own = [sentence(draw, 9) for _ in range(8)]
+    line, short = sentence(draw, 7), [sentence(draw, 2) for _ in range(4)]
+    texts = [
+        "\n".join([own[0], line, own[1], *short, own[2]]),
+        "\n".join([own[3], line, own[4]]),
+        "\n".join([line, own[5], *short]),
+        "\n".join([own[6], short[0], own[7] + " " + line]),  # too short, and not a whole line
+    ]
+    got = {r["doc_id"]: r for r in repeats.without_repeats(table(spark, texts)).collect()}
+    assert [got[i]["text"].split("\n") for i in (0, 3)] == [texts[i].split("\n") for i in (0, 3)]
+    assert got[1]["text"].split("\n") == [own[3], own[4]] and got[2]["text"].split() == own[5].split()
+    assert [got[i]["removed_words"] for i in range(4)] == [0, 7, 15, 0]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     base = sentence(draw, 120).split()
