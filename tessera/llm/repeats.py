@@ -6,8 +6,9 @@ neighbours, so every repeated run of whole lines with five words or more is foun
 Passages inside lines are found by winnowing.  Every run of 38 consecutive words is hashed,
 wherever it starts.  Of every 13 neighbouring hashes the smallest is a fingerprint, so two texts
 that share 50 words or more are sure to share a fingerprint.  A hash's first place (smallest ``doc_id``, then position)
-stays; at all later places its words are deleted.  Matches that touch or overlap form one run,
-which is extended both ways to the end of the text line if fewer than 13 words lie between.
+stays; at all later places its words are deleted.  Where a run of overlapping fingerprints begins
+and ends, the words next to it are compared with those next to the first place, and go as long as
+they agree.  That finds the whole passage, as it reaches at most 12 words further.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.packing import by_bucket, map_text, pack, unpack
-from tessera.llm.tables import read_text_table
+from tessera.llm.tables import read_text_table, stored
 from tessera.llm.textarrays import mix64, pieces, running_hashes, span_hashes, text_bytes, words
 
 RUN, WINDOW = 38, 13
@@ -83,7 +84,9 @@ def line_hashes(text: pa.Array, least: int = LINE_WORDS) -> tuple[np.ndarray, np
 
 
 def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
-    """``row, place`` of every line hash and fingerprint that occurs earlier in the table.
+    """``row, place, hash, first`` of every line hash and fingerprint that occurs earlier in the table.
+
+    For fingerprints, the first place of each is there as well, marked as ``first``.
 
     A place is the word position times 2^32, plus twice the number of words, plus 1 for lines.
 
@@ -102,6 +105,7 @@ def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
         order = np.lexsort((places, row_ids[rows], doc_ids[rows], hashes, hashes % buckets))
         hashes, rows, places = hashes[order], rows[order], places[order]
         again = np.diff(hashes, prepend=-1) == 0
+        copied = np.append(again[1:], False)
         out = []
         for repeated in (False, True):
             part = np.flatnonzero(again == repeated)
@@ -110,34 +114,80 @@ def _later_places(docs: DataFrame, buckets: int) -> DataFrame:
                 out.append(
                     {
                         "bucket": bucket if not repeated else int((bucket + row_ids[0]) % buckets),
+                        "home": bucket,
                         "repeated": repeated,
-                        "hashes": None if repeated else pack(values),
+                        "copied": None if repeated else copied[chosen].tobytes(),
+                        "hashes": pack(values),
                         "rows": row_ids[rows[chosen]].tobytes(),
                         "docs": None if repeated else doc_ids[rows[chosen]].tobytes(),
                         "places": places[chosen].tobytes(),
                     }
                 )
-        kinds = [("bucket", pa.int64()), ("repeated", pa.bool_()), *[(c, pa.binary()) for c in ("hashes", "rows", "docs", "places")]]
+        kinds = [("bucket", pa.int64()), ("home", pa.int64()), ("repeated", pa.bool_()), *[(c, pa.binary()) for c in ("copied", "hashes", "rows", "docs", "places")]]
         return pa.RecordBatch.from_pylist(out, pa.schema(kinds))
 
     def compare(sent: pd.DataFrame) -> pd.DataFrame:
         join = lambda frame, column, kind: np.concatenate([np.zeros(0, kind), *[np.frombuffer(v, kind) for v in frame[column]]])
-        new = sent[~sent.repeated]
-        hashes = np.concatenate([np.zeros(0, np.int64), *[unpack(v) for v in new.hashes]])
+        whole = lambda frame: np.concatenate([np.zeros(0, np.int64), *[unpack(v) * buckets + b for v, b in zip(frame.hashes, frame.home)]])
+        new, old = sent[~sent.repeated], sent[sent.repeated]
+        hashes, copied = whole(new), join(new, "copied", "?")
         rows, docs, places = join(new, "rows", "<i8"), join(new, "docs", "<i8"), join(new, "places", "<i8")
         order = np.lexsort((places, rows, docs, hashes))
-        later = order[np.diff(hashes[order], prepend=-1) == 0]
-        old = sent[sent.repeated]
+        again = np.diff(hashes[order], prepend=-1) == 0
+        later, first = order[again], np.flatnonzero(~again)
+        if len(first):
+            some = np.logical_or.reduceat(copied[order] | again, first)
+            first = order[first[some]]
+            first = first[places[first] & 1 == 0]
+        old_rows = join(old, "rows", "<i8")
         return pd.DataFrame(
             {
-                "row": np.concatenate([rows[later], join(old, "rows", "<i8")]),
-                "place": np.concatenate([places[later], join(old, "places", "<i8")]),
+                "row": np.concatenate([rows[later], old_rows, rows[first]]),
+                "place": np.concatenate([places[later], join(old, "places", "<i8"), places[first]]),
+                "hash": np.concatenate([hashes[later], whole(old), hashes[first]]),
+                "first": np.repeat([False, True], [len(later) + len(old_rows), len(first)]),
             }
         )
 
-    schema = "bucket long, repeated boolean, hashes binary, rows binary, docs binary, places binary"
+    schema = "bucket long, home long, repeated boolean, copied binary, hashes binary, rows binary, docs binary, places binary"
     sent = map_text(docs.select("text", "row", "doc_id"), schema, send)
-    return sent.groupBy("bucket").applyInPandas(compare, "row long, place long")
+    return sent.groupBy("bucket").applyInPandas(compare, "row long, place long, hash long, first boolean")
+
+
+def _neighbours(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``row, at, begins, ends, before, after`` where runs of overlapping fingerprints begin or end.
+
+    ``before`` and ``after`` hold the hashes of the words next to the fingerprint's first place.
+    """
+    fingerprint = found.filter(F.col("place") % 2 == 0).withColumn("at", F.shiftright("place", 32))
+    in_order = Window.partitionBy("row").orderBy("at")
+    apart = lambda gap: F.coalesce(gap > RUN, F.lit(True))
+    edges = (
+        fingerprint.filter(~F.col("first"))
+        .withColumn("begins", apart(F.col("at") - F.lag("at").over(in_order)))
+        .withColumn("ends", apart(F.lead("at").over(in_order) - F.col("at")))
+        .filter("begins or ends")
+        .select("row", "at", "hash", "begins", "ends")
+    )
+    firsts = fingerprint.filter("first").join(edges.select("hash").distinct(), "hash", "left_semi")
+    wanted = firsts.groupBy("row").agg(F.collect_list("at").alias("places"), F.collect_list("hash").alias("hashes"))
+
+    def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for text, places, hashes in zip(frame.text, frame.places, frame.hashes):
+                own = words(pa.array([text], pa.large_string())).hashes
+                before = [own[max(at - WINDOW + 1, 0) : at].tobytes() for at in places]
+                after = [own[at + RUN : at + RUN + WINDOW - 1].tobytes() for at in places]
+                yield pd.DataFrame({"hash": hashes, "before": before, "after": after})
+
+    texts = docs.select("row", "text").join(wanted, "row").select("text", "places", "hashes")
+    return edges.join(texts.mapInPandas(look, "hash long, before binary, after binary"), "hash").drop("hash")
+
+
+def agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values are equal from the start on."""
+    n = min(len(a), len(b))
+    return int(np.argmin(np.append(a[:n] == b[:n], False)))
 
 
 def covered(n: int, places: np.ndarray) -> np.ndarray:
@@ -149,21 +199,18 @@ def covered(n: int, places: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def cut_runs(text: str, places: np.ndarray, window: int = WINDOW) -> tuple[str, int]:
-    """``text`` without the words at ``places``, and how many words went."""
+def cut_runs(text: str, places: np.ndarray, neighbours: list[dict]) -> tuple[str, int]:
+    """``text`` without the words at ``places`` and those next to them that repeat too, and how many words went."""
     column = pa.array([text], pa.large_string())
     raw, found = text_bytes(column)[0], words(column)
     n = len(found.starts)
-    gone = covered(n, places[places & 1 == 0])
-    # Word positions at which a text line starts.
-    breaks = np.searchsorted(found.starts, np.flatnonzero(raw == 10))
-    lines = np.unique(np.concatenate([[0, n], breaks]))
-    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
-    for a, b in zip(edges[::2], edges[1::2]):
-        before = lines[np.searchsorted(lines, a, "right") - 1]
-        after = lines[np.searchsorted(lines, b)]
-        gone[before if a - before < window else a : after if after - b < window else b] = True
-    gone |= covered(n, places[places & 1 == 1])
+    gone = covered(n, places)
+    for side in neighbours:
+        at, end = side["at"], side["at"] + RUN
+        if side["begins"]:
+            gone[at - agreeing(found.hashes[:at][::-1], np.frombuffer(side["before"], np.uint64)[::-1]) : at] = True
+        if side["ends"]:
+            gone[end : end + agreeing(found.hashes[end:], np.frombuffer(side["after"], np.uint64))] = True
     edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
     kept, at = [], 0
     for a, b in zip(edges[::2], edges[1::2]):
@@ -183,15 +230,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    found = _later_places(
-        numbered.select("text", F.col("_row").alias("row"), F.col("doc_id").cast("long")), max(1, chars // BUCKET_CHARS)
-    )
-    places = found.groupBy("row").agg(F.collect_list("place").alias("_places"))
+    texts = numbered.select("text", F.col("_row").alias("row"), F.col("doc_id").cast("long"))
+    found = stored(_later_places(texts, max(1, chars // BUCKET_CHARS)), "repeated-places")
+    sides = _neighbours(texts, found).groupBy("row").agg(F.collect_list(F.struct("at", "begins", "ends", "before", "after")).alias("_sides"))
+    places = found.filter(~F.col("first")).groupBy("row").agg(F.collect_list("place").alias("_places")).join(sides, "row", "left")
 
     @arrow_udf("struct<text:string,removed:long>")
-    def cut(text: pa.Array, places: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, places: pa.Array, sides: pa.Array) -> pa.Array:
         # Rows without a repeated place arrive as nulls, so their texts aren't moved.
-        done = [cut_runs(t.as_py(), np.array(p.as_py())) if t.is_valid else (None, 0) for t, p in zip(text, places)]
+        done = [
+            cut_runs(t.as_py(), np.array(p.as_py()), s.as_py() or []) if t.is_valid else (None, 0) for t, p, s in zip(text, places, sides)
+        ]
         return pa.StructArray.from_arrays(
             [pa.array([d[0] for d in done], pa.string()), pa.array([d[1] for d in done], pa.int64())], ["text", "removed"]
         )
@@ -199,7 +248,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     joined = numbered.join(places, F.col("_row") == F.col("row"), "left").drop("row")
     untouched = F.struct(F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("removed"))
     repeated = F.when(F.col("_places").isNotNull(), F.col("text"))
-    edited = joined.withColumn("_cut", F.when(F.col("_places").isNull(), untouched).otherwise(cut(repeated, "_places")))
+    edited = joined.withColumn("_cut", F.when(F.col("_places").isNull(), untouched).otherwise(cut(repeated, "_places", "_sides")))
     keep = [c for c in docs.columns if c != "removed_words"]
     return edited.select(
         *[F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in keep], F.col("_cut.removed").alias("removed_words")

@@ -113,6 +113,17 @@ def test_later_copies_of_passages_go(spark):
     assert repeats.without_repeats(table(spark, [])).count() == 0
 
 
+def test_passages_go_up_to_the_last_word_that_agrees(spark):
+    draw = random.Random(15)
+    shared = sentence(draw, 50)
+    own = [sentence(draw, n, "uvwxyz") for n in (70, 60, 5, 4, 40, 3, 50, 6)]
+    # The passage stands within lines, a few words from their ends.
+    texts = [f"{a} {shared} {b}" for a, b in zip(own[::2], own[1::2])]
+    got = {r["doc_id"]: r for r in repeats.without_repeats(table(spark, texts)).collect()}
+    assert [got[i]["text"] for i in range(4)] == [texts[0], *(f"{a} {b}" for a, b in zip(own[2::2], own[3::2]))]
+    assert [got[i]["removed_words"] for i in range(4)] == [0, 50, 50, 50]
+
+
 def test_later_copies_of_lines_go(spark):
     draw = random.Random(14)
     own = [sentence(draw, 9) for _ in range(8)]
