@@ -2,8 +2,8 @@
 
 Every pair holds a text of label 1 and one of label 0.  The chance that the first is preferred is
 the logistic function of the difference of their scores, and scores are linear in the texts'
-features, so the weights follow from the logistic loss on feature differences.  The threshold
-between good and poor is a quantile of the scores of the labelled sample.
+features, so the weights follow from the logistic loss on feature differences.  The weights are
+fitted to a sample; the threshold between good and poor is a quantile of all labelled texts' scores.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.linear import fit_linear, sample_per_label
-from tessera.llm.tables import fold_of, read_text_table
+from tessera.llm.tables import fold_of, read_text_table, stored
 from tessera.llm.textarrays import gram_counts, pieces
 
 BINS = 4096
@@ -36,7 +36,7 @@ def text_features(text: pa.Array) -> np.ndarray:
 class QualityModel:
     """Linear scores with a threshold; ``score`` maps them to 0..1 so that 0.5 is the threshold."""
 
-    def __init__(self, x: np.ndarray, label: np.ndarray, share_poor: float, pairs: int = PAIRS):
+    def __init__(self, x: np.ndarray, label: np.ndarray, pairs: int = PAIRS):
         self.weights, self.threshold, self.scale = np.zeros(BINS + 4, np.float32), 0.0, 1.0
         good, poor = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
         if not len(good) or not len(poor):
@@ -49,32 +49,51 @@ class QualityModel:
             for i in range(0, pairs, batch)
         ]
         self.weights = np.mean(fits, axis=0).astype(np.float32)
-        scores = x @ self.weights
-        # Quantile of the scores at the share of poor texts, each label weighted as in the whole table.
-        weight = np.where(label == 1, (1 - share_poor) / len(good), share_poor / len(poor))
-        order = np.argsort(scores)
-        place = int(np.searchsorted(np.cumsum(weight[order]), share_poor - 1e-9))
-        place = min(place, len(order) - 2)
-        self.threshold = float(scores[order[place : place + 2]].mean())
-        self.scale = 4 / max(float(scores.std()), 1e-9)
+
+    def set_threshold(self, scores: DataFrame, poor: int) -> None:
+        """Put the threshold where ``poor`` of the ``raw`` scores of labelled texts are below it."""
+        last = value_at(scores, "raw", poor - 1)
+        reached = F.col("raw") <= last
+        up_to, above, spread = scores.agg(F.count_if(reached), F.min(F.when(~reached, F.col("raw"))), F.stddev_pop("raw")).first()
+        self.threshold = last if up_to > poor or above is None else (last + above) / 2
+        self.scale = 4 / max(spread, 1e-9)
+
+    def raw(self, text: Column) -> Column:
+        """The linear score, before threshold and scale."""
+        weights = self.weights
+
+        @arrow_udf("double")
+        def raw(text: pa.Array) -> pa.Array:
+            found = [text_features(text[a:b]) @ weights for a, b in pieces(text)]
+            return pa.array(np.concatenate([*found, np.zeros(0)]), pa.float64())
+
+        return raw(text)
 
     def score(self, text: Column) -> Column:
         """How likely the text is of label 1, from 0 to 1; null counts as the empty text."""
-        model = self
+        margin = self.scale * (self.raw(text) - self.threshold)
+        return 1 / (1 + F.exp(-F.greatest(F.least(margin, F.lit(60.0)), F.lit(-60.0))))
 
-        @arrow_udf("double")
-        def score(text: pa.Array) -> pa.Array:
-            raw = [text_features(text[a:b]) @ model.weights for a, b in pieces(text)]
-            margin = model.scale * (np.concatenate([*raw, np.zeros(0)]) - model.threshold)
-            return pa.array(1 / (1 + np.exp(-np.clip(margin, -60, 60))), pa.float64())
 
-        return score(text)
+def value_at(rows: DataFrame, column: str, place: int, bins: int = 1000) -> float:
+    """The value at ``place`` (from 0) of the sorted column, found by counting in ever narrower bins."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    while low < high:
+        bin_of = F.floor((F.col(column) - low) / ((high - low) / bins))
+        counted = rows.filter(F.col(column).between(low, high)).groupBy(bin_of.alias("bin"))
+        for r in sorted(counted.agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high")).collect()):
+            if place < r["n"]:
+                low, high = r["low"], r["high"]
+                break
+            place -= r["n"]
+    return low
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Learn from about ``per_label`` texts of each label 0 and 1; other labels and nulls are ignored.
+    """Fit the weights to about ``per_label`` texts of each label 0 and 1; other labels and nulls are ignored.
 
-    If a label is missing altogether, every text scores 0.5.
+    Rows are sampled by ``doc_id``, or by their place in the table if there is none, so copies of a
+    text are sampled one by one.  If a label is missing altogether, every text scores 0.5.
     """
 
     @arrow_udf("binary")
@@ -82,13 +101,17 @@ def train(docs: DataFrame, text: str = "text", label: str = "quality", per_label
         rows = (row for a, b in pieces(text) for row in text_features(text[a:b]))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    rows = docs.select(F.col(label).cast("int").alias("_mark"), F.coalesce(text, F.lit("")).alias("_text"))
+    key = F.col("doc_id") if "doc_id" in docs.columns else F.monotonically_increasing_id()
+    rows = docs.select(F.col(label).cast("int").alias("_mark"), F.coalesce(text, F.lit("")).alias("_text"), key.alias("_key"))
     rows = rows.filter(F.col("_mark").isin(0, 1))
-    shares = {r["_mark"]: r["count"] for r in rows.groupBy("_mark").count().collect()}
-    sample = sample_per_label(rows, F.col("_mark"), F.col("_text"), per_label)
+    counts = {r["_mark"]: r["count"] for r in rows.groupBy("_mark").count().collect()}
+    sample = sample_per_label(rows, F.col("_mark"), F.col("_key"), per_label)
     got = sorted(sample.select("_label", features("_text").alias("x")).collect(), key=lambda r: (r["_label"], r["x"]))
     x = np.array([np.frombuffer(r["x"], np.float32) for r in got], dtype=np.float32).reshape(-1, BINS + 4)
-    return QualityModel(x, np.array([r["_label"] for r in got]), shares.get(0, 0) / max(sum(shares.values()), 1))
+    model = QualityModel(x, np.array([r["_label"] for r in got]))
+    if counts.get(0) and counts.get(1):
+        model.set_threshold(stored(rows.select(model.raw(F.col("_text")).alias("raw")), "quality-scores"), counts[0])
+    return model
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,21 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert table(spark, ODD).select(judge.score(quality.F.col("text")).alias("s")).filter("s between 0 and 1").count() == len(ODD)
 
 
+def test_quality_threshold_follows_all_labelled_texts(spark):
+    draw = random.Random(12)
+    copied = sentence(draw, 30)
+    texts = [(copied if i % 3 == 0 else sentence(draw, 30, "abcdefgh" if i % 4 else "efghijkl"), int(i % 4 > 0)) for i in range(900)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    model = quality.train(rows, per_label=60)
+    scores = sorted(r["s"] for r in rows.select(model.raw(quality.F.col("text")).alias("s")).collect())
+    poor = sum(not mark for _, mark in texts)
+    assert model.threshold == pytest.approx((scores[poor - 1] + scores[poor]) / 2, abs=1e-6)
+    sample = quality.sample_per_label(rows, quality.F.col("quality"), quality.F.col("doc_id"), 60)
+    assert 0 < sample.filter(quality.F.col("text") == copied).count() < 80
+    numbers = spark.createDataFrame([(float(v),) for v in [3, 1, 1, 1, 1e9, -5, 2.5]], "v double")
+    assert [quality.value_at(numbers, "v", i) for i in range(7)] == [-5, 1, 1, 1, 2.5, 3, 1e9]
+
+
 def test_fingerprints(spark):
     draw = random.Random(3)
     texts = [". ".join(sentence(draw, 8) for _ in range(40)), *ODD]
