@@ -37,12 +37,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of near-duplicates.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows are told apart by their place in the table, so rows that share an id but not their text
+    all stay.  So do rows without an id.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.filter("doc_id is null"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    named = rows.filter("doc_id is not null")
+    groups = near_duplicates.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(named.select("_row", F.col("doc_id").alias("_id")), "_row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row"))["_row"].alias("_row")).select("_row")
+    return named.join(kept, "_row", "left_semi").select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tessera.llm import bpe, fingerprints, katz, language, mixing, near_duplicates, pages, quality, repeats, topk
 from tessera.llm.components import connected
 
@@ -184,6 +185,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_but_not_their_text_stay(spark, tmp_path):
+    draw = random.Random(13)
+    a, b, c = (sentence(draw, 60) for _ in range(3))
+    rows = [(5, a), (5, b), (3, b), (7, c), (7, c), (None, a), (8, ""), (9, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "rows"))
+    left = corpus_pipeline.remove_near_duplicates(spark, spark.read.parquet(str(tmp_path / "rows")), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(5, a), (3, b), (7, c), (None, a), (8, ""), (9, None)])
+
+
 def test_components_of_chains_stars_and_single_links(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 400)]
