@@ -14,6 +14,7 @@ repeated or lost task leaves no trace in the data.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -34,14 +35,22 @@ from tokenizers import Tokenizer
 from tessera.config import work_dir
 from tessera.llm.packing import map_text
 from tessera.llm.tables import read_text_table
+from tessera.llm.textarrays import pieces, span_hashes, text_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
 LENGTH = 2048
 BATCH = 256  # sequences
 LISTING = "files.json"
-# Before a single space between two other characters, byte-level BPE always starts a new word.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
+BATCHED = 10_000  # pieces of text encoded at a time
+REMEMBERED = 1_000_000
+
+# Bytes that no letter holds, and bytes that no white space begins with.
+_LETTER, _OTHER, _SOLID = (np.zeros(257, dtype=bool) for _ in range(3))
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_OTHER[:128] = ~_LETTER[:128]
+_SOLID[33:127] = _SOLID[195:245] = True
+_SOLID[[0xE1, 0xE2, 0xE3]] = False
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -207,19 +216,75 @@ class TokenFiles(DataSource):
         return _Writer(self.options["path"], int(self.options["length"]), int(self.options["vocabulary"]))
 
 
-def encode_all(texts: list[str], tokenizer: Tokenizer) -> list[np.ndarray]:
-    """Ids of whole texts.  Texts are cut where a new word starts for sure, and equal pieces are encoded once."""
-    codes: dict[str, int] = {}
-    cut = [np.array([codes.setdefault(piece, len(codes)) for piece in WORD_START.split(text)]) for text in texts]
-    found = [e.ids for e in tokenizer.encode_batch_fast(list(codes), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in found], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    flat = np.fromiter(itertools.chain.from_iterable(found), "<u4", int(sizes.sum()))
-    out = []
-    for pieces in cut:
-        long = sizes[pieces]
-        out.append(flat[np.repeat(starts[pieces] - np.cumsum(long) + long, long) + np.arange(long.sum())])
-    return out
+def word_starts(raw: np.ndarray) -> np.ndarray:
+    """Where in UTF-8 text byte-level BPE starts a new word for sure, whatever stands before or after.
+
+    That is so before a space that something else follows, and where ASCII letters end.
+    """
+    starts = np.zeros(len(raw), dtype=bool)
+    starts[:-1] = (raw[:-1] == 32) & _SOLID[raw[1:]]
+    starts[1:] |= _LETTER[raw[:-1]] & _OTHER[raw[1:]]
+    return starts
+
+
+class Encoder:
+    """Encodes texts with the tokenizers library, each distinct piece of text once.
+
+    Pieces are known by a 64-bit hash.  ``known`` holds the sorted hashes, ``place`` and ``size`` where
+    in ``ids`` their ids are; all are dropped when there are more than ``REMEMBERED``.
+    """
+
+    def __init__(self, description: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
+        self.tokenizer = Tokenizer.from_str(description)
+        self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.place, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, hashes: np.ndarray, words: Iterator[str]) -> None:
+        found = [self.ids]
+        sizes = []
+        while some := list(itertools.islice(words, BATCHED)):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes += map(len, ids)
+            found.append(np.fromiter(itertools.chain.from_iterable(ids), "<u4"))
+        size = np.array(sizes, np.int64)
+        place = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate(found)
+        hashes, place, size = np.append(self.known, hashes), np.append(self.place, place), np.append(self.size, size)
+        order = np.argsort(hashes)
+        self.known, self.place, self.size = hashes[order], place[order], size[order]
+
+    def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids start (one more entry at the end)."""
+        raw, at = text_bytes(text)
+        if not len(raw):
+            return self.ids[:0], at
+        begins = word_starts(raw)
+        begins[at[:-1][np.diff(at) > 0]] = True
+        starts = np.flatnonzero(begins)
+        stops = np.append(starts[1:], len(raw))
+        hashes, first, code = np.unique(
+            span_hashes(raw.astype(np.uint64) + np.uint64(1), starts, stops), return_index=True, return_inverse=True
+        )
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        data = raw.tobytes()
+        self.learn(hashes[new], (data[a:b].decode() for a, b in zip(starts[first[new]], stops[first[new]])))
+        entry = np.searchsorted(self.known, hashes)[code]
+        size = self.size[entry]
+        end = np.cumsum(size)
+        return self.ids[np.repeat(self.place[entry] - end + size, size) + np.arange(end[-1])], np.append(0, end)[np.searchsorted(starts, at)]
+
+
+@functools.lru_cache(maxsize=1)
+def encoder_of(description: str) -> Encoder:
+    """The encoder of a Python worker, which keeps what it knows from task to task."""
+    return Encoder(description)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -229,16 +294,13 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFr
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         described = docs.sparkSession.sparkContext.broadcast(file.read())
-    held: list[Tokenizer] = []  # one per Python worker
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not held:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-            held.append(Tokenizer.from_str(described.value))
-            held[0].encode_special_tokens = True
-        found = encode_all([t or "" for t in batch.column(0).to_pylist()], held[0])
-        ids = [np.append(f, np.uint32(end_id)).astype("<u4").tobytes() for f in found]
-        return pa.record_batch([batch.column(1), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        encoder, out = encoder_of(described.value), []
+        for start, stop in pieces(batch.column(0)):
+            ids, at = encoder.encode(batch.column(0)[start:stop])
+            out += [np.append(ids[a:b], np.uint32(end_id)).astype("<u4").tobytes() for a, b in zip(at[:-1], at[1:])]
+        return pa.record_batch([batch.column(1), pa.array(out, pa.binary())], names=["doc_id", "ids"])
 
     return map_text(docs.select("text", F.col("doc_id").cast("long")), "doc_id long, ids binary", run)
 
