@@ -30,7 +30,7 @@ from tessera.operators.topk import top_k_per_group
 SHARE = 1_000_000_000
 SHARD_BYTES = 16 << 20  # terms in one transducer, in bytes: it has at most as many states
 RUN = 1024  # neighbouring terms that are never parted
-CELLS = 4_000_000  # sources times terms compared in one task
+CELLS = 400_000  # sources times terms compared in one task
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -118,7 +118,7 @@ def vocabulary(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
-    """``lang, source, ordinal, n``: occurrences per source, found by streaming all texts through the vocabulary.
+    """``group, ordinal, n``: occurrences per ``group`` of texts, found by streaming them through the vocabulary.
 
     One pass per shard, so what is broadcast at a time doesn't grow with the vocabulary.
     """
@@ -131,27 +131,25 @@ def recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
             first, parts = held.value
             words = Transducer.from_bytes(parts)
-            lang, langs = _codes(batch.column(1))
-            source, sources = _codes(batch.column(2))
-            rows, ordinals = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            code, groups = _codes(batch.column(1))
+            found = [np.zeros(0, np.int64)]
             for start, stop in pieces(batch.column(0)):
                 raw, starts, stops, row = term_spans(batch.column(0)[start:stop])
                 ordinal = words.ordinals(raw, starts, stops)
-                rows.append(row[ordinal >= 0] + start)
-                ordinals.append(ordinal[ordinal >= 0] + first)
-            row, ordinal = np.concatenate(rows), np.concatenate(ordinals)
-            some, n = _grouped([lang[row], source[row], ordinal])
-            columns = [langs.take(pa.array(lang[row[some]])), sources.take(pa.array(source[row[some]])), pa.array(ordinal[some]), pa.array(n, pa.int64())]
-            return pa.record_batch(columns, names=["lang", "source", "ordinal", "n"])
-
-        sent = map_text(docs.select("text", "lang", "source"), "lang string, source string, ordinal long, n long", count)
-        counted = stored(sent.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")), "divergence-counts")
+                known = ordinal >= 0
+                found.append(code[row[known] + start] * np.int64(1 << 40) + ordinal[known])
+            both, n = np.unique(np.concatenate(found), return_counts=True)
+            columns = [groups.take(pa.array(both >> 40)), pa.array((both & ((1 << 40) - 1)) + first), pa.array(n)]
+            return pa.record_batch(columns, names=["group", "ordinal", "n"])
+
+        sent = map_text(docs.select("text", "group"), "group long, ordinal long, n long", count)
+        counted = stored(sent.groupBy("group", "ordinal").agg(F.sum("n").alias("n")), "divergence-counts")
         held.destroy()
         return counted
 
     numbers = [r["shard"] for r in shards.select("shard").collect()]
     if not numbers:
-        return spark.createDataFrame([], "lang string, source string, ordinal long, n long")
+        return spark.createDataFrame([], "group long, ordinal long, n long")
     return reduce(DataFrame.union, map(passing, sorted(numbers)))
 
 
@@ -179,9 +177,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     kept = stored(term_documents(docs).filter(F.col("n") >= min_docs).select("lang", "term"), "divergence-terms")
     places, shards = vocabulary(kept)
     ordinals = stored(kept.join(places, "term"), "divergence-ordinals")
-    counts = stored(recount(docs, shards).join(ordinals.select("lang", "ordinal"), ["lang", "ordinal"]), "divergence-kept")
-
+    group = F.xxhash64("lang", "source").alias("group")  # counting by a number is cheaper than by two names
     groups = docs.select("lang", "source").distinct()
+    counts = recount(docs.select("text", group), shards).join(groups.select("lang", "source", group), "group").drop("group")
+    counts = stored(counts.join(ordinals.select("lang", "ordinal"), ["lang", "ordinal"]), "divergence-kept")
+
     terms = ordinals.groupBy("lang").agg(F.count("*").alias("terms"))
     own = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
