@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.packing import map_text, pack, unpack
-from tessera.llm.tables import fold_of, read_text_table, stored
+from tessera.llm.tables import fold_of, read_text_table, stored, with_row_key
 from tessera.llm.textarrays import mix64, pieces, words
 
 FREQUENT = 100_000
@@ -310,11 +310,10 @@ class KatzModel:
         Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens, tokens seen
         in training, training tokens, the log10 chance under add-one word counts, and under this
         model.  A null text is an empty one: it has only the end token.  Repeated rows are scored
-        separately; they are told apart by their place in the table, so ``docs`` should be read
-        from stored files, which give the same places every time.
+        separately; they are told apart by ``with_row_key``.
         """
         words_held, total, distinct = self.spark.sparkContext.broadcast(self.frequent), self.train_tokens, self.distinct
-        rows = docs.select("text", F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"))
+        rows = with_row_key(docs.select("text", F.col("doc_id").cast("long")), "row").select("text", "row", "doc_id")
 
         def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
             tokens, at = tokens_of(batch.column(0))

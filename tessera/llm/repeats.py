@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.packing import by_bucket, map_text, pack, unpack
-from tessera.llm.tables import read_text_table, stored
+from tessera.llm.tables import read_text_table, stored, with_row_key
 from tessera.llm.textarrays import mix64, pieces, running_hashes, span_hashes, text_bytes, words
 
 RUN, WINDOW = 38, 13
@@ -225,10 +225,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns stay as they are, except that an existing
     ``removed_words`` is replaced.  Null texts stay null; texts under five words are never changed.
-    Of repeated rows the first stays whole.  Rows are told apart by their place in the table, so
-    ``docs`` should be read from stored files, which give the same places every time.
+    Of repeated rows one stays whole.  Rows are told apart by ``with_row_key``.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = with_row_key(docs, "_row")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     texts = numbered.select("text", F.col("_row").alias("row"), F.col("doc_id").cast("long"))
     found = stored(_later_places(texts, max(1, chars // BUCKET_CHARS)), "repeated-places")
@@ -245,7 +244,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             [pa.array([d[0] for d in done], pa.string()), pa.array([d[1] for d in done], pa.int64())], ["text", "removed"]
         )
 
-    joined = numbered.join(places, F.col("_row") == F.col("row"), "left").drop("row")
+    joined = numbered.join(places.withColumnRenamed("row", "_row"), "_row", "left")
     untouched = F.struct(F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("removed"))
     repeated = F.when(F.col("_places").isNotNull(), F.col("text"))
     edited = joined.withColumn("_cut", F.when(F.col("_places").isNull(), untouched).otherwise(cut(repeated, "_places", "_sides")))

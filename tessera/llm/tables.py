@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells rows apart and stays the same in every job that reads the table.
+
+    Rows read from files are numbered within their file, from a start drawn by its name, so it doesn't
+    matter how files are split over tasks.  Other rows are numbered once, in a stored copy.  Rows of
+    files may be filtered and projected before, but not multiplied.
+    """
+    start = F.xxhash64("_metadata.file_path").bitwiseAND(F.lit((1 << 62) - 1))
+    try:
+        return docs.withColumn(name, start + F.col("_metadata.row_index"))
+    except AnalysisException:  # not read from files
+        return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """Fold of a row: CRC-32 of its id as text, modulo ``folds`` (a null id falls into fold 0)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
