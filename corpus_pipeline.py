@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, language, mixing, near_duplicates, repeats
-from tessera.llm.tables import read_text_table, short_batches, stored
+from tessera.llm.tables import read_text_table, short_batches, stored, with_row_key
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of near-duplicates.
 
-    Rows are told apart by their place in the table, so rows that share an id but not their text
+    Rows are told apart by their place in the files, so rows that share an id but not their text
     all stay.  So do rows without an id.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = with_row_key(docs, "_row")
     named = rows.filter("doc_id is not null")
     groups = near_duplicates.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(named.select("_row", F.col("doc_id").alias("_id")), "_row")
