@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import work_dir
+from tessera.config import ensure_checkpoint_dir, work_dir
 from tessera.plans import commerce as plans
+from tessera.plans import customers as customer_plans
 from tessera.plans import orders as order_plans
-from tessera.plans import reports
+from tessera.plans import related, reports
 from tessera.sources.sinks import read_lines, write_sorted_text, write_table
 from tessera.sources.tables import Tables
 
@@ -124,3 +125,21 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return order_plans.categories_bought_together(t.order_lines, t.shop_products)
+
+
+def customers_by_month_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the monthly summaries, then answer every span from them alone."""
+    path = work_dir(spark, "monthly_customers")
+    customer_plans.add_monthly_customers(Tables(spark, tables_dir).shop_orders, path, "orders")
+    return customer_plans.customers_by_span(spark, path)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    return customer_plans.customer_value_scores(t.shop_orders, t.shop_customers, t.order_lines)
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return related.related_products(t.order_lines, t.shop_products)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import work_dir
+from tessera.config import ensure_checkpoint_dir, work_dir
 from tessera.operators.rank import global_row_number
 from tessera.plans import ratings as plans
-from tessera.plans import reports
+from tessera.plans import related, reports
 from tessera.sources.sinks import read_lines, write_sorted_text, write_table
 from tessera.sources.tables import Tables
 
@@ -191,3 +191,8 @@ def rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_age_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plans.genre_age_band_stats(t.ratings, t.users, t.movies)
+
+
+def movies_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return related.movies_liked_together(Tables(spark, tables_dir).ratings)

@@ -73,3 +73,8 @@ def ingest_hotel_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "hotel_reviews")
     write_table(plans.clean_reviews(Tables(spark, tables_dir).hotel_reviews), out)
     return spark.read.parquet(out)
+
+
+def typical_phrases_by_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plans.typical_phrases(t.aspect_reviews, t.stopwords)

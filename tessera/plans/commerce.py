@@ -203,8 +203,8 @@ def review_score_by_category(
 def delivery_days_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean purchase-to-delivery days per customer country over distinct delivered orders.
 
-    An order counts once in a country.  If its rows there disagree, the earliest purchase, then
-    the earliest delivery, is taken.
+    An order counts once in a country.  If its rows there disagree, the earliest delivery, then
+    the earliest purchase, is taken.
     """
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     done = (
@@ -214,7 +214,7 @@ def delivery_days_by_country(orders: DataFrame, customers: DataFrame) -> DataFra
     )
     countries = customers.select("customer_trx_id", F.col("customer_country").alias("country")).distinct()
     once = done.join(countries, "customer_trx_id").groupBy("order_id", "country").agg(
-        F.min(F.struct(purchase, delivered)).alias("times")
+        F.min(F.struct(delivered, purchase)).alias("times")
     )
     days = (
         F.unix_micros("times.order_delivered_customer_date") - F.unix_micros("times.order_purchase_timestamp")
@@ -369,7 +369,7 @@ WITH d AS (
 ), c AS (SELECT DISTINCT customer_trx_id, customer_country FROM shop_customers),
 ranked AS (
   SELECT c.customer_country AS country, p, dd,
-         row_number() OVER (PARTITION BY order_id, c.customer_country ORDER BY p, dd) AS n
+         row_number() OVER (PARTITION BY order_id, c.customer_country ORDER BY dd, p) AS n
   FROM d JOIN c ON d.customer_trx_id = c.customer_trx_id
 )
 SELECT country, count(*) AS n_orders, avg((epoch_us(dd) - epoch_us(p)) / 86400000000.0) AS avg_days

@@ -67,6 +67,41 @@ def top_words(reviews: DataFrame, k: int = 5) -> DataFrame:
     return top_k(word_counts(reviews), [F.desc("freq"), F.asc("word")], k)
 
 
+def typical_phrases(
+    reviews: DataFrame, stopwords: DataFrame, k: int = 10, allowed: Sequence[str] = ASPECTS
+) -> DataFrame:
+    """The ``k`` two-word phrases most typical of each allowed aspect: aspect, rank, phrase, cnt, score.
+
+    A phrase is two successive tokens, neither a stop word.  ``score`` is the log-likelihood ratio of its
+    counts in the aspect and elsewhere; only phrases more frequent in the aspect are listed.  Phrases
+    are counted per aspect before anything is joined, so stop words are looked up once per phrase.
+    """
+    rows = reviews.filter(F.col("aspect").isin(list(allowed))).select("aspect", tokens("review").alias("words"))
+    pair = lambda word, i: F.struct(word.alias("first"), F.get("words", i + 1).alias("second"))
+    pairs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), pair)
+    counted = rows.select("aspect", F.explode(pairs).alias("p")).groupBy("aspect", "p.first", "p.second").agg(F.count(F.lit(1)).alias("cnt"))
+    stop = stopwords.select("word").distinct()
+    for side in ("first", "second"):
+        counted = counted.join(stop.withColumnRenamed("word", side), side, "left_anti")
+    by_aspect = counted.groupBy("aspect").agg(F.sum("cnt").alias("_aspect"))
+    by_phrase = counted.groupBy("first", "second").agg(F.sum("cnt").alias("_phrase"))
+    everything = by_aspect.agg(F.sum("_aspect")).scalar()
+    joined = counted.join(by_phrase, ["first", "second"]).join(by_aspect, "aspect").withColumn("_all", everything)
+
+    a, phrase, aspect, total = (F.col(c).cast("double") for c in ("cnt", "_phrase", "_aspect", "_all"))
+    part = lambda seen, row, column: F.when(seen > 0, seen * F.ln(seen * total / (row * column))).otherwise(F.lit(0.0))
+    score = 2 * (
+        part(a, phrase, aspect)
+        + part(phrase - a, phrase, total - aspect)
+        + part(aspect - a, total - phrase, aspect)
+        + part(total - phrase - aspect + a, total - phrase, total - aspect)
+    )
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    more = wide("cnt") * (wide("_all") - wide("_aspect")) > (wide("_phrase") - wide("cnt")) * wide("_aspect")
+    rows = joined.filter(more).select("aspect", F.concat_ws(" ", "first", "second").alias("phrase"), "cnt", score.alias("score"))
+    return top_k_per_group(rows, ["aspect"], [F.desc("score"), F.asc("phrase")], k).select("aspect", "rank", "phrase", "cnt", "score")
+
+
 def category_counts(reviews: DataFrame) -> DataFrame:
     """Rows per exact category value (null is one group), without any aspect filter."""
     return review_rows(reviews).groupBy(F.col("category")).agg(F.count(F.lit(1)).alias("total"))
@@ -263,3 +298,28 @@ SELECT id, review, aspect, category, sentiment,
        coalesce(aspect IN {_ALLOWED_SQL}, false) AS aspect_allowed
 FROM {_ROWS_SQL} r
 """
+
+TYPICAL_PHRASES_SQL = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS n, aspect, regexp_extract_all(lower(review), '[^ ",()*]+') AS words
+  FROM aspect_reviews WHERE aspect IN {_ALLOWED_SQL}
+), pairs AS (
+  SELECT aspect, words[i] AS first, words[i + 1] AS second FROM (SELECT *, unnest(range(1, len(words))) AS i FROM rows)
+), counted AS (
+  SELECT aspect, first || ' ' || second AS phrase, count(*)::DOUBLE AS a FROM pairs
+  WHERE first NOT IN (SELECT word FROM stopwords) AND second NOT IN (SELECT word FROM stopwords)
+  GROUP BY aspect, phrase
+), totals AS (
+  SELECT aspect, phrase, a, sum(a) OVER (PARTITION BY phrase) - a AS b, sum(a) OVER (PARTITION BY aspect) AS ta,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY aspect) AS tb
+  FROM counted
+), scored AS (
+  SELECT aspect, phrase, a::BIGINT AS cnt,
+         2 * (a * ln(a * (ta + tb) / ((a + b) * ta)) + CASE WHEN b > 0 THEN b * ln(b * (ta + tb) / ((a + b) * tb)) ELSE 0 END
+              + CASE WHEN ta > a THEN (ta - a) * ln((ta - a) * (ta + tb) / ((ta + tb - a - b) * ta)) ELSE 0 END
+              + CASE WHEN tb > b THEN (tb - b) * ln((tb - b) * (ta + tb) / ((ta + tb - a - b) * tb)) ELSE 0 END) AS score
+  FROM totals WHERE a * tb > b * ta
+)
+SELECT aspect, row_number() OVER (PARTITION BY aspect ORDER BY round(score, 9) DESC, phrase)::INT AS rank, phrase, cnt, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -1,4 +1,4 @@
-"""Typed access to the twelve input tables, stored as ``<folder>/<name>.parquet``.
+"""Typed access to the input tables, stored as ``<folder>/<name>.parquet``.
 
 Each table is read with its Parquet schema and then projected onto the declared column types
 below.  The projection is a no-op cast when the types already agree, so Catalyst still prunes
@@ -21,6 +21,7 @@ SCHEMAS: dict[str, str] = {
     "occupations": "occupation_id bigint, occupation string",
     "hotel_reviews": "id string, review string, aspect string, category string, sentiment string",
     "stopwords": "word string",
+    "aspect_reviews": "review_id bigint, review string, aspect string",
     "shop_customers": (
         "customer_trx_id string, subscriber_id string, subscribe_date date, first_order_date date, "
         "customer_postal_code string, customer_city string, customer_country string, "

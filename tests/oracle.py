@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "ratings", "movies", "users", "occupations", "hotel_reviews", "stopwords", "shop_customers",
-    "shop_orders", "order_lines", "shop_products", "order_reviews", "camera_frames",
+    "shop_orders", "order_lines", "shop_products", "order_reviews", "camera_frames", "aspect_reviews",
 ]
 
 

@@ -98,13 +98,13 @@ def test_an_order_with_disagreeing_rows_counts_once(spark):
 
     day = lambda d: datetime(2024, 1, d)
     orders = spark.createDataFrame(
-        [("o1", "c", "delivered", day(1), day(3), day(4)), ("o1", "c", "delivered", day(1), day(6), day(4))],
+        [("o1", "c", "delivered", day(2), day(3), day(4)), ("o1", "c", "delivered", day(1), day(6), day(4))],
         "order_id string, customer_trx_id string, order_status string, order_purchase_timestamp timestamp, "
         "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp",
     )
     customers = spark.createDataFrame([("c", "Germany")], "customer_trx_id string, customer_country string")
     lines = spark.createDataFrame([("s", "o1"), ("s", "o1")], "seller_id string, order_id string")
-    assert [tuple(r) for r in plans.delivery_days_by_country(orders, customers).collect()] == [("Germany", 1, 2.0)]
+    assert [tuple(r) for r in plans.delivery_days_by_country(orders, customers).collect()] == [("Germany", 1, 1.0)]  # the earliest delivery
     assert [tuple(r) for r in plans.seller_delivery_lateness(orders, lines).collect()] == [("s", 1, 1, 1.0)]
 
 

@@ -75,3 +75,47 @@ def test_ids_beyond_32_bits_and_unknown_movies(spark):
     assert set(got) == {u for u, *_ in rows}
     assert all(len(found) == 3 and all((u, m) not in seen and m >= big for m in found) for u, found in got.items())
     assert plans.rating_factorization(ratings).filter("prediction is null or isnan(prediction)").count() == 0
+
+
+def test_aspects_are_told_apart_on_held_out_reviews(spark, sf_dir):
+    predictions = jobs.aspect_classifier(spark, sf_dir)
+    rows = jobs.Tables(spark, sf_dir).aspect_reviews.filter(F.col("aspect").isin(plans.ASPECTS) & (F.col("review_id") % 5 == 0))
+    assert predictions.count() == rows.count()
+    assert predictions.filter(~F.col("predicted").isin(plans.ASPECTS) | ~F.col("p_predicted").between(0, 1)).count() == 0
+    assert plans.accuracy(predictions, "aspect") >= 0.80
+
+
+def test_late_deliveries_score_higher_on_held_out_orders(spark, sf_dir):
+    predictions = jobs.late_delivery_classifier(spark, sf_dir)
+    orders = jobs.Tables(spark, sf_dir).shop_orders
+    assert predictions.count() == plans.handover_rows(orders).filter(plans.held_out("order_id", ("0", "1", "2"))).count()
+    assert predictions.filter((F.col("p_late") >= 0.5) != F.col("predicted_late")).count() == 0
+    assert plans.ranking_quality(predictions, "late", "p_late") >= 0.80
+
+
+def test_delivery_features_leave_out_what_happens_later(spark, sf_dir):
+    orders = jobs.Tables(spark, sf_dir).shop_orders
+    later = orders.withColumn("order_delivered_customer_date", F.col("order_delivered_customer_date") + F.expr("INTERVAL 90 DAYS"))
+    features = lambda df: sorted(map(tuple, plans.handover_rows(df).drop("late").collect()))
+    assert features(orders) == features(later)
+
+
+def test_ranking_quality_counts_ties_half(spark):
+    rows = spark.createDataFrame([(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "late boolean, p double")
+    assert plans.ranking_quality(rows, "late", "p") == 0.875
+
+
+def test_themes_follow_the_aspects_that_texts_speak_of(spark, data_root):
+    from pyspark.sql import Window
+
+    t = jobs.Tables(spark, f"{data_root}/sf0.1")
+    themes = jobs.review_themes(spark, f"{data_root}/sf0.1")
+    assert themes.count() == t.aspect_reviews.count()
+    assert themes.filter("theme is not null and (theme not between 0 and 9 or weight not between 0 and 1)").count() == 0
+    empty = t.aspect_reviews.filter("coalesce(review, '') = ''").select("review_id")
+    assert themes.join(empty, "review_id").filter("theme is not null").count() == 0
+    known = t.aspect_reviews.filter(F.col("aspect").isin(plans.ASPECTS) & (F.col("review") != "")).select("review_id", "aspect").distinct()
+    counts = known.join(themes.distinct(), "review_id").groupBy("theme", "aspect").count()
+    best = F.max("count").over(Window.partitionBy("theme"))
+    hits = counts.withColumn("best", best).filter("theme is not null and count = best").agg(F.sum("count")).first()[0]
+    assert hits >= 0.55 * known.count()

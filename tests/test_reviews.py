@@ -21,6 +21,7 @@ CASES = [
     (jobs.top_words_by_aspect, plans.TOP_WORDS_BY_ASPECT_SQL),
     (jobs.review_length_by_sentiment, plans.REVIEW_LENGTH_BY_SENTIMENT_SQL),
     (jobs.ingest_hotel_reviews, plans.CLEAN_REVIEWS_SQL),
+    (jobs.typical_phrases_by_aspect, plans.TYPICAL_PHRASES_SQL),
 ]
 
 
@@ -79,3 +80,12 @@ def test_approximate_words_meet_their_bounds(spark, sf_dir):
     for sentiment, value in est.items():
         n = len(truth.get(sentiment, ()))
         assert abs(value - n) <= 0.05 * n
+
+
+def test_phrases_skip_stop_words_and_prefer_their_own_aspect(spark):
+    rows = [("COMFORT", "Soft bed, soft bed"), ("COMFORT", "the soft bed, the soft bed"), ("PRICES", "cheap room soft bed"), ("PRICES", None), ("PRICES", "cheap"), ("other", "soft bed")]
+    reviews = spark.createDataFrame([(i, text, aspect) for i, (aspect, text) in enumerate(rows)], "review_id long, review string, aspect string")
+    got = plans.typical_phrases(reviews, spark.createDataFrame([("the",), ("the",)], "word string")).collect()
+    assert sorted((r.aspect, r["rank"], r.phrase, r.cnt) for r in got) == [
+        ("COMFORT", 1, "soft bed", 4), ("COMFORT", 2, "bed soft", 1), ("PRICES", 1, "cheap room", 1), ("PRICES", 2, "room soft", 1),
+    ]

@@ -72,3 +72,13 @@ def test_frame_files_and_topic_options(spark, scratch):
     rows = sorted((r.frame_id, bytes(r.image)) for r in read_frame_files(spark, folder).collect())
     assert rows == [(3, b"\xff\xd8\x03"), (4, b"\xff\xd8\x04")]
     assert topic_options("broker:9092", "frames")["subscribe"] == "frames"
+
+
+def test_console_sink_shows_every_row(spark, tmp_path):
+    from tessera.sources.sinks import console_stream
+    from tessera.streaming.jobs import run_to_end
+
+    spark.createDataFrame([("shown",), ("too",)], "line string").write.parquet(str(tmp_path / "in"))
+    query = run_to_end(console_stream(spark.readStream.schema("line string").parquet(str(tmp_path / "in"))), str(tmp_path / "checkpoint"))
+    progress = query.recentProgress[0]
+    assert "ConsoleTable" in progress["sink"]["description"] and progress["numInputRows"] == 2
