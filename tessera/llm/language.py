@@ -109,7 +109,8 @@ class LanguageModel:
 def train(docs: DataFrame, text: str = "text", label: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn the labels found in ``docs`` from about ``per_language`` texts of each.
 
-    Null labels and texts are not learned from.  Without any labelled text every prediction is ``und``.
+    Texts are sampled by ``doc_id``, so copies of a text are drawn one by one.  Null labels and texts are
+    not learned from.  Without any labelled text every prediction is ``und``.
     """
 
     @arrow_udf("binary")
@@ -117,8 +118,8 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", per_language
         rows = (row for a, b in pieces(text) for row in _unit_rows(text[a:b]))
         return pa.array([row.astype(np.float16).tobytes() for row in rows], pa.binary())
 
-    rows = docs.select(F.col(label).alias("_name"), F.col(text).alias("_text")).filter(F.col("_text").isNotNull())
-    sample = sample_per_label(rows, F.col("_name"), F.col("_text"), per_language)
+    rows = docs.select(F.col(label).alias("_name"), F.col(text).alias("_text"), "doc_id").filter(F.col("_text").isNotNull())
+    sample = sample_per_label(rows, F.col("_name"), F.col("doc_id"), per_language)
     got = sample.select("_label", features("_text").alias("x")).collect()
     got.sort(key=lambda r: (r["_label"], r["x"]))
     labels = np.array([r["_label"] for r in got], dtype=object)

@@ -28,10 +28,12 @@ def fit_linear(x: np.ndarray, sign: np.ndarray, loss: str, ridge: float = 1e-4,
 def sample_per_label(docs: DataFrame, label: Column, key: Column, per_label: int) -> DataFrame:
     """About ``per_label`` rows of every label (all rows of rarer ones), chosen by a hash of ``key``.
 
-    Adds the column ``_label``; rows without a label are left out.
+    Adds the column ``_label``; rows without a label are left out.  Only the labels' counts are
+    gathered, so the rows are filtered where they are read.
     """
-    labelled = docs.withColumn("_label", label).filter(F.col("_label").isNotNull())
-    counts = labelled.groupBy("_label").count()
+    counts = docs.groupBy(label.alias("label")).count().filter("label is not null").collect()
+    if not counts:
+        return docs.withColumn("_label", label).limit(0)
+    shares = F.create_map(*[F.lit(v) for r in counts for v in (r["label"], per_label / r["count"])])
     unit = F.pmod(F.xxhash64(key, F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
-    rows = labelled.withColumn("_unit", unit).join(counts, "_label")
-    return rows.filter(F.col("_unit") * F.col("count") < per_label).drop("_unit", "count")
+    return docs.withColumn("_label", label).filter(unit < shares[F.col("_label")])

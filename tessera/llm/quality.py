@@ -71,7 +71,11 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """How likely the text is of label 1, from 0 to 1; null counts as the empty text."""
-        margin = self.scale * (self.raw(text) - self.threshold)
+        return self.of_raw(self.raw(text))
+
+    def of_raw(self, raw: Column) -> Column:
+        """The score that belongs to a linear score."""
+        margin = self.scale * (raw - self.threshold)
         return 1 / (1 + F.exp(-F.greatest(F.least(margin, F.lit(60.0)), F.lit(-60.0))))
 
 
@@ -89,36 +93,57 @@ def value_at(rows: DataFrame, column: str, place: int, bins: int = 1000) -> floa
     return low
 
 
-def train(docs: DataFrame, text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Fit the weights to about ``per_label`` texts of each label 0 and 1; other labels and nulls are ignored.
-
-    Rows are sampled by ``doc_id``, or by their place in the table if there is none, so copies of a
-    text are sampled one by one.  If a label is missing altogether, every text scores 0.5.
-    """
+def _fit(sample: DataFrame) -> QualityModel:
+    """Weights from the ``_text`` and ``_label`` of a sample."""
 
     @arrow_udf("binary")
     def features(text: pa.Array) -> pa.Array:
         rows = (row for a, b in pieces(text) for row in text_features(text[a:b]))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
+    got = sorted(sample.select("_label", features("_text").alias("x")).collect(), key=lambda r: (r["_label"], r["x"]))
+    x = np.array([np.frombuffer(r["x"], np.float32) for r in got], dtype=np.float32).reshape(-1, BINS + 4)
+    return QualityModel(x, np.array([r["_label"] for r in got]))
+
+
+def train(docs: DataFrame, text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
+    """Fit the weights to about ``per_label`` texts of each label 0 and 1; other labels and nulls are ignored.
+
+    Rows are sampled by ``doc_id``, or by their place in the table if there is none, so copies of a
+    text are sampled one by one.  If a label is missing altogether, every text scores 0.5.
+    """
     key = F.col("doc_id") if "doc_id" in docs.columns else F.monotonically_increasing_id()
     rows = docs.select(F.col(label).cast("int").alias("_mark"), F.coalesce(text, F.lit("")).alias("_text"), key.alias("_key"))
     rows = rows.filter(F.col("_mark").isin(0, 1))
+    model = _fit(sample_per_label(rows, F.col("_mark"), F.col("_key"), per_label))
     counts = {r["_mark"]: r["count"] for r in rows.groupBy("_mark").count().collect()}
-    sample = sample_per_label(rows, F.col("_mark"), F.col("_key"), per_label)
-    got = sorted(sample.select("_label", features("_text").alias("x")).collect(), key=lambda r: (r["_label"], r["x"]))
-    x = np.array([np.frombuffer(r["x"], np.float32) for r in got], dtype=np.float32).reshape(-1, BINS + 4)
-    model = QualityModel(x, np.array([r["_label"] for r in got]))
     if counts.get(0) and counts.get(1):
         model.set_threshold(stored(rows.select(model.raw(F.col("_text")).alias("raw")), "quality-scores"), counts[0])
     return model
 
 
+def score_documents(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """Learn from ``labels`` (``doc_id``, ``quality``) and score all ``docs``: their columns without ``text``, and ``score``.
+
+    Labels meet the documents' ids and scores, never their texts: only the sampled rows, about
+    ``per_label`` of each label, are sent to where the texts are read.  ``doc_id`` must be unique in
+    ``labels``.  An existing ``score`` is replaced.
+    """
+    marks = labels.select("doc_id", F.col("quality").cast("int").alias("_mark")).filter(F.col("_mark").isin(0, 1))
+    marks = stored(marks.join(docs.select("doc_id").distinct(), "doc_id"), "quality-labels")
+    chosen = sample_per_label(marks, F.col("_mark"), F.col("doc_id"), per_label).select("doc_id", "_label")
+    model = _fit(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).join(F.broadcast(chosen), "doc_id"))
+    kept = [c for c in docs.columns if c not in ("text", "score")]
+    raw = stored(docs.select(*kept, model.raw(F.col("text")).alias("raw")), "quality-scores")
+    labelled = stored(raw.select("doc_id", "raw").join(marks, "doc_id").select("raw", "_mark"), "quality-labelled")
+    poor, good = labelled.agg(F.count_if(F.col("_mark") == 0), F.count_if(F.col("_mark") == 1)).first()
+    if poor and good:
+        model.set_threshold(labelled, poor)
+    return raw.select(*kept, model.of_raw(F.col("raw")).alias("score"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a third of the documents is held out of the training."""
-    docs = read_text_table(spark, tables_dir, "documents").withColumn("held_out", fold_of("doc_id", 3) == 1)
-    labels = read_text_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    learned = docs.filter(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id")
-    model = train(learned)
-    scored = docs.select("doc_id", "held_out", model.score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text", (fold_of("doc_id", 3) == 1).alias("held_out"))
+    labels = read_text_table(spark, tables_dir, "labels").filter(fold_of("doc_id", 3) != 1)
+    return score_documents(docs, labels).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -99,6 +99,17 @@ def test_quality_threshold_follows_all_labelled_texts(spark):
     assert [quality.value_at(numbers, "v", i) for i in range(7)] == [-5, 1, 1, 1, 2.5, 3, 1e9]
 
 
+def test_documents_are_scored_by_labels_of_another_table(spark):
+    draw = random.Random(16)
+    texts = [sentence(draw, 40) if i % 3 else "!!$$ " * 30 + sentence(draw, 9) for i in range(300)] + ODD
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300, 2)] + [(5000, 1), (1, None)], "doc_id long, quality int")
+    got = {r["doc_id"]: r["score"] for r in quality.score_documents(table(spark, texts), labels).collect()}
+    assert len(got) == len(texts) and all(0 <= score <= 1 for score in got.values())
+    assert np.mean([(got[i] >= 0.5) == (i % 3 > 0) for i in range(1, 300, 2)]) > 0.95
+    assert {r["score"] for r in quality.score_documents(table(spark, ["a"]), labels.limit(0)).collect()} == {0.5}
+    assert quality.score_documents(table(spark, []), labels).count() == 0
+
+
 def test_fingerprints(spark):
     draw = random.Random(3)
     texts = [". ".join(sentence(draw, 8) for _ in range(40)), *ODD]
