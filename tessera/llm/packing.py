@@ -16,17 +16,21 @@ CHUNK_BYTES = 12 << 20
 def pack(sorted_values: np.ndarray) -> bytes:
     """Rising integers as differences, byte plane by byte plane, which shuffles and files compress well.
 
-    The first byte says how many planes the largest difference needs.
+    The first byte says how many planes the largest difference needs; then comes the first value.
     """
-    steps = np.diff(sorted_values, prepend=0).astype("<u8")
+    steps = np.diff(sorted_values).astype("<u8")
     planes = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
-    return bytes([planes]) + steps.view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
+    first = np.asarray(sorted_values[:1]).astype("<i8").tobytes()
+    return bytes([planes]) + first + steps.view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    steps = np.zeros((planes.shape[1], 8), np.uint8)
-    steps[:, : data[0]] = planes.T
+    if len(data) == 1:
+        return np.zeros(0, np.int64)
+    planes = np.frombuffer(data, np.uint8, offset=9).reshape(data[0], -1)
+    steps = np.zeros((planes.shape[1] + 1, 8), np.uint8)
+    steps[0] = np.frombuffer(data, np.uint8, 8, offset=1)
+    steps[1:, : data[0]] = planes.T
     return np.cumsum(steps.view("<i8")[:, 0])
 
 
