@@ -226,7 +226,13 @@ def prepare(docs: DataFrame, rank_file: str, dictionary: int = DICTIONARY) -> To
     frequent = counts.filter(level >= least) if least is not None else counts.limit(0)
     one_byte_chars = F.decode(F.encode("word", "UTF-8"), "ISO-8859-1")
     slices = spark.sparkContext.defaultParallelism
-    entries = frequent.repartition(slices).select("word", merged_ids(one_byte_chars, rank_map(ranks)).alias("ids")).toArrow()
+    # The driver keeps a description of every job; this one would spell out all ranks.
+    described = spark.conf.get("spark.sql.maxPlanStringLength")
+    spark.conf.set("spark.sql.maxPlanStringLength", "10000")
+    try:
+        entries = frequent.repartition(slices).select("word", merged_ids(one_byte_chars, rank_map(ranks)).alias("ids")).toArrow()
+    finally:
+        spark.conf.set("spark.sql.maxPlanStringLength", described)
     ids = entries.column("ids").combine_chunks()
     sizes = np.array([len(i) for i in ids], dtype=np.int64) if len(ids) else np.zeros(0, np.int64)
     packed = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
