@@ -31,7 +31,7 @@ from tessera.llm.tables import fold_of, read_text_table, stored, with_row_key
 from tessera.llm.textarrays import mix64, pieces, words
 
 FREQUENT = 100_000
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 300_000
 END = 0x1F83D9ABFB41BD6B  # stands for the end token among the word hashes
 LARGEST_DISCOUNTED = 5
 
@@ -220,7 +220,9 @@ class KatzModel:
 
         sent = map_text(texts, "bucket long, own binary, before binary, counts binary", count)
         schema = "bucket long, own binary, before binary, counts binary, sizes map<long,long>"
-        return stored(sent.groupBy("bucket").applyInPandas(merge, schema), "katz-pairs")
+        pairs = stored(sent.groupBy("bucket").applyInPandas(merge, schema), "katz-pairs")
+        frequent.destroy()
+        return pairs
 
     def _contexts(self) -> DataFrame:
         """``before, left_over`` of every word before: log10 of its backoff weight times its count.
@@ -241,7 +243,9 @@ class KatzModel:
         rows = self.pairs.select("own", "before", "counts").mapInPandas(per_bucket, "before long, off double, seen double")
         sums = rows.groupBy("before").agg(F.sum("off").alias("off"), F.sum("seen").alias("seen"))
         left = F.greatest(1 - F.col("seen"), F.lit(self.chances.unseen))
-        return stored(sums.select("before", F.log10(F.col("off") / left).alias("left_over")), "katz-contexts")
+        contexts = stored(sums.select("before", F.log10(F.col("off") / left).alias("left_over")), "katz-contexts")
+        tables.destroy()
+        return contexts
 
     def _frequent_contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """Count and ``left_over`` of the frequent words and, last, of the start of a text."""
@@ -302,7 +306,11 @@ class KatzModel:
         sent = map_text(docs.select("text", "row"), "bucket long, own binary, before binary, at binary, keys binary", send)
         scored = sent.groupBy("bucket").cogroup(self.pairs.select("bucket", "own", "before", "counts").groupBy("bucket"))
         found = scored.applyInPandas(score, "row long, log_pairs double, before long")
-        return stored(found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"), F.collect_list("before").alias("unseen")), "katz-scores")
+        scores = found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"), F.collect_list("before").alias("unseen"))
+        scores = stored(scores, "katz-scores")
+        tables.destroy()
+        contexts.destroy()
+        return scores
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
