@@ -275,6 +275,11 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(table(spark, []), (1, 2)).count() == 0
 
 
+def test_tags_end_where_browsers_end_them():
+    html = """<p class="x"">one</p><img alt=John's>two<a title="a > b" href='>'>three</a><b data-x = ">">four</b>"""
+    assert pages.MARKUP.sub(" ", html).split() == ["one", "two", "three", "four"]
+
+
 def test_article_text_of_made_up_pages(spark):
     draw = random.Random(8)
     text = lambda n: sentence(draw, n).capitalize() + "."
