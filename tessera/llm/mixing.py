@@ -3,27 +3,33 @@
 Every source receives a budget of words.  Budgets of more than the source holds are met by
 complete epochs (every document once per epoch) and then by a fraction of one more epoch:
 documents are ordered by Efraimidis-Spirakis keys, ``-ln(u) / quality``, and taken in that
-order until the running total of words reaches what is left of the budget.  The last document
-taken contributes only the words that are still missing.
+order until the running total of words reaches what is left of the budget.  Documents are taken
+whole: the one that the budget ends in is taken if at least half of it fits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import SEPARATORS, read_text_table, stored, word_count, word_list
+from tessera.llm import quality
+from tessera.llm.tables import read_text_table, stored, with_row_key, word_count
 
 SLICES = 4096
 MAX_EPOCHS = 3
 
 
-def text_quality(text: Column) -> Column:
-    """Share of distinct words among a text's words, between 0.05 and 1: repetitive text weighs less."""
-    words = F.split(F.coalesce(text, F.lit("")), SEPARATORS)
-    return F.greatest(F.lit(0.05), F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)))
+def preference_weight(docs: DataFrame, labels: DataFrame) -> Column:
+    """Weight of a row by its ``text``: how strongly it is preferred to others, learned from ``labels``.
+
+    The weight is the worth of the Bradley-Terry model, so a text that wins two of three
+    comparisons against another weighs twice as much.  Without labels all texts weigh the same.
+    """
+    raw = quality.fit_preferences(docs, labels)[0].raw(F.coalesce("text", F.lit("")))
+    return F.exp(F.greatest(F.least(raw, F.lit(10.0)), F.lit(-10.0)))
 
 
 def share_out(sizes: DataFrame, weights: Sequence[float], max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -54,26 +60,41 @@ def share_out(sizes: DataFrame, weights: Sequence[float], max_epochs: int = MAX_
     return level.select("source", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
+def with_slices(rows: DataFrame, slices: int = SLICES) -> DataFrame:
+    """Add ``_slice``: rows in the order of ``_key``, cut into slices of about equal numbers of rows.
+
+    The cuts are quantiles of all keys, so whatever the weights are, no slice of any source
+    holds much more than its share of the whole table.
+    """
+    places = [i / slices for i in range(1, slices)]
+    cuts = rows.agg(F.percentile_approx("_key", places, 4 * slices)).first()[0]
+    if not cuts:
+        return rows.withColumn("_slice", F.lit(0))
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    return Bucketizer(splits=splits, inputCol="_key", outputCol="_slice").transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float],
     quality: Column | None = None,
     seed: int = 17,
     max_epochs: int = MAX_EPOCHS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how many words each document contributes to the mix.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  ``quality`` is
-    a positive weight per row (default: ``text_quality``); null or non-positive weights count as
-    the smallest one.  Returns one row per input row: ``doc_id, source, size, source_size, target,
-    taken``.  Null and blank texts have size 0 and take nothing; repeated rows are drawn
-    separately; ties of the key are broken by id and text; an empty table gives an empty result.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored but for those to
+    ``keep``.  ``quality`` is a positive weight per row (default: all the same); weights that are null,
+    not a number or not positive count as the smallest one.  Returns one row per input row:
+    ``doc_id, source, size, source_size, target, taken``.  ``taken`` is a multiple of ``size``.  Null and
+    blank texts have size 0 and take nothing; repeated rows are drawn separately; ties of the key are
+    broken by id and text; an empty table gives an empty result.
 
-    Running totals within a source never gather it in one task: keys are cut into ``SLICES``
-    equally likely slices, totals per slice are added up first, and rows are then summed only
-    within their slice.
+    Running totals within a source never gather it in one task: rows are cut into slices by their
+    keys, totals per slice are added up first, and rows are then summed only within their slice.
     """
-    weigh = text_quality(F.col("text")) if quality is None else quality
+    weigh = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
     digest = F.xxhash64("text", F.lit(seed))
     # doc_id and text make the draw repeatable; the same row drawn twice lands in the same slice.
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", digest), 11) + 0.5) / float(1 << 53)
@@ -81,14 +102,11 @@ def mix_sources(
         "doc_id",
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
-        F.greatest(F.coalesce(weigh, F.lit(0.0)), F.lit(1e-6)).alias("_quality"),
-        unit.alias("_u"),
+        (-F.log(unit) / F.greatest(F.coalesce(weigh, F.lit(0.0)), F.lit(1e-6))).alias("_key"),
         digest.alias("_digest"),
-    ).withColumn("_key", -F.log("_u") / F.col("_quality"))
-    rows = stored(
-        rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * SLICES).cast("int")).drop("_u", "_quality"),
-        "mix-keys",
+        *keep,
     )
+    rows = with_slices(stored(rows, "mix-keys"))
     slices = rows.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     targets = share_out(slices.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, max_epochs)
     before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,47 +123,28 @@ def mix_sources(
     )
     summed = rows.withColumn("_in_slice", F.coalesce(F.sum("size").over(within), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    left = F.round(F.col("target") - epochs * F.col("source_size")) - F.col("_start") - F.col("_in_slice")
-    taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))
+    left = F.col("target") - epochs * F.col("source_size") - F.col("_start") - F.col("_in_slice")
+    taken = (epochs + (2 * left >= F.col("size")).cast("int")) * F.col("size")
     return (
         summed.alias("r")
         .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r._slice") == F.col("p._slice")))
-        .select("doc_id", "r.source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        .select("doc_id", "r.source", "size", "source_size", "target", F.least(taken, max_epochs * F.col("size")).cast("long").alias("taken"), *keep)
     )
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float], seed: int = 17) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float], quality: Column | None = None, seed: int = 17) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``.
 
-    A document taken for part of an epoch appears once more with only its first missing words.
     Texts without words are not part of a mix and are left out.
     """
-    keyed = docs.withColumn("_digest", F.xxhash64("text", F.lit(seed)))
-    # Rows that share id and text get the same columns; one decision per distinct row is enough.
-    taken = (
-        mix_sources(docs.select("doc_id", "text", "source"), weights, seed=seed)
-        .filter("taken > 0")
-        .select("doc_id", "source", "size", "taken")
-    )
-    numbered = taken.groupBy("doc_id", "source", "size").agg(F.sum("taken").alias("_taken"), F.count("*").alias("_rows"))
-    size = word_count(F.col("text"))
-    joined = keyed.withColumn("_size", size).alias("d").join(
-        numbered.alias("n"),
-        F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
-        & F.col("d.source").cast("string").eqNullSafe(F.col("n.source"))
-        & (F.col("d._size") == F.col("n.size")),
-    )
-    share = F.round(F.col("_taken") / F.col("_rows")).cast("long")
-    copies = F.ceil(share / F.col("_size")).cast("int")
-    part = (share - F.col("_copy") * F.col("_size")).cast("int")
-    cut = F.array_join(F.slice(word_list(F.col("d.text")), 1, F.greatest(part, F.lit(0))), " ")
-    text = F.when(part >= F.col("_size"), F.col("d.text")).otherwise(cut)
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).select(
-        *[text.alias(c) if c == "text" else F.col(f"d.{c}") for c in docs.columns]
-    )
+    rows = with_row_key(docs, "_row")
+    taken = mix_sources(rows, weights, quality, seed, keep=["_row"]).filter("taken > 0")
+    copies = taken.select("_row", F.sequence(F.lit(1), (F.col("taken") / F.greatest("size", F.lit(1))).cast("int")).alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents mixed with source weights 1, 2, 3, repeating."""
+    """All documents mixed with source weights 1, 2, 3, repeating; texts preferred by the labels come first."""
     docs = read_text_table(spark, tables_dir, "documents")
-    return mix_sources(docs, (1, 2, 3)).select("doc_id", "size", "source_size", "target", "taken", "source")
+    weight = preference_weight(docs, read_text_table(spark, tables_dir, "labels"))
+    return mix_sources(docs, (1, 2, 3), weight).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -122,17 +122,25 @@ def train(docs: DataFrame, text: str = "text", label: str = "quality", per_label
     return model
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """Learn from ``labels`` (``doc_id``, ``quality``) and score all ``docs``: their columns without ``text``, and ``score``.
+def fit_preferences(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[QualityModel, DataFrame]:
+    """The weights learned from ``labels`` (``doc_id``, ``quality``), and the labels 0 and 1 that have a text.
 
-    Labels meet the documents' ids and scores, never their texts: only the sampled rows, about
-    ``per_label`` of each label, are sent to where the texts are read.  ``doc_id`` must be unique in
-    ``labels``.  An existing ``score`` is replaced.
+    Only the sampled labels, about ``per_label`` of each kind, are sent to where the texts are read.
     """
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("_mark")).filter(F.col("_mark").isin(0, 1))
     marks = stored(marks.join(docs.select("doc_id").distinct(), "doc_id"), "quality-labels")
     chosen = sample_per_label(marks, F.col("_mark"), F.col("doc_id"), per_label).select("doc_id", "_label")
     model = _fit(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).join(F.broadcast(chosen), "doc_id"))
+    return model, marks
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """Learn from ``labels`` (``doc_id``, ``quality``) and score all ``docs``: their columns without ``text``, and ``score``.
+
+    Labels meet the documents' ids and scores, never their texts.  ``doc_id`` must be unique in
+    ``labels``.  An existing ``score`` is replaced.
+    """
+    model, marks = fit_preferences(docs, labels, per_label)
     kept = [c for c in docs.columns if c not in ("text", "score")]
     raw = stored(docs.select(*kept, model.raw(F.col("text")).alias("raw")), "quality-scores")
     labelled = stored(raw.select("doc_id", "raw").join(marks, "doc_id").select("raw", "_mark"), "quality-labelled")

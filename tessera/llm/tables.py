@@ -49,12 +49,7 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
 
 
-def word_list(text: Column) -> Column:
-    """Runs of characters other than ASCII white space; an empty list for null or blank text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
-
-
 def word_count(text: Column) -> Column:
-    """Number of words of ``word_list`` without building a filtered list."""
+    """Number of runs of characters other than ASCII white space; 0 for null or blank text."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SEPARATORS))).cast("long")

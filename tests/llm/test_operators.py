@@ -258,23 +258,69 @@ def test_katz_equals_brute_force_and_chances_add_up(spark):
     assert [(r["n_known"], r["score"]) for r in nothing] == [(0, 0)]
 
 
-def test_mix_meets_its_targets(spark):
+def filled(sizes, weights, limit=3):
+    """Targets by source, sharing the excess of full sources again and again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, total = set(), sum(sizes.values())
+    while True:
+        rest = total - sum(limit * sizes[s] for s in full)
+        open_weight = sum(weight[s] for s in order if s not in full)
+        target = {s: limit * sizes[s] if s in full else rest * weight[s] / open_weight for s in order}
+        more = {s for s in order if target[s] > limit * sizes[s] + 1e-6}
+        if not more:
+            return target
+        full |= more
+
+
+def test_mix_takes_whole_documents_near_its_targets(spark):
     draw = random.Random(7)
-    texts = [*(sentence(draw, draw.randint(1, 90)) for _ in range(400)), *ODD]
-    docs = table(spark, texts, sources=["a", "b", "c", "d", None])
-    rows = mixing.mix_sources(docs, (1, 2, 3)).collect()
-    again = mixing.mix_sources(docs.repartition(3), (1, 2, 3)).collect()
+    texts = [*(sentence(draw, draw.randint(1, 90)) for _ in range(406)), *ODD]
+    docs = table(spark, texts, sources=["a", "b", "c", "d", "a", "b", "a", None])
+    docs = docs.union(docs.filter("doc_id < 20"))  # repeated rows
+    weight = mixing.F.when(mixing.F.col("doc_id") % 5 > 0, mixing.F.lit(0.02)).otherwise(1.0)
+    rows = mixing.mix_sources(docs, (1, 2, 9), weight).collect()
+    again = mixing.mix_sources(docs.repartition(3), (1, 2, 9), weight).collect()
     assert sorted((r["doc_id"], r["taken"]) for r in rows) == sorted((r["doc_id"], r["taken"]) for r in again)
-    assert sum(r["size"] for r in rows) == sum(len(words_of(t)) for t in texts)
-    for source in {r["source"] for r in rows}:
+    assert sorted(r["size"] for r in rows) == sorted(len(words_of(r["text"])) for r in docs.collect())
+    sizes = Counter()
+    for r in rows:
+        sizes[r["source"]] += r["size"]
+    target = filled(sizes, (1, 2, 9))
+    assert any(target[s] == 3 * sizes[s] for s in sizes) and any(target[s] < sizes[s] for s in sizes)
+    for source in sizes:
         own = [r for r in rows if r["source"] == source]
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1
-    assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
-    mixed = mixing.mixed_documents(docs, (1, 2, 3)).collect()
-    assert sum(len(words_of(r["text"])) for r in mixed) == sum(r["taken"] for r in rows)
+        assert own[0]["target"] == pytest.approx(target[source]) and own[0]["source_size"] == sizes[source]
+        assert abs(sum(r["taken"] for r in own) - target[source]) <= max(r["size"] for r in own) / 2
+    assert all(r["taken"] in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in rows)
+    cut = [r for r in rows if target[r["source"]] < sizes[r["source"]] and r["size"]]
+    share = lambda heavy: np.mean([r["taken"] > 0 for r in cut if (r["doc_id"] % 5 == 0) == heavy])
+    assert share(True) > 2 * share(False)
+    mixed = Counter((r["doc_id"], r["text"]) for r in mixing.mixed_documents(docs, (1, 2, 9), weight).collect())
+    taken = Counter()
+    for r in rows:
+        taken[r["doc_id"], texts[r["doc_id"]]] += r["taken"] // max(r["size"], 1)
+    assert mixed == +taken
     assert mixing.mix_sources(table(spark, []), (1, 2)).count() == 0
 
 
+def test_slices_of_the_mix_hold_equal_numbers_of_rows_whatever_the_weights(spark):
+    keys = spark.range(20_000).select((-mixing.F.log((mixing.F.col("id") + 0.5) / 20_000) / mixing.F.when(mixing.F.col("id") % 9 > 0, 0.01).otherwise(1.0)).alias("_key"))
+    counts = [r["count"] for r in mixing.with_slices(keys, 50).groupBy("_slice").count().collect()]
+    assert len(counts) == 50 and max(counts) < 600
+
+
+def test_preferred_texts_weigh_more(spark):
+    draw = random.Random(5)
+    texts = [sentence(draw, 40, "abcd" if i % 2 else "wxyz") for i in range(200)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 150)], "doc_id long, quality int")
+    weighed = docs.select("doc_id", mixing.preference_weight(docs, labels).alias("w")).filter("doc_id >= 150").collect()
+    assert min(r["w"] for r in weighed if r["doc_id"] % 2) > max(r["w"] for r in weighed if not r["doc_id"] % 2)
+    alike = docs.select(mixing.preference_weight(docs, labels.limit(0)).alias("w")).distinct().collect()
+    assert [r["w"] for r in alike] == [1.0]
+
+
 def test_tags_end_where_browsers_end_them():
     html = """<p class="x"">one</p><img alt=John's>two<a title="a > b" href='>'>three</a><b data-x = ">">four</b>"""
     assert pages.MARKUP.sub(" ", html).split() == ["one", "two", "three", "four"]
