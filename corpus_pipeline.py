@@ -49,8 +49,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents so that sources take part by the weights 1, 2, 3, repeating."""
-    return mixing.mixed_documents(docs, (1, 2, 3))
+    """Repeat and sample whole documents so that sources take part by the weights 1, 2, 3, repeating.
+
+    Texts preferred by the table ``labels`` are taken first.  Texts without words go; rows that repeat are
+    drawn one by one.
+    """
+    return mixing.mixed_documents(docs, (1, 2, 3), mixing.preference_weight(docs, read_text_table(spark, sf_dir, "labels")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
