@@ -32,6 +32,7 @@ from tessera.operators.topk import top_k_per_group
 # executors need numpy and pandas, but not this package on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LEAST_PARTITIONS, PARTITION_ROWS = 64, 1_000_000
 TOP_SCHEMA = "a long, b long, similarity double, n long"
 PARTIAL_SCHEMA = (
     "_lo long, _hi long, _part long, left_ids binary, right_ids binary, dots binary, counts binary, "
@@ -165,7 +166,7 @@ def cosine_top_k(
     min_common: int = 5,
     item_block_size: int = 512,
     dim_block_size: int = 8192,
-    sizes: tuple[int, int] | None = None,
+    sizes: tuple[int, int, int] | None = None,
     fan_in: int = 16,
 ) -> DataFrame:
     """For each item, the ``k`` other items with the highest cosine similarity among those
@@ -173,14 +174,15 @@ def cosine_top_k(
 
     ``vectors`` holds one row per (item, dim).  Norms use every dim of an item, not only the
     shared ones.  Output: item, rank, other_<item>, similarity, n_common.  ``sizes`` (distinct
-    items, distinct dims) only sets the block counts; estimates are fine, and without them
-    the vectors are counted with HyperLogLog first.
+    items, distinct dims, rows) only sets the numbers of blocks and partitions; estimates are fine,
+    and without them the vectors are counted with HyperLogLog first.  Items with fewer than
+    ``min_common`` rows have no partner, so callers save work by leaving them out.
     """
     if sizes is None:
         counted = vectors.agg(
-            F.approx_count_distinct(item).alias("items"), F.approx_count_distinct(dim).alias("dims")
+            F.approx_count_distinct(item), F.approx_count_distinct(dim), F.count("*")
         ).first()
-        sizes = (counted["items"] or 1, counted["dims"] or 1)
+        sizes = tuple(n or 1 for n in counted)
     item_blocks = max(1, math.ceil(sizes[0] / item_block_size))
     dim_blocks = max(1, math.ceil(sizes[1] / dim_block_size))
 
@@ -196,15 +198,17 @@ def cosine_top_k(
         .drop("_other")
     )
     other = f"other_{item}"
-    # Tiles are small in bytes but heavy in arithmetic: give each its own shuffle partition
+    # Tiles are small in bytes but heavy in arithmetic, so a few get a shuffle partition each
     # (an explicit count is not merged away by adaptive coalescing; the groupBy reuses it).
+    # Many tiles share partitions of about ``PARTITION_ROWS`` rows.
     tiles = item_blocks * (item_blocks + 1) // 2 * dim_blocks
+    partitions = min(tiles, max(LEAST_PARTITIONS, math.ceil(sizes[2] * item_blocks / PARTITION_ROWS)))
     if dim_blocks == 1:
-        best = paired.repartition(tiles, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(
+        best = paired.repartition(partitions, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(
             _best_in_tile(item, dim, value, k, min_common), TOP_SCHEMA
         )
     else:
-        partial = paired.repartition(tiles, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(
+        partial = paired.repartition(partitions, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(
             _partial_product(item, dim, value), PARTIAL_SCHEMA
         )
         # Sum the partials of each pair of item blocks as a tree with at most ``fan_in``

@@ -59,6 +59,23 @@ def test_recommendations_equal_brute_force_over_model_factors(spark):
         assert np.allclose(scores, want[u], rtol=1e-5, atol=1e-5)
 
 
+def test_best_products_in_small_blocks_equal_brute_force(spark):
+    from tessera.operators.products import best_products
+
+    rng = np.random.default_rng(4)
+    left, right = rng.integers(-2, 3, (23, 3)), rng.integers(-2, 3, (31, 3))  # small numbers, so many ties
+    out = {(i, j) for i in range(23) for j in range(31) if i == 0 or (i * j) % 4 == 1}
+    rows = lambda m: spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(m)], "id int, features array<float>")
+    without = spark.createDataFrame([*out, (999, 1), (1, 999)], "left_id long, right_id long")
+    got = best_products(rows(left), rows(right), without, 4, block_size=7).collect()
+    want = []
+    for i, v in enumerate(left):
+        scores = sorted((-int(v @ w), j) for j, w in enumerate(right) if (i, j) not in out)
+        want += [(i, j, -s, rank) for rank, (s, j) in enumerate(scores[:4], start=1)]
+    assert sorted((r.left_id, r.right_id, r.score, r["rank"]) for r in got) == sorted(want)
+    assert best_products(rows(left), rows(right).limit(0), without, 4).count() == 0
+
+
 def test_ids_beyond_32_bits_and_unknown_movies(spark):
     from tessera.config import ensure_checkpoint_dir
 
