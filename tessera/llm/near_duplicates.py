@@ -101,10 +101,10 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
             for start, stop in pieces(text):
                 sets = [s for s in shingle_sets(words(text[start:stop]), size) if len(s)]
                 names = pa.array([sketch(s)[0] for s in sets], pa.int64())
-                held = [s.astype(np.uint32).view(np.int32) for s in sets]
-                yield pa.record_batch([names, pa.array(held, pa.list_(pa.int32()))], names=["node", "shingles"])
+                held = [s.view(np.int64) for s in sets]
+                yield pa.record_batch([names, pa.array(held, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<int>").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _likely(left: str, right: str, threshold: float) -> Column:
