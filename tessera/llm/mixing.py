@@ -3,8 +3,8 @@
 Every source receives a budget of words.  Budgets of more than the source holds are met by
 complete epochs (every document once per epoch) and then by a fraction of one more epoch:
 documents are ordered by Efraimidis-Spirakis keys, ``-ln(u) / quality``, and taken in that
-order until the running total of words reaches what is left of the budget.  Documents are taken
-whole: the one that the budget ends in is taken if at least half of it fits.
+order as long as they fit into what is left of the budget.  Documents are taken whole.  What then
+remains goes to the one further document whose size comes nearest to it, if that is nearer than none.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def mix_sources(
     plan = (
         starts.alias("s")
         .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-        .select("s.source", "_slice", "_start", "source_size", "target")
+        .select("s.source", F.col("_slice").alias("_at"), "_start", "source_size", "target")
     )
     within = (
         Window.partitionBy("source", "_slice")
@@ -123,13 +123,42 @@ def mix_sources(
     )
     summed = rows.withColumn("_in_slice", F.coalesce(F.sum("size").over(within), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    left = F.col("target") - epochs * F.col("source_size") - F.col("_start") - F.col("_in_slice")
-    taken = (epochs + (2 * left >= F.col("size")).cast("int")) * F.col("size")
-    return (
-        summed.alias("r")
-        .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r._slice") == F.col("p._slice")))
-        .select("doc_id", "r.source", "size", "source_size", "target", F.least(taken, max_epochs * F.col("size")).cast("long").alias("taken"), *keep)
+    placed = stored(
+        summed.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_at")))
+        .withColumn("_epochs", epochs)
+        .withColumn("_left", F.col("target") - F.col("_epochs") * F.col("source_size"))
+        .withColumn("_end", F.col("_start") + F.col("_in_slice") + F.col("size"))
+        .withColumn("_fits", F.col("_end") <= F.col("_left"))
+        .drop("_source", "_at", "_start", "_key", "_digest"),
+        "mix-places",
     )
+    last = _last_documents(placed).alias("l")
+    chosen = (
+        F.col("p.source").eqNullSafe(F.col("l.source"))
+        & (F.col("p._slice") == F.col("l._slice"))
+        & (F.col("p._in_slice") == F.col("l._in_slice"))
+        & (F.col("p.size") > 0)
+    )
+    times = F.col("_epochs") + (F.col("_fits") | F.col("l._slice").isNotNull()).cast("int")
+    taken = F.least(times, F.lit(max_epochs)) * F.col("size")
+    return placed.alias("p").join(last, chosen, "left").select(
+        "doc_id", "p.source", "size", "source_size", "target", taken.cast("long").alias("taken"), *keep
+    )
+
+
+def _last_documents(placed: DataFrame) -> DataFrame:
+    """Per source, the place (``_slice, _in_slice``) of the document that best fills the rest of its budget."""
+    by_slice = placed.groupBy("source", "_slice").agg(
+        F.max("_left").alias("_left"), F.coalesce(F.max(F.when(F.col("_fits"), F.col("_end"))), F.lit(0)).alias("_end")
+    )
+    source = Window.partitionBy("source")  # one row per slice, never one per document
+    rest = by_slice.select(F.col("source").alias("_source"), F.col("_slice").alias("_at"), (F.max("_left").over(source) - F.max("_end").over(source)).alias("_rest"))
+    away = F.abs(F.col("_rest") - F.col("size"))
+    open_ = placed.filter(~F.col("_fits") & (F.col("size") > 0)).join(
+        rest, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_at"))
+    )
+    nearest = open_.filter(away < F.col("_rest")).groupBy("source").agg(F.min(F.struct(away.alias("away"), "_slice", "_in_slice")).alias("best"))
+    return nearest.select("source", "best._slice", "best._in_slice")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], quality: Column | None = None, seed: int = 17) -> DataFrame:
