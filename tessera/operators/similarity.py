@@ -1,18 +1,13 @@
 """Exact cosine similarity between items of a sparse (item, dim, value) matrix, top k per item.
 
-The product ``V Vᵀ`` is computed as a blocked matrix multiplication.  Items are hashed into
-``item_blocks`` and dims into ``dim_blocks``; every entry is sent to each (item block pair,
-dim block) tile it takes part in, and each tile is one ``applyInPandas`` group that builds two
-dense numpy blocks and multiplies them.  A tile never holds more than two item blocks by one
-dim block, whatever the skew: an item (or dim) with a third of all entries is just one row
-(or column) of its blocks.
-
-When all dims fit one block, a tile already sees whole dot products, counts and norms, so it
-finishes the similarity and keeps only its k best candidates per item.  With several dim
-blocks, each tile emits its partial product as one row of packed arrays (ids, dot products,
-counts, squared norms); the partials of one pair of item blocks are summed as a tree with a
-bounded fan-in, and the last group ranks.  Either way no per-pair rows are shuffled: only k candidates per item per pair
-of item blocks, which a final top-k per item reduces.
+A pair of items is summed up at the one that fewer dims hold.  Every dim lists its items, most
+frequent first, and sends that list to the blocks of items it has a part in, each up to the last
+item of the block.  So an item found in a large part of all dims is paired in short lists only, a
+dim that holds very many items is sent once a block and not once an item, and the volume depends on
+the entries there are, not on the number of pairs of items.
+
+Each block adds up dot products and common dims of its items with all items listed before them and
+returns the pairs with enough in common.
 """
 
 from __future__ import annotations
@@ -21,140 +16,42 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import stored
 from tessera.operators.topk import top_k_per_group
 
-# The tile functions run in Python workers.  Shipping this module's functions by value means
-# executors need numpy and pandas, but not this package on their import path.
+# The block function runs in Python workers.  Shipping this module's functions by value means
+# executors need numpy and pyarrow, but not this package on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAST_PARTITIONS, PARTITION_ROWS = 64, 1_000_000
-TOP_SCHEMA = "a long, b long, similarity double, n long"
-PARTIAL_SCHEMA = (
-    "_lo long, _hi long, _part long, left_ids binary, right_ids binary, dots binary, counts binary, "
-    "left_sq binary, right_sq binary"
-)
-
-
-def _blocks(pdf: pd.DataFrame, item: str, dim: str, value: str):
-    """Dense value and presence blocks of the two item blocks of a tile, and their products."""
-    lo, hi = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0])
-    dims = np.unique(pdf[dim].to_numpy())
-
-    def block(part: pd.DataFrame):
-        ids = np.unique(part[item].to_numpy())
-        rows = np.searchsorted(ids, part[item].to_numpy())
-        cols = np.searchsorted(dims, part[dim].to_numpy())
-        values = np.zeros((len(ids), len(dims)))
-        present = np.zeros((len(ids), len(dims)), dtype=np.float32)
-        values[rows, cols] = part[value].to_numpy()
-        present[rows, cols] = 1.0
-        # Euclidean norm over the block's dims; the whole norm when all dims are in one block.
-        norms = np.sqrt((values * values).sum(axis=1))
-        return ids, values, present, norms
-
-    left = block(pdf[pdf["_ib"] == lo])
-    right = block(pdf[pdf["_ib"] == hi])
-    dots = left[1] @ right[1].T
-    counts = np.rint(left[2] @ right[2].T).astype(np.int64)
-    return lo, hi, left, right, dots, counts
-
-
-def _top_partners(left_ids, right_ids, dots, counts, left_norms, right_norms, same_block, k, min_common):
-    """The ``k`` best partners of every item of a tile, from whole dot products and counts.
-
-    Partners are ordered by similarity (descending, undefined last), then by ascending id.
-    When both blocks differ, items of the right block get their partners from the left one.
-    """
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sims = dots / np.outer(left_norms, right_norms)
-    sims[~np.isfinite(sims)] = np.nan
-    ok = (counts >= min_common) & (left_ids[:, None] != right_ids[None, :])
-    out = []
-
-    def keep(ids, others, sim, cnt, mask):
-        for r in np.nonzero(mask.any(axis=1))[0]:
-            cols = np.nonzero(mask[r])[0]
-            s = sim[r, cols]
-            chosen = cols[np.lexsort((others[cols], np.where(np.isnan(s), np.inf, -s)))[:k]]
-            out.append(pd.DataFrame({"a": ids[r], "b": others[chosen], "similarity": sim[r, chosen], "n": cnt[r, chosen]}))
-
-    keep(left_ids, right_ids, sims, counts, ok)
-    if not same_block:
-        keep(right_ids, left_ids, sims.T, counts.T, ok.T)
-    if not out:
-        return pd.DataFrame({"a": np.array([], "int64"), "b": np.array([], "int64"),
-                             "similarity": np.array([], "float64"), "n": np.array([], "int64")})
-    return pd.concat(out, ignore_index=True)
-
-
-def _best_in_tile(item: str, dim: str, value: str, k: int, min_common: int):
-    """All dims in one block: a tile sees whole products, so it finishes its top k itself."""
-
-    def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
-        return _top_partners(left[0], right[0], dots, counts, left[3], right[3], lo == hi, k, min_common)
-
-    return best
-
-
-def _pack(lo, hi, part, left_ids, right_ids, dots, counts, left_sq, right_sq) -> pd.DataFrame:
-    return pd.DataFrame({
-        "_lo": [lo], "_hi": [hi], "_part": [part],
-        "left_ids": [np.asarray(left_ids, "int64").tobytes()], "right_ids": [np.asarray(right_ids, "int64").tobytes()],
-        "dots": [np.asarray(dots, "float64").tobytes()], "counts": [np.asarray(counts, "int64").tobytes()],
-        "left_sq": [np.asarray(left_sq, "float64").tobytes()], "right_sq": [np.asarray(right_sq, "float64").tobytes()],
-    })
-
-
-def _partial_product(item: str, dim: str, value: str):
-    """One tile of one dim block: its partial product as a single row of packed arrays."""
 
-    def product(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, left, right, dots, counts = _blocks(pdf, item, dim, value)
-        part = int(pdf["_db"].iat[0])
-        return _pack(lo, hi, part, left[0], right[0], dots, counts, left[3] ** 2, right[3] ** 2)
+def _pair_sums(least: int):
+    """Dot products and numbers of common dims of a block's items with the items listed before them."""
 
-    return product
+    def add_up(rows: pa.Table) -> pa.Table:
+        items, values, own = (rows.column(c).combine_chunks() for c in ("items", "values", "own"))
+        sizes = items.value_lengths().to_numpy()
+        start = np.repeat(np.cumsum(sizes) - sizes, own.value_lengths().to_numpy())
+        names, item = np.unique(items.flatten().to_numpy(), return_inverse=True)
+        values, place = values.flatten().to_numpy(), start + own.flatten().to_numpy()
+        order = np.argsort(item[place], kind="stable")
+        start, place = start[order], place[order]
+        cuts = np.flatnonzero(np.diff(item[place], prepend=-1, append=-1))
+        out = [(names[:0], names[:0], values[:0], names[:0])]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            before = place[a:b] - start[a:b]
+            at = np.repeat(start[a:b] - np.cumsum(before) + before, before) + np.arange(before.sum())
+            common = np.bincount(item[at], minlength=1)
+            dots = np.bincount(item[at], values[at] * np.repeat(values[place[a:b]], before), minlength=1)
+            kept = np.flatnonzero(common >= least)
+            out.append((np.full(len(kept), names[item[place[a]]]), names[kept], dots[kept], common[kept]))
+        return pa.table(dict(zip(("a", "b", "dot", "n"), map(np.concatenate, zip(*out)))))
 
-
-def _add_up(pdf: pd.DataFrame):
-    """Sum packed partial products of one pair of item blocks, aligning their item ids."""
-    lefts = [np.frombuffer(b, "int64") for b in pdf["left_ids"]]
-    rights = [np.frombuffer(b, "int64") for b in pdf["right_ids"]]
-    left_all, right_all = np.unique(np.concatenate(lefts)), np.unique(np.concatenate(rights))
-    dots = np.zeros((len(left_all), len(right_all)))
-    counts = np.zeros((len(left_all), len(right_all)), dtype="int64")
-    left_sq, right_sq = np.zeros(len(left_all)), np.zeros(len(right_all))
-    for row, li, ri in zip(pdf.itertuples(index=False), lefts, rights):
-        ix, jx = np.searchsorted(left_all, li), np.searchsorted(right_all, ri)
-        block = np.ix_(ix, jx)
-        dots[block] += np.frombuffer(row.dots, "float64").reshape(len(li), len(ri))
-        counts[block] += np.frombuffer(row.counts, "int64").reshape(len(li), len(ri))
-        left_sq[ix] += np.frombuffer(row.left_sq, "float64")
-        right_sq[jx] += np.frombuffer(row.right_sq, "float64")
-    return left_all, right_all, dots, counts, left_sq, right_sq
-
-
-def _merge_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold a bounded number of partial products into one (one level of the summation tree)."""
-    lo, hi, part = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0]), int(pdf["_part"].iat[0])
-    return _pack(lo, hi, part, *_add_up(pdf))
-
-
-def _sum_partials(k: int, min_common: int):
-    """Sum the remaining partial products of one pair of item blocks, then rank."""
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        left_all, right_all, dots, counts, left_sq, right_sq = _add_up(pdf)
-        same = int(pdf["_lo"].iat[0]) == int(pdf["_hi"].iat[0])
-        return _top_partners(left_all, right_all, dots, counts, np.sqrt(left_sq), np.sqrt(right_sq), same, k, min_common)
-
-    return finish
+    return add_up
 
 
 def cosine_top_k(
@@ -164,9 +61,9 @@ def cosine_top_k(
     value: str,
     k: int = 5,
     min_common: int = 5,
-    item_block_size: int = 512,
-    dim_block_size: int = 8192,
-    sizes: tuple[int, int, int] | None = None,
+    item_block_size: int = 1024,
+    dim_block_size: int = 1 << 22,
+    sizes: tuple[int, int] | None = None,
     fan_in: int = 16,
 ) -> DataFrame:
     """For each item, the ``k`` other items with the highest cosine similarity among those
@@ -174,54 +71,39 @@ def cosine_top_k(
 
     ``vectors`` holds one row per (item, dim).  Norms use every dim of an item, not only the
     shared ones.  Output: item, rank, other_<item>, similarity, n_common.  ``sizes`` (distinct
-    items, distinct dims, rows) only sets the numbers of blocks and partitions; estimates are fine,
-    and without them the vectors are counted with HyperLogLog first.  Items with fewer than
-    ``min_common`` rows have no partner, so callers save work by leaving them out.
+    items, distinct dims) only sets the numbers of blocks; estimates are fine, and without them the
+    vectors are counted with HyperLogLog first.  More than ``dim_block_size`` dims are added up in
+    parts, at most ``fan_in`` of them.  Items with fewer than ``min_common`` rows have no partner, so
+    callers save work by leaving them out.
     """
+    vectors = stored(vectors.select(F.col(item).cast("long").alias("item"), F.col(dim).alias("dim"), F.col(value).cast("double").alias("value")), "vectors")
     if sizes is None:
-        counted = vectors.agg(
-            F.approx_count_distinct(item), F.approx_count_distinct(dim), F.count("*")
-        ).first()
-        sizes = tuple(n or 1 for n in counted)
+        sizes = tuple(vectors.agg(F.approx_count_distinct("item"), F.approx_count_distinct("dim")).first())
     item_blocks = max(1, math.ceil(sizes[0] / item_block_size))
-    dim_blocks = max(1, math.ceil(sizes[1] / dim_block_size))
-
-    tagged = vectors.select(
-        item, dim, value,
-        F.pmod(F.xxhash64(item), F.lit(item_blocks)).alias("_ib"),
-        F.pmod(F.xxhash64(dim), F.lit(dim_blocks)).alias("_db"),
-    )
-    paired = (
-        tagged.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>")))
-        .withColumn("_lo", F.least("_ib", "_other"))
-        .withColumn("_hi", F.greatest("_ib", "_other"))
-        .drop("_other")
+    dim_blocks = min(fan_in, max(1, math.ceil(sizes[1] / dim_block_size)))
+
+    held = stored(vectors.groupBy("item").agg(F.count(F.lit(1)).alias("dims"), F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")), "norms")
+    block = F.pmod(F.xxhash64("item"), F.lit(item_blocks)).cast("int").alias("block")
+    entries = F.sort_array(F.collect_list(F.struct("dims", "item", "value", block)), asc=False)
+    lists = vectors.join(held.select("item", "dims"), "item").groupBy("dim").agg(entries.alias("entries"))
+    sent = (
+        lists.withColumn("part", F.pmod(F.xxhash64("dim"), F.lit(dim_blocks)))
+        .select("part", "entries", F.explode(F.array_distinct("entries.block")).alias("block"))
+        .withColumn("own", F.expr("filter(transform(entries, (e, i) -> if(e.block = block, i, -1)), i -> i >= 0)"))
+        .withColumn("entries", F.slice("entries", 1, F.element_at("own", -1) + 1))
+        .select("part", "block", F.col("entries.item").alias("items"), F.col("entries.value").alias("values"), "own")
     )
+    sums = sent.groupBy("block", "part").applyInArrow(_pair_sums(min_common if dim_blocks == 1 else 1), "a long, b long, dot double, n long")
+    if dim_blocks > 1:
+        sums = sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n").alias("n")).filter(F.col("n") >= min_common)
+
+    norm = lambda side: held.select(F.col("item").alias(side), F.col("norm").alias(f"norm_{side}"))
+    length = F.col("norm_a") * F.col("norm_b")
+    similarity = F.when(length > 0, F.col("dot") / length)
+    pairs = sums.join(norm("a"), "a").join(norm("b"), "b").withColumn("similarity", F.when(~F.isnan(similarity), similarity))
     other = f"other_{item}"
-    # Tiles are small in bytes but heavy in arithmetic, so a few get a shuffle partition each
-    # (an explicit count is not merged away by adaptive coalescing; the groupBy reuses it).
-    # Many tiles share partitions of about ``PARTITION_ROWS`` rows.
-    tiles = item_blocks * (item_blocks + 1) // 2 * dim_blocks
-    partitions = min(tiles, max(LEAST_PARTITIONS, math.ceil(sizes[2] * item_blocks / PARTITION_ROWS)))
-    if dim_blocks == 1:
-        best = paired.repartition(partitions, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(
-            _best_in_tile(item, dim, value, k, min_common), TOP_SCHEMA
-        )
-    else:
-        partial = paired.repartition(partitions, "_lo", "_hi", "_db").groupBy("_lo", "_hi", "_db").applyInPandas(
-            _partial_product(item, dim, value), PARTIAL_SCHEMA
-        )
-        # Sum the partials of each pair of item blocks as a tree with at most ``fan_in``
-        # partials per group, so no group grows with the number of dim blocks.
-        remaining = dim_blocks
-        while remaining > fan_in:
-            partial = partial.withColumn("_part", F.floor(F.col("_part") / fan_in).cast("long"))
-            partial = partial.groupBy("_lo", "_hi", "_part").applyInPandas(_merge_partials, PARTIAL_SCHEMA)
-            remaining = math.ceil(remaining / fan_in)
-        best = partial.groupBy("_lo", "_hi").applyInPandas(_sum_partials(k, min_common), TOP_SCHEMA)
-    candidates = best.select(
-        F.col("a").alias(item), F.col("b").alias(other), "similarity", F.col("n").alias("n_common")
-    )
+    both = F.explode(F.array(F.struct(F.col("a").alias(item), F.col("b").alias(other)), F.struct(F.col("b").alias(item), F.col("a").alias(other))))
+    candidates = pairs.select(both.alias("pair"), "similarity", F.col("n").alias("n_common")).select("pair.*", "similarity", "n_common")
     return top_k_per_group(
         candidates, [item], [F.desc_nulls_last("similarity"), F.asc(other)], k
     ).select(item, F.col("rank").cast("int"), other, "similarity", "n_common")

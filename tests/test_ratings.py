@@ -125,6 +125,15 @@ def test_split_ratings_quarantines_and_can_fail(spark):
         failing.collect()
 
 
+def test_many_item_blocks_do_not_multiply_the_work(spark):
+    # 1,500 blocks of about one movie each would make a million pairs of blocks.
+    rows = [(u, u % 300 * 5 + m, 3.0 + m / 2, 0, 1) for u in range(1500) for m in range(5)]
+    movies = _movies(spark, [(m, f"M{m}", "x") for m in range(1500)])
+    got = plans.similar_movies(_ratings(spark, rows), movies, k=4, item_block_size=1).collect()
+    assert len(got) == 1500 * 4
+    assert all(r.movie_id // 5 == r.other_movie_id // 5 and r.n_common == 5 and abs(r.similarity - 1) < 1e-12 for r in got)
+
+
 def test_similarity_tiles_agree_with_brute_force(spark):
     import numpy as np
 
