@@ -76,6 +76,16 @@ def test_best_products_in_small_blocks_equal_brute_force(spark):
     assert best_products(rows(left), rows(right).limit(0), without, 4).count() == 0
 
 
+def test_highest_entries_of_wide_rows():
+    from tessera.operators.products import highest_per_row
+
+    scores = np.random.default_rng(6).integers(0, 40, (9, 1003)).astype(float)
+    scores[0], scores[1, 3:], scores[2] = 7, -np.inf, -np.inf
+    row, column = highest_per_row(scores, 5)
+    want = [(r, c) for r in range(9) for c in np.argsort(-scores[r], kind="stable")[:5] if scores[r, c] > -np.inf]
+    assert list(zip(row, column)) == want
+
+
 def test_ids_beyond_32_bits_and_unknown_movies(spark):
     from tessera.config import ensure_checkpoint_dir
 
