@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_text_table, stored
-from tessera.llm.topk import scaled
+from tessera.llm.topk import matrix, scaled
 from tessera.operators.topk import top_k_per_group
 
 LEAF = 32  # sides up to this length are multiplied directly
@@ -76,15 +76,6 @@ def highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return row[kept], column[kept], score[kept]
 
 
-def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
-    """Lists of integers as rows of a matrix, padded with zeros."""
-    lists = column.combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lists), dims), np.int64)
-    out[np.repeat(np.arange(len(lists)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = lists.flatten().to_numpy()
-    return out
-
-
 def _by_tile(anchors: DataFrame, rows: DataFrame, by: list[str], rank: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
     """Let anchors meet all rows that agree in the columns ``by``, in tiles, and collect what ``rank`` keeps.
 
@@ -109,11 +100,11 @@ def _by_tile(anchors: DataFrame, rows: DataFrame, by: list[str], rank: Callable[
             others = others.sort_by("vec_id")
             lists = [t.column("vector").combine_chunks().value_lengths().to_numpy() for t in (some, others)]
             dims = int(max(lengths.max() for lengths in lists))
-            held = _matrix(others.column("vector"), dims).T
+            held = matrix(others.column("vector"), dims).T
             ids, labels = (others.column(c).to_numpy() for c in ("vec_id", "label"))
             for start in range(0, len(some), STRIP):
                 strip = some.slice(start, STRIP)
-                out.append(rank(strassen(_matrix(strip.column("vector"), dims), held), strip, ids, labels))
+                out.append(rank(strassen(matrix(strip.column("vector"), dims), held), strip, ids, labels))
         return pa.table({name: np.concatenate(part) for name, part in zip(names, zip(*out))})
 
     keys = [*by, "_part", "_block"]
@@ -155,7 +146,7 @@ def hard_negatives(
     def in_window(scores: np.ndarray, some: pa.Table, ids: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         own, mark = some.column("vec_id").to_numpy(), some.column("label").to_numpy()
         others = mark[:, None] != labels
-        names, limits = (_matrix(some.column(c), positives) for c in ("positives", "scores"))
+        names, limits = (matrix(some.column(c), positives) for c in ("positives", "scores"))
         held = some.column("positives").combine_chunks().value_lengths().to_numpy()
         out = []
         for i in range(positives):

@@ -1,72 +1,82 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Vectors are dealt into blocks.  A block keeps one sorted list per dimension; a query walks its
-lists from the end that its sign favours, scores every vector it meets, and stops as soon as the
-bound for vectors not met yet (the sum of query component times list value at the current depth)
-is below its k-th best score.  The best of each block are then merged per query.
+Vectors are dealt into blocks.  A block keeps one sorted list per dimension.  The queries of a group
+walk the lists together, each from the end that its sign favours; vectors that any of them meets are
+scored for the whole group by one matrix product.  A query leaves the group as soon as the bound for
+vectors not met yet (the sum of query component times list value at the current depth) is below its
+k-th best score.  The best of each block are then merged per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_text_table, stored
+from tessera.operators.products import highest_per_row
 
-BLOCK = 4096
-QUERY_BLOCK = 512
+BLOCK = 8192
+QUERY_BLOCK = 4096
+GROUP = 256  # queries that walk the lists together
 RESULT = "query_id long, vec_id long, score long"
 
 
+def matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
+    """Lists of integers as rows of a matrix, padded with zeros."""
+    lists = column.combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    out = np.zeros((len(lists), dims), np.int64)
+    out[np.repeat(np.arange(len(lists)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = lists.flatten().to_numpy()
+    return out
+
+
 def threshold_search(
-    vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own: int, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best rows of ``vectors`` for one query, leaving out id ``own``.
+    vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, vector id and score of the ``k`` best rows of ``vectors`` for every query but its own id.
 
-    ``lists[:, d]`` orders the rows by falling value in dimension ``d``.  The depth doubles from
-    step to step, so the search reads at most twice as deep as needed.  Ties go to smaller ids,
-    so it only stops once the bound is strictly below the k-th score.
+    ``ids`` must rise.  ``lists[:, d]`` orders the rows by falling value in dimension ``d``.  The depth
+    doubles from step to step, so the search reads at most twice as deep as needed.  Ties go to smaller
+    ids, so a query only stops once its bound is strictly below its k-th score.
     """
-    n = len(vectors)
-    active = np.flatnonzero(query)
-    if not len(active):  # every score is 0
-        best = np.sort(ids[ids != own])[:k]
-        return best, np.zeros(len(best), dtype=np.int64)
-    met = np.zeros(n, dtype=bool)
-    scores = np.empty(n)
-    rising = query[active] < 0
+    n, dims = vectors.shape
+    scores = np.full((len(queries), n), -np.inf)
+    met, active = np.zeros(n, bool), np.arange(len(queries))
     depth, start = min(n, 2 * k), 0
-    while True:
-        near = np.where(rising, lists[n - depth : n - start, active][::-1], lists[start:depth, active])
-        new = np.unique(near[~met[near]])
+    while len(active):
+        asked = queries[active]
+        near = [lists[start:depth, (asked > 0).any(axis=0)].ravel(), lists[n - depth : n - start, (asked < 0).any(axis=0)].ravel()]
+        new = np.zeros(n, bool)
+        new[np.concatenate(near)] = True
+        new = np.flatnonzero(new & ~met if depth < n else ~met)
         met[new] = True
-        scores[new] = vectors[new] @ query
-        seen = np.flatnonzero(met)
-        seen = seen[ids[seen] != own]
-        bound = vectors[near[-1], active] @ query[active]
-        if depth == n or (len(seen) >= k and np.partition(scores[seen], -k)[-k] > bound):
-            top = seen[np.lexsort((ids[seen], -scores[seen]))[:k]]
-            return ids[top], scores[top].astype(np.int64)
+        scores[np.ix_(active, new)] = np.where(own[active, None] == ids[new], -np.inf, asked @ vectors[new].T)
+        if depth == n:
+            break
+        falling, rising = (vectors[lists[end], np.arange(dims)] for end in (depth - 1, n - depth))
+        bound = np.maximum(asked, 0) @ falling + np.minimum(asked, 0) @ rising
+        # The k-th best score is above the bound if at least k scores are.
+        active = active[(scores[active] > bound[:, None]).sum(axis=1) < k]
         start, depth = depth, min(n, 2 * depth)
+    row, column = highest_per_row(scores, k)
+    return own[row], ids[column], scores[row, column].astype(np.int64)
 
 
 def _search_block(k: int):
-    def search(queries: Iterator[pd.DataFrame] | pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        dims = max(map(len, [*block.vector, *queries.vector]))
-        pad = lambda rows: np.array([np.pad(v, (0, dims - len(v))) for v in rows], dtype=np.float64).reshape(-1, dims)
-        vectors, ids = pad(block.vector), block.vec_id.to_numpy()
-        lists = np.argsort(-vectors, axis=0, kind="stable")
-        out = []
-        for own, query in zip(queries.vec_id, pad(queries.vector)):
-            best, scores = threshold_search(vectors, ids, lists, query, own, k)
-            out.append(pd.DataFrame({"query_id": own, "vec_id": best, "score": scores}))
-        return pd.concat(out)
+    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+        out = [[np.zeros(0, np.int64)] * 3]
+        if len(queries) and len(block):
+            block = block.sort_by("vec_id")
+            dims = max(t.column("vector").combine_chunks().value_lengths().to_numpy().max() for t in (queries, block))
+            vectors, asked = (matrix(t.column("vector"), dims).astype(np.float64) for t in (block, queries))
+            ids, own = (t.column("vec_id").to_numpy() for t in (block, queries))
+            lists = np.argsort(-vectors, axis=0, kind="stable")
+            for start in range(0, len(own), GROUP):
+                some = slice(start, start + GROUP)
+                out.append(threshold_search(vectors, ids, lists, asked[some], own[some], k))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     return search
 
@@ -90,7 +100,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, qu
     found = (
         left.groupBy("part", "query_part")
         .cogroup(right.groupBy("part", "query_part"))
-        .applyInPandas(_search_block(k), RESULT)
+        .applyInArrow(_search_block(k), RESULT)
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -342,3 +342,15 @@ def test_article_text_of_made_up_pages(spark):
     want = {i: f"{p[0]} & more {p[1]} {p[2]} {p[3]}" for i, p in enumerate(inner[20:])}
     assert np.mean([got[i] == want[i] for i in want]) >= 0.9
     assert (got[90], got[91], got[92]) == ("", "", "")
+
+
+def test_queries_that_walk_the_lists_together_equal_brute_force():
+    draw = np.random.default_rng(8)
+    vectors, queries = draw.integers(-9, 10, (500, 6)).astype(float), draw.integers(-9, 10, (20, 6)).astype(float)
+    queries[0] = 0
+    ids, lists = np.arange(500) * 3, np.argsort(-vectors, axis=0, kind="stable")
+    own, found, scores = topk.threshold_search(vectors, ids, lists, queries, ids[:20], 7)
+    want = []
+    for i, products in enumerate(queries @ vectors.T):
+        want += [(ids[i], ids[j], products[j]) for j in [j for j in np.argsort(-products, kind="stable") if j != i][:7]]
+    assert list(zip(own, found, scores)) == want
