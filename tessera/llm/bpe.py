@@ -16,7 +16,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -127,30 +127,24 @@ class Lookup(dict):
         return ids
 
 
-class Shipped(NamedTuple):
-    """What tasks need, in a compact form; each worker unpacks it once."""
+class Shipped:
+    """What tasks need, in a compact form; each worker unpacks it once.
 
-    key: str
-    ranks: dict[bytes, int]
-    words: list[str]
-    ids: bytes
-    sizes: np.ndarray
-
-
-_unpacked: dict[str, tuple[Lookup, list[bytes]]] = {}
+    A worker lets go of the unpacked tables together with the broadcast that they came from.
+    """
 
+    def __init__(self, ranks: dict[bytes, int], words: list[str], ids: bytes, sizes: np.ndarray):
+        self.ranks, self.words, self.ids, self.sizes = ranks, words, ids, sizes
 
-def _tables(shipped: Shipped) -> tuple[Lookup, list[bytes]]:
-    """The word lookup, and every piece by its id."""
-    if shipped.key not in _unpacked:
-        _unpacked.clear()
-        cuts = np.append(0, np.cumsum(shipped.sizes) * 4).tolist()
-        entries = {w: shipped.ids[a:b] for w, a, b in zip(shipped.words, cuts, cuts[1:])}
-        by_id = [b""] * (max(shipped.ranks.values()) + 1)
-        for piece, rank in shipped.ranks.items():
+    @cached_property
+    def tables(self) -> tuple[Lookup, list[bytes]]:
+        """The word lookup, and every piece by its id."""
+        cuts = np.append(0, np.cumsum(self.sizes) * 4).tolist()
+        entries = {w: self.ids[a:b] for w, a, b in zip(self.words, cuts, cuts[1:])}
+        by_id = [b""] * (max(self.ranks.values()) + 1)
+        for piece, rank in self.ranks.items():
             by_id[rank] = piece
-        _unpacked[shipped.key] = Lookup(entries, shipped.ranks), by_id
-    return _unpacked[shipped.key]
+        return Lookup(entries, self.ranks), by_id
 
 
 def decode_ids(ids: bytes, by_id: list[bytes]) -> bytes:
@@ -172,7 +166,7 @@ class Tokenizer:
         shipped, split = self.shipped, regex.compile(PATTERN).findall
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookup, by_id = _tables(shipped.value)
+            lookup, by_id = shipped.value.tables
             for batch in batches:
                 text = batch.column(0)
                 for start, stop in pieces(text):  # small results, whatever the size of a batch
@@ -190,7 +184,7 @@ class Tokenizer:
 
         @arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            by_id = _tables(shipped.value)[1]
+            by_id = shipped.value.tables[1]
             return pa.array([decode_ids(i.as_py() or b"", by_id) for i in ids], pa.binary())
 
         return decode(ids)
@@ -236,7 +230,7 @@ def prepare(docs: DataFrame, rank_file: str, dictionary: int = DICTIONARY) -> To
     ids = entries.column("ids").combine_chunks()
     sizes = np.array([len(i) for i in ids], dtype=np.int64) if len(ids) else np.zeros(0, np.int64)
     packed = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-    return Tokenizer(spark, Shipped(os.urandom(8).hex(), ranks, entries.column("word").to_pylist(), packed, sizes))
+    return Tokenizer(spark, Shipped(ranks, entries.column("word").to_pylist(), packed, sizes))
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.packing import map_text, pack, unpack
+from tessera.llm.packing import map_text, pack, squeeze, unpack, unsqueeze
 from tessera.llm.tables import fold_of, read_text_table, stored, with_row_key
 from tessera.llm.textarrays import mix64, pieces, words
 
 FREQUENT = 100_000
 BUCKET_TOKENS = 300_000
+CHUNK_BYTES = 6 << 20
 END = 0x1F83D9ABFB41BD6B  # stands for the end token among the word hashes
 LARGEST_DISCOUNTED = 5
 
@@ -120,11 +121,19 @@ def deal(before: np.ndarray, own: np.ndarray, listed: int, buckets: int) -> tupl
 
 def to_planes(values: np.ndarray) -> bytes:
     """Values byte plane by byte plane, which compresses well where most are small."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return squeeze(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def to_steps(sorted_values: np.ndarray) -> bytes:
+    return squeeze(pack(sorted_values))
+
+
+def from_steps(data: bytes) -> np.ndarray:
+    return unpack(unsqueeze(data))
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(unsqueeze(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
@@ -132,7 +141,7 @@ class Bucket:
     """Training pairs of one bucket, sorted by second word, with the chance of each second word."""
 
     def __init__(self, own: bytes, before: bytes, counts: bytes, frequent: Frequent, chances: Chances):
-        self.own, self.before, self.counts = unpack(own), from_planes(before, "<i8"), from_planes(counts, "<i8")
+        self.own, self.before, self.counts = from_steps(own), from_planes(before, "<i8"), from_planes(counts, "<i8")
         self.frequent, self.chances = frequent, chances
         first = np.flatnonzero(np.diff(self.own, prepend=-1))
         self.words = self.own[first]
@@ -202,11 +211,11 @@ class KatzModel:
             before, own = before[first], own[first]
             order, parts = deal(before, own, len(frequent.value.hashes), buckets)
             before, own, n = before[order], own[order], n[order].astype("<u4")
-            out = [{"bucket": b, "own": pack(own[p]), "before": to_planes(before[p]), "counts": to_planes(n[p])} for b, p in parts]
+            out = [{"bucket": b, "own": to_steps(own[p]), "before": to_planes(before[p]), "counts": to_planes(n[p])} for b, p in parts]
             return pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "counts")]]))
 
         def merge(rows: pd.DataFrame) -> pd.DataFrame:
-            own = np.concatenate([unpack(v) for v in rows.own])
+            own = np.concatenate([from_steps(v) for v in rows.own])
             before = np.concatenate([from_planes(v, "<i8") for v in rows.before])
             counts = np.concatenate([from_planes(v, "<u4") for v in rows.counts])
             order = np.lexsort((before, own))
@@ -215,10 +224,10 @@ class KatzModel:
             counts = np.add.reduceat(counts[order].astype(np.int64), first)
             small, n = np.unique(counts[counts <= LARGEST_DISCOUNTED + 1], return_counts=True)
             sizes = dict(zip(small.tolist(), n.tolist()))
-            held = {"own": pack(own[first]), "before": to_planes(before[first]), "counts": to_planes(counts), "sizes": sizes}
+            held = {"own": to_steps(own[first]), "before": to_planes(before[first]), "counts": to_planes(counts), "sizes": sizes}
             return pd.DataFrame([{"bucket": rows.bucket.iloc[0], **held}])
 
-        sent = map_text(texts, "bucket long, own binary, before binary, counts binary", count)
+        sent = map_text(texts, "bucket long, own binary, before binary, counts binary", count, CHUNK_BYTES)
         schema = "bucket long, own binary, before binary, counts binary, sizes map<long,long>"
         pairs = stored(sent.groupBy("bucket").applyInPandas(merge, schema), "katz-pairs")
         frequent.destroy()
@@ -264,7 +273,7 @@ class KatzModel:
         spark, buckets, discounts = self.spark, self.buckets, self.pair_discounts
         tables = spark.sparkContext.broadcast((self.frequent, self.chances))
         contexts = spark.sparkContext.broadcast((np.log10(self.context_total), self.left_over))
-        nothing = (pack(np.zeros(1, np.int64)), to_planes(np.full(1, -1)), to_planes(np.zeros(1, np.int64)))
+        nothing = (to_steps(np.zeros(1, np.int64)), to_planes(np.full(1, -1)), to_planes(np.zeros(1, np.int64)))
 
         def send(batch: pa.RecordBatch) -> pa.RecordBatch:
             tokens, rows = tokens_of(batch.column(0))
@@ -276,7 +285,7 @@ class KatzModel:
             for bucket, part in parts:
                 used, local = np.unique(rows[part], return_inverse=True)
                 at = to_planes(local.astype("<u4"))
-                out.append({"bucket": bucket, "own": pack(own[part]), "before": to_planes(before[part]), "at": at, "keys": pack(keys[used])})
+                out.append({"bucket": bucket, "own": to_steps(own[part]), "before": to_planes(before[part]), "at": at, "keys": to_steps(keys[used])})
             kinds = [("bucket", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "at", "keys")]]
             return pa.RecordBatch.from_pylist(out, pa.schema(kinds))
 
@@ -288,7 +297,7 @@ class KatzModel:
             known, counts = known[order], held.counts[order]
             out = [pd.DataFrame({"row": np.zeros(0, np.int64), "log_pairs": np.zeros(0), "before": pd.array([], "Int64")})]
             for own, before, at, keys in zip(sent.own, sent.before, sent["at"], sent["keys"]):
-                own, before, at, keys = unpack(own), from_planes(before, "<i8"), from_planes(at, "<u4"), unpack(keys)
+                own, before, at, keys = from_steps(own), from_planes(before, "<i8"), from_planes(at, "<u4"), from_steps(keys)
                 values = pair_hashes(before, own)
                 place = np.minimum(np.searchsorted(known, values), len(known) - 1)
                 n = np.where(known[place] == values, counts[place], 0)
@@ -303,7 +312,7 @@ class KatzModel:
                 out.append(pd.DataFrame({"row": keys[at[rare]], "log_pairs": 0.0, "before": pd.array(before[rare], "Int64")}))
             return pd.concat(out)
 
-        sent = map_text(docs.select("text", "row"), "bucket long, own binary, before binary, at binary, keys binary", send)
+        sent = map_text(docs.select("text", "row"), "bucket long, own binary, before binary, at binary, keys binary", send, CHUNK_BYTES)
         scored = sent.groupBy("bucket").cogroup(self.pairs.select("bucket", "own", "before", "counts").groupBy("bucket"))
         found = scored.applyInPandas(score, "row long, log_pairs double, before long")
         scores = found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"), F.collect_list("before").alias("unseen"))
@@ -339,7 +348,8 @@ class KatzModel:
             return pa.record_batch(columns, names=["row", "doc_id", "n_tokens", "n_often", "base_often", "rare"])
 
         schema = "row long, doc_id long, n_tokens long, n_often long, base_often double, rare array<long>"
-        looked = stored(map_text(rows, schema, look_up), "katz-rows")
+        pairs = self._pair_scores(rows)  # first, as it needs most room on disk
+        looked = stored(map_text(rows, schema, look_up, CHUNK_BYTES), "katz-rows")
         singles = (
             looked.select("row", F.explode("rare").alias("token"))
             .join(self.vocabulary, "token", "left")
@@ -350,7 +360,6 @@ class KatzModel:
                 F.sum(F.log10("n")).alias("log_counts"),
             )
         )
-        pairs = self._pair_scores(rows)
         unseen = pairs.select("row", F.explode("unseen").alias("before")).join(self.contexts, "before")
         backed_off = unseen.groupBy("row").agg(F.sum("left_over").alias("left_over"))
         joined = looked.drop("rare").join(singles, "row", "left").join(pairs.drop("unseen"), "row", "left").join(backed_off, "row", "left")

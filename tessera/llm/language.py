@@ -102,6 +102,7 @@ class LanguageModel:
             score = np.concatenate([*scores, np.zeros(0)])
             return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
+        predict = predict.asNondeterministic()  # else a filter on the language has every text classified twice
         nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
         return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(nothing)
 

@@ -34,6 +34,15 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<i8")[:, 0])
 
 
+def squeeze(data: bytes) -> bytes:
+    """Compress harder than shuffles do, which pays for large columns of packed numbers."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def by_bucket(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice, np.ndarray]]:
     """``codes`` must be sorted by bucket (code modulo ``buckets``), then value."""
     bucket = codes % buckets
@@ -42,12 +51,12 @@ def by_bucket(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice, np.
         yield int(bucket[a]), slice(a, b), codes[a:b] // buckets
 
 
-def map_text(docs: DataFrame, schema: str, handle: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """Run ``handle(batch)`` on slices of about ``CHUNK_BYTES`` of text; the text is column 0."""
+def map_text(docs: DataFrame, schema: str, handle: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Run ``handle(batch)`` on slices of about ``chunk_bytes`` of text; the text is column 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in pieces(batch.column(0), CHUNK_BYTES):
+            for start, stop in pieces(batch.column(0), chunk_bytes):
                 yield handle(batch.slice(start, stop - start))
 
     return docs.mapInArrow(run, schema)
