@@ -31,7 +31,7 @@ from tessera.llm.tables import fold_of, read_text_table, stored, with_row_key
 from tessera.llm.textarrays import mix64, pieces, words
 
 FREQUENT = 100_000
-BUCKET_TOKENS = 300_000
+BUCKET_TOKENS = 600_000
 CHUNK_BYTES = 6 << 20
 END = 0x1F83D9ABFB41BD6B  # stands for the end token among the word hashes
 LARGEST_DISCOUNTED = 5
@@ -285,8 +285,8 @@ class KatzModel:
             for bucket, part in parts:
                 used, local = np.unique(rows[part], return_inverse=True)
                 at = to_planes(local.astype("<u4"))
-                out.append({"bucket": bucket, "own": to_steps(own[part]), "before": to_planes(before[part]), "at": at, "keys": to_steps(keys[used])})
-            kinds = [("bucket", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "at", "keys")]]
+                out.append({"bucket": bucket, "chunk": int(keys[0]), "own": to_steps(own[part]), "before": to_planes(before[part]), "at": at, "keys": to_steps(keys[used])})
+            kinds = [("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in ("own", "before", "at", "keys")]]
             return pa.RecordBatch.from_pylist(out, pa.schema(kinds))
 
         def score(sent: pd.DataFrame, trained: pd.DataFrame) -> pd.DataFrame:
@@ -295,9 +295,9 @@ class KatzModel:
             known = pair_hashes(held.before, held.own)
             order = np.argsort(known)
             known, counts = known[order], held.counts[order]
-            out = [pd.DataFrame({"row": np.zeros(0, np.int64), "log_pairs": np.zeros(0), "before": pd.array([], "Int64")})]
-            for own, before, at, keys in zip(sent.own, sent.before, sent["at"], sent["keys"]):
-                own, before, at, keys = from_steps(own), from_planes(before, "<i8"), from_planes(at, "<u4"), from_steps(keys)
+            out = []
+            for own, before, at in zip(sent.own, sent.before, sent["at"]):
+                own, before, at = from_steps(own), from_planes(before, "<i8"), from_planes(at, "<u4")
                 values = pair_hashes(before, own)
                 place = np.minimum(np.searchsorted(known, values), len(known) - 1)
                 n = np.where(known[place] == values, counts[place], 0)
@@ -307,15 +307,25 @@ class KatzModel:
                 chance[new] = np.log10(held.chance(own[new]))
                 chance[new & listed] += left_over[before[new & listed]]
                 chance[listed] -= log_total[before[listed]]
-                out.append(pd.DataFrame({"row": keys, "log_pairs": np.bincount(at, chance, len(keys)), "before": pd.array([None] * len(keys), "Int64")}))
                 rare = new & ~listed
-                out.append(pd.DataFrame({"row": keys[at[rare]], "log_pairs": 0.0, "before": pd.array(before[rare], "Int64")}))
-            return pd.concat(out)
-
-        sent = map_text(docs.select("text", "row"), "bucket long, own binary, before binary, at binary, keys binary", send, CHUNK_BYTES)
+                out.append((np.bincount(at, chance).tobytes(), to_planes(at[rare]), to_planes(before[rare])))
+            scored = pd.DataFrame(out, columns=["log_pairs", "at", "before"])
+            return pd.concat([sent[["chunk", "keys"]].reset_index(drop=True), scored], axis=1)
+
+        def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+            """Scores of the rows of one chunk of text, from all buckets."""
+            keys = [from_steps(k) for k in parts["keys"]]
+            rows, place = np.unique(np.concatenate(keys), return_inverse=True)
+            sums = np.bincount(place, np.concatenate([np.frombuffer(v) for v in parts.log_pairs]))
+            of = np.searchsorted(rows, np.concatenate([k[from_planes(at, "<u4")] for k, at in zip(keys, parts["at"])]))
+            before = np.concatenate([from_planes(v, "<i8") for v in parts.before])[np.argsort(of, kind="stable")]
+            unseen = np.split(before, np.cumsum(np.bincount(of, minlength=len(rows)))[:-1])
+            return pd.DataFrame({"row": rows, "log_pairs": sums, "unseen": unseen})
+
+        sent = map_text(docs.select("text", "row"), "bucket long, chunk long, own binary, before binary, at binary, keys binary", send, CHUNK_BYTES)
         scored = sent.groupBy("bucket").cogroup(self.pairs.select("bucket", "own", "before", "counts").groupBy("bucket"))
-        found = scored.applyInPandas(score, "row long, log_pairs double, before long")
-        scores = found.groupBy("row").agg(F.sum("log_pairs").alias("log_pairs"), F.collect_list("before").alias("unseen"))
+        found = scored.applyInPandas(score, "chunk long, keys binary, log_pairs binary, at binary, before binary")
+        scores = found.groupBy("chunk").applyInPandas(add_up, "row long, log_pairs double, unseen array<long>")
         scores = stored(scores, "katz-scores")
         tables.destroy()
         contexts.destroy()
