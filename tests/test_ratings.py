@@ -1,9 +1,12 @@
+import itertools
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
 
 from tessera.jobs import ratings as jobs
+from tessera.operators.similarity import cosine_top_k, entries_of_two_groups
 from tessera.plans import ratings as plans
 from tessera.plans import reports
 
@@ -167,6 +170,29 @@ def test_similarity_tiles_agree_with_brute_force(spark):
         assert all(abs(x[3] - y[3]) < 1e-12 for x, y in zip(rows_got, sorted(want)))
 
 
+def test_any_two_movies_of_a_user_meet_once_and_entries_travel_once_a_group(spark):
+    entries = [(m, u, 1.0) for u in range(20) for m in range(60) if (u + m) % 3] + [(1, None, 2.0), (2, None, 2.0), (None, 1, 2.0), (5, 99, 1.0)]
+    sent = entries_of_two_groups(spark.createDataFrame(entries, "item long, dim long, value double"), 4, 1).collect()
+    assert sum(len(r["items"]) for r in sent) <= 4 * len(entries)
+    met = Counter()
+    for r in sent:
+        pairs = itertools.product(r["items"][: r.first], r["items"][r.first :]) if r.first else itertools.combinations(r["items"], 2)
+        met.update(tuple(sorted(pair)) for pair in pairs)
+    users = {}
+    for m, u, _ in entries:
+        if m is not None:
+            users.setdefault(u, []).append(m)
+    assert met == Counter(pair for own in users.values() for pair in itertools.combinations(sorted(own), 2))
+
+
+def test_similarity_with_null_ids(spark):
+    # The null dim is a dim like others, a null item is none.
+    rows = [(i, d, 1.0 + d) for i in (1, 2, 3) for d in (1, 2)] + [(1, None, 5.0), (2, None, 5.0), (None, 1, 5.0), (None, 2, 5.0)]
+    vectors = spark.createDataFrame(rows, "item long, dim long, value double")
+    got = cosine_top_k(vectors, "item", "dim", "value", min_common=2, item_block_size=1).collect()
+    assert sorted((r.item, r["rank"], r.other_item, r.n_common) for r in got) == [(1, 1, 2, 3), (1, 2, 3, 2), (2, 1, 1, 3), (2, 2, 3, 2), (3, 1, 1, 2), (3, 2, 2, 2)]
+
+
 def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sf_dir):
     import math
 
