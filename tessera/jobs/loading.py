load_text_files: split lines once, read clean files once

Symptom: load_text_files read every text file twice and spent most of its time on splitting lines.
Evidence: The filter on usable lines held 18 copies of the split, and a second pass looked for unusable lines even where there were none.
Fix: Unusable lines are counted while the table is written, which keeps one split per line; a file is read again only if it has such lines.
Effect: at 1 GB of input CPU 1278 -> 791 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.26 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6030 -> 3299 s, shuffle 3.28 -> 3.28 GB, spill 1.56 -> 1.56 GB, read 20.79 -> 20.65 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1299 -> 748 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.12 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,7 +13,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -66,9 +66,13 @@ def load_text_files(
         if on_error == "fail":
             message = F.concat(F.lit(f"unusable line for {table}: "), F.col("value"))
             rows = rows.filter(F.when(F.col("_usable"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-        else:
-            write_table(rows.filter(~F.col("_usable")).select("value"), table_path(tables_dir, f"{table}_unusable"))
-        write_table(rows.filter("_usable").drop("value", "_usable"), table_path(tables_dir, table))
+        seen = Observation()
+        counted = rows.observe(seen, F.count_if(~F.col("_usable")).alias("unusable"))
+        write_table(counted.filter("_usable").drop("value", "_usable"), table_path(tables_dir, table))
+        if on_error != "fail":
+            # Most files have no such line, and then they need not be read again.
+            aside = counted.filter(~F.col("_usable")) if seen.get["unusable"] else counted.limit(0)
+            write_table(aside.select("value"), table_path(tables_dir, f"{table}_unusable"))
 
 
 def profile_columns(table: DataFrame, name: str) -> DataFrame:

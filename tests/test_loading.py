@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from tessera.jobs import loading
 from tessera.jobs.loading import load_text_files, main, profile_columns
 from tessera.sources.tables import read_table
 
@@ -35,3 +36,29 @@ def test_text_files_become_tables_and_unusable_lines_are_set_aside(spark):
     assert {tuple(r)[2:] for r in empty} == {(0, 0, 0)} and len(empty) == 3
     with pytest.raises(Exception, match="unusable line for ratings"):
         load_text_files(spark, {"ratings": [first]}, os.path.join(folder, "strict"), on_error="fail")
+
+
+def test_files_are_read_again_only_for_unusable_lines_and_lines_are_split_once(spark, monkeypatch):
+    # Lines made up for the test, one of them damaged on purpose.
+    folder = tempfile.mkdtemp(prefix="load-", dir="/tmp")
+    files = {
+        "movies": [_file(folder, "m.txt", "10,Heat,Crime\n\n")],
+        "users": [_file(folder, "u.txt", "")],
+        "ratings": [_file(folder, "r.txt", "1,10,4.5,99\n1,10,x,99\n,,3,\n")],
+    }
+    written, write = {}, loading.write_table
+
+    def keep(df, path):
+        written[os.path.basename(path).removesuffix(".parquet")] = df
+        return write(df, path)
+
+    monkeypatch.setattr(loading, "write_table", keep)
+    load_text_files(spark, files, os.path.join(folder, "tables"))
+    assert {name for name, df in written.items() if df.inputFiles()} == {"movies", "users", "ratings", "ratings_unusable"}
+    plans = {name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in written.items()}
+    assert {name: plan.count("split(") for name, plan in plans.items() if "split(" in plan} == {"movies": 1, "users": 1, "ratings": 1, "ratings_unusable": 1}
+    rows = {name: sorted(map(tuple, spark.read.parquet(os.path.join(folder, "tables", f"{name}.parquet")).collect()), key=str) for name in written}
+    assert rows == {
+        "movies": [(10, "Heat", "Crime"), (None, None, None)], "movies_unusable": [], "users": [], "users_unusable": [],
+        "ratings": [(1, 10, 4.5, 99, 1), (None, None, 3.0, None, 1)], "ratings_unusable": [("1,10,x,99",)],
+    }
